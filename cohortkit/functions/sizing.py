@@ -1,0 +1,19 @@
+"""Join-side sizing: broadcast a lookup only when its size is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables (maps, code sets, references) up to this many rows are broadcast to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to a shuffled join.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
+    the table turns out to be large.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -8,6 +8,7 @@ executor never forces the whole request to be recomputed.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -33,6 +34,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def results_root(spark: SparkSession) -> str:
+    """Folder for result files: ``spark.cohortkit.results.dir``, else ``results`` under the checkpoint folder."""
+    path = spark.conf.get("spark.cohortkit.results.dir", None)
+    return path.rstrip("/") if path else f"{ensure_checkpoint_dir(spark)}/results"
+
+
+def new_run_folder(spark: SparkSession, name: str) -> str:
+    """A folder name no earlier run has used, under the results root; nothing is deleted to make room."""
+    return f"{results_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint."""
     ensure_checkpoint_dir(df.sparkSession)
@@ -61,22 +79,32 @@ def read_result_table(spark: SparkSession, name: str, tag: str | None = None, da
     return spark.table(f"{database}.{full}" if database else full)
 
 
-def write_results_csv(df: DataFrame, path: str) -> None:
-    """Write a result as CSV with a header row (one folder of part files)."""
-    df.write.mode("overwrite").option("header", "true").csv(path)
+# CSV options that keep text exactly as stored: surrounding spaces survive and every value is quoted.
+CSV_TEXT_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def read_site_results(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
-    """Read site result CSVs with a declared schema; a path that cannot be read counts as an empty result."""
-    frames = []
-    for p in paths:
-        try:
-            frames.append(spark.read.schema(schema).option("header", "true").csv(p))
-        except AnalysisException:
-            continue
-    if not frames:
+def write_results_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write a result as CSV with a header row into a new folder, keeping text exactly."""
+    writer = df.write.options(**CSV_TEXT_OPTIONS).option("quoteAll", "true")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)
+
+
+def read_site_results(spark: SparkSession, paths: list[str], schema: T.StructType,
+                      base_path: str | None = None) -> DataFrame:
+    """Read site result CSVs with a declared schema in one scan; a missing path counts as an empty result.
+
+    With ``base_path``, partition folders under it (``site=<name>``) add their
+    column to the rows, as Spark's partition discovery does.
+    """
+    present = [p for p in paths if path_exists(spark, p)]
+    if not present:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema).options(**CSV_TEXT_OPTIONS)
+    if base_path:
+        reader = reader.option("basePath", base_path)
+    try:
+        return reader.csv(present)
+    except AnalysisException:
         return spark.createDataFrame([], schema)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
