@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortkit.functions.sizing import broadcast_if_small
+
 # Crosswalk of code types: (codetype, domain, vocabulary tag stored in the event table).
 CROSSWALK = [
     ("DX09", "diagnosis", "09"), ("DX10", "diagnosis", "10"), ("DX11", "diagnosis", "11"),
@@ -50,24 +52,57 @@ class UnknownCodeTypeError(ValueError):
     """A code set holds code types that no event domain handles."""
 
 
+# Code-type families: the prefix of a code type names the event domain its codes are matched in.
+# Diagnosis, procedure, lab and vaccine types end in the vocabulary tag stored in the event table.
+DOMAIN_BY_PREFIX = {"DX": "diagnosis", "PX": "procedures", "RX": "medication", "PR": "medication",
+                    "MA": "medication", "LB": "lab_result_cm", "OC": "obs_clin", "VX": "immunization",
+                    "DTH": "death"}
+TAGGED_PREFIXES = ["DX", "PX", "LB", "VX"]
+
+
 def crosswalk_frame(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(CROSSWALK, CROSSWALK_SCHEMA)
 
 
+def domain_of(codetype: str) -> str | None:
+    """Event domain of a code type by its family prefix; None for an unknown family."""
+    if codetype == "DTH":
+        return "death"
+    return DOMAIN_BY_PREFIX.get(codetype[:2]) if codetype and len(codetype) > 2 else None
+
+
+def vocab_tag_of(codetype: str) -> str:
+    return codetype[-2:] if codetype[:2] in TAGGED_PREFIXES else ""
+
+
+def domain_column(codetype):
+    """Spark expression of ``domain_of`` for a code-type column."""
+    prefix = F.substring(codetype, 1, 2)
+    expr = F.when(codetype == "DTH", F.lit("death"))
+    for p, dom in DOMAIN_BY_PREFIX.items():
+        if p != "DTH":
+            expr = expr.when((prefix == p) & (F.length(codetype) > 2), F.lit(dom))
+    return expr
+
+
 def route_codesets(codeset: DataFrame) -> DataFrame:
-    """One row per code type of ``codeset``: codetype, domain, vocab_tag, n_codes.
+    """One row per code type of ``codeset``: codetype, domain, vocab_tag, n_codes (distinct codes).
 
-    Raises ``UnknownCodeTypeError`` naming every code type that the crosswalk
-    lacks. Only the distinct code types, a handful of rows, reach the driver.
+    Rows with a null type or code are ignored. Raises ``UnknownCodeTypeError``
+    naming every code type outside the known families; only those names, a
+    handful of rows, reach the driver.
     """
-    spark = codeset.sparkSession
-    per_type = (codeset.where(F.col("codetype").isNotNull() & F.col("code").isNotNull())
+    t = F.col("codetype")
+    per_type = (codeset.where(t.isNotNull() & F.col("code").isNotNull())
                 .groupBy("codetype").agg(F.count_distinct("code").alias("n_codes")))
-    routed = per_type.join(F.broadcast(crosswalk_frame(spark)), "codetype", "left")
+    routed = per_type.withColumns({
+        "domain": domain_column(t),
+        "vocab_tag": F.when(F.substring(t, 1, 2).isin(TAGGED_PREFIXES) & (F.length(t) > 2),
+                            F.substring(t, -2, 2)).otherwise(F.lit(""))})
     unknown = sorted(r.codetype for r in routed.where(F.col("domain").isNull()).select("codetype").collect())
     if unknown:
         raise UnknownCodeTypeError(f"code types with no known domain: {', '.join(unknown)}")
-    return routed.select("codetype", "domain", "vocab_tag", "n_codes")
+    return routed.select("codetype", "domain", "vocab_tag", F.col("n_codes").cast("long"))
 
 
 class CodeSet:
@@ -113,12 +148,11 @@ class CodeSet:
 
     def domains(self) -> dict[str, str]:
         """Map each code type to its domain; unknown types raise."""
-        known = {t: d for t, d, _ in CROSSWALK}
         types = self.code_types()
-        unknown = [t for t in types if t not in known]
+        unknown = [t for t in types if domain_of(t) is None]
         if unknown:
             raise UnknownCodeTypeError(f"code types with no known domain: {', '.join(unknown)}")
-        return {t: known[t] for t in types}
+        return {t: domain_of(t) for t in types}
 
     def domain(self) -> str:
         """The single domain this code set routes to; a set spanning domains is an error."""
@@ -141,8 +175,7 @@ class CodeSet:
                 return None
         elif self.df.where(F.col("code") != "*").limit(1).count() > 0:
             return None
-        tags = {t: v for t, _, v in CROSSWALK}
-        return sorted({tags[t] for t in self.code_types()})
+        return sorted({vocab_tag_of(t) for t in self.code_types()})
 
     def codes(self) -> list[str] | None:
         """Distinct code values when the set was built from literal pairs."""
@@ -171,3 +204,20 @@ def match_concepts(events: DataFrame, concept_column: str, concept_ids: Iterable
     if not ids:
         raise ValueError("a concept set must not be empty")
     return events.where(F.col(concept_column).isin(ids))
+
+
+def match_codeset_table(events: DataFrame, codesets: DataFrame) -> DataFrame:
+    """Events (domain, patid, code, vocabulary, ...) matched to every code set that lists their code.
+
+    ``codesets`` is (codeset, codetype, code). A code matches within its
+    routed domain; medication types match any drug table. The code-set table
+    is broadcast after a size check, so events are never shuffled for it.
+    """
+    medication = ["prescribing", "dispensing", "med_admin"]
+    routed = codesets.withColumn("_domain", domain_column(F.col("codetype"))).select(
+        "codeset", F.col("code").alias("_code"), F.col("_domain").alias("_cs_domain")).distinct()
+    ev_domain = F.when(F.col("domain").isin(medication), F.lit("medication")).otherwise(F.col("domain"))
+    ev = events.withColumn("_domain", ev_domain)
+    cs = broadcast_if_small(routed)
+    return (ev.join(cs, (F.col("code") == F.col("_code")) & (F.col("_domain") == F.col("_cs_domain")), "inner")
+            .drop("_code", "_domain", "_cs_domain"))
