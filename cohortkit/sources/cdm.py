@@ -163,3 +163,11 @@ class CdmSource:
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name)
+
+
+def source_from_frames(spark: SparkSession, frames: Mapping[str, DataFrame], keep_site: bool = False) -> CdmSource:
+    """A source whose tables are DataFrames the caller already holds, normalized like read tables."""
+    src = CdmSource(spark, "", keep_site=keep_site)
+    for name, df in frames.items():
+        src._frames[(name, keep_site)] = normalize_cdm_frame(df, name, keep_site=keep_site, required=[])
+    return src

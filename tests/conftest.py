@@ -6,10 +6,16 @@ import math
 import os
 import tempfile
 
+import sys
+
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+if REPO not in sys.path:
+    sys.path.insert(0, REPO)
+
 CLINICAL_TABLES = ["demographic", "encounter", "diagnosis", "procedure_events", "prescribing", "dispensing",
                    "med_admin", "lab_result_cm", "vital", "immunization", "lds_address_history", "death"]
 
@@ -41,6 +47,7 @@ def spark(scratch) -> SparkSession:
     session = (SparkSession.builder.master("local[8]").appName("cohortkit-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.memory", "6g")
