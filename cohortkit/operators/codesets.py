@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortkit.functions.sizing import broadcast_if_small
-
 # Crosswalk of code types: (codetype, domain, vocabulary tag stored in the event table).
 CROSSWALK = [
     ("DX09", "diagnosis", "09"), ("DX10", "diagnosis", "10"), ("DX11", "diagnosis", "11"),
@@ -199,7 +197,7 @@ def match_concepts(events: DataFrame, concept_column: str, concept_ids: Iterable
     """Keep events whose concept id is in a concept set (a list of ids or a ``concept_id`` table)."""
     if isinstance(concept_ids, DataFrame):
         ids = concept_ids.select(F.col("concept_id").cast("long").alias(concept_column)).distinct()
-        return events.join(F.broadcast(ids), concept_column, "left_semi")
+        return events.join(ids, concept_column, "left_semi")
     ids = sorted({int(i) for i in concept_ids})
     if not ids:
         raise ValueError("a concept set must not be empty")
@@ -210,14 +208,15 @@ def match_codeset_table(events: DataFrame, codesets: DataFrame) -> DataFrame:
     """Events (domain, patid, code, vocabulary, ...) matched to every code set that lists their code.
 
     ``codesets`` is (codeset, codetype, code). A code matches within its
-    routed domain; medication types match any drug table. The code-set table
-    is broadcast after a size check, so events are never shuffled for it.
+    routed domain; medication types match any drug table. Spark broadcasts the
+    code-set table when its measured size is under the broadcast threshold,
+    so events are not shuffled for a small code set.
     """
     medication = ["prescribing", "dispensing", "med_admin"]
     routed = codesets.withColumn("_domain", domain_column(F.col("codetype"))).select(
         "codeset", F.col("code").alias("_code"), F.col("_domain").alias("_cs_domain")).distinct()
     ev_domain = F.when(F.col("domain").isin(medication), F.lit("medication")).otherwise(F.col("domain"))
     ev = events.withColumn("_domain", ev_domain)
-    cs = broadcast_if_small(routed)
+    cs = routed
     return (ev.join(cs, (F.col("code") == F.col("_code")) & (F.col("_domain") == F.col("_cs_domain")), "inner")
             .drop("_code", "_domain", "_cs_domain"))

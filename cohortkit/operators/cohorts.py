@@ -39,4 +39,4 @@ def upload_patient_list(spark: SparkSession, ids, key: str = "patid") -> DataFra
 def patient_list_cohort(patients: DataFrame, demographic: DataFrame, key: str = "patid") -> DataFrame:
     """Listed patients found in the extract, with their site and birth date from ``demographic``."""
     ids = patients.select(key).where(F.col(key).isNotNull()).distinct()
-    return demographic.join(F.broadcast(ids), key, "left_semi")
+    return demographic.join(ids, key, "left_semi")

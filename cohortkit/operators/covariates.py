@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import as_date, year_month_text, years_rounded
-from cohortkit.functions.sizing import broadcast_if_small
 
 # Decoded demographic values; anything else, null included, is 'Missing'.
 SEX_LABELS = {"A": "Ambiguous", "F": "Female", "M": "Male"}
@@ -126,12 +125,12 @@ def attach_area_measures(addresses: DataFrame, deprivation: DataFrame, rurality:
                          states: DataFrame) -> DataFrame:
     """Deprivation quartile and rurality by ZIP, state name by state code, each by exact text; unmapped is null.
 
-    Each map is ``(cdm_value, map_value)``; maps are broadcast only when their
-    size is proven small.
+    Each map is ``(cdm_value, map_value)``. Spark broadcasts a map when its
+    measured size is under the broadcast threshold and shuffles it otherwise,
+    so a large map never has to fit in every task.
     """
     def lookup(m: DataFrame, key: str, name: str) -> DataFrame:
-        return broadcast_if_small(m.select(F.col("cdm_value").alias(key), F.col("map_value").alias(name))
-                                  .dropDuplicates([key]))
+        return m.select(F.col("cdm_value").alias(key), F.col("map_value").alias(name)).dropDuplicates([key])
 
     return (addresses.select("patid", "address_zip5", "address_state")
             .join(lookup(deprivation, "address_zip5", "adi_quartile"), "address_zip5", "left")
