@@ -64,14 +64,21 @@ def tagged_name(name: str, tag: str | None) -> str:
 def retain_table(df: DataFrame, name: str, tag: str | None = None, database: str | None = None) -> DataFrame:
     """Save ``df`` as the result table ``name`` plus the request tag, replacing any table of that name.
 
+    Each save writes a new folder under the results root and points the
+    catalog name at it, so the name always shows exactly the latest rows and
+    nothing is appended; earlier folders are left in place, never deleted.
     Returns the table read back by its tagged name, so later steps read the
     saved rows instead of recomputing the plan.
     """
+    spark = df.sparkSession
     full = tagged_name(name, tag)
     if database:
         full = f"{database}.{full}"
-    df.write.mode("overwrite").format("parquet").saveAsTable(full)
-    return df.sparkSession.table(full)
+    location = new_run_folder(spark, f"table-{full}")
+    df.write.parquet(location)
+    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    spark.catalog.createTable(full, path=location, source="parquet")
+    return spark.table(full)
 
 
 def read_result_table(spark: SparkSession, name: str, tag: str | None = None, database: str | None = None) -> DataFrame:

@@ -69,26 +69,34 @@ def duck_for(folder: str, tables=CLINICAL_TABLES) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
     if hasattr(v, "isoformat"):
         return v.isoformat()
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(float(f"{v:.6g}") if isinstance(v, float) and not math.isnan(v) else v for v in row))
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        if isinstance(a, float) and math.isnan(a):
+            return isinstance(b, float) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
 def rows_of_spark(df):
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_sort_key)
 
 
 def rows_of_duck(con, sql: str):
-    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_sort_key)
 
 
 def assert_same_rows(df, con, sql: str):
     got = rows_of_spark(df)
     want = rows_of_duck(con, sql)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    diff = [(a, b) for a, b in zip(got, want) if a != b]
+    diff = [(a, b) for a, b in zip(got, want) if len(a) != len(b) or not all(_same(x, y) for x, y in zip(a, b))]
     assert not diff, f"first differences: {diff[:5]}"
