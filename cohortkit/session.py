@@ -1,12 +1,11 @@
-"""Session helpers: settings the operators rely on and the shared folders they use."""
+"""Session settings the jobs rely on at scale."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings that make the operators behave well at scale: adaptive execution
-# re-plans joins at run time, splits skewed patient partitions and coalesces
-# small shuffle partitions.
+# Adaptive execution re-plans joins from measured sizes (broadcasting small sides, splitting
+# skewed patient partitions) and coalesces small shuffle partitions; UTC keeps dates stable.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -15,21 +14,7 @@ RECOMMENDED_CONF = {
 }
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
-
-    Read from ``spark.checkpoint.dir``; it is an error to run lineage-cutting
-    steps without one, because a machine-local folder would not survive the
-    loss of an executor.
-    """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
-    return path.rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Register the session's checkpoint folder with the Spark context."""
-    path = checkpoint_dir(spark)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+def apply_recommended_conf(spark: SparkSession) -> None:
+    """Set the recommended settings on a running session."""
+    for key, value in RECOMMENDED_CONF.items():
+        spark.conf.set(key, value)
