@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators import summary as sm
 from cohortkit.operators.codesets import CodeSet, match_codeset_table, route_codesets
-from cohortkit.operators.criteria import count_patients, validate_criterion_arguments
+from cohortkit.operators.criteria import validate_criterion_arguments
 from cohortkit.operators.events import unified_events
 from cohortkit.operators.validation import VALIDATED_TABLES, validate_extract
 from cohortkit.plans import criteria_requests as cr
@@ -89,7 +89,8 @@ def run_flagship_request(spark: SparkSession, root, tag: str = REQUEST_TAG, icd_
     steps are retained as result tables named with the request tag
     (replacing tables of the same name), the attrition log counts distinct
     patients at the start and after each step, an empty cohort warns, and
-    the final cohort and attrition log are exported as CSV.
+    the final cohort and attrition log are exported as CSV. The attrition log
+    (three rows) is computed once and both warns and is written from there.
     """
     src = cr._src(spark, root)
     settings = list(icd_settings or cr.ICD_SETTINGS)
@@ -105,12 +106,14 @@ def run_flagship_request(spark: SparkSession, root, tag: str = REQUEST_TAG, icd_
     step1 = retain_table(step1, "flagship_step1", tag)
     step2 = cr.define_criteria(src, glp, "any_glp", cohort=step1, start=start, end=end)
     step2 = retain_table(step2, "flagship_step2", tag)
-    for name, df in (("flagship step 1", step1), ("flagship step 2", step2)):
-        if count_patients(df, name) == 0:
-            warnings.warn(f"{name} cohort of request {tag} is empty", RuntimeWarning, stacklevel=2)
     steps = [(1, FLAGSHIP_STEPS[0], src.table("demographic").select("patid")), (2, FLAGSHIP_STEPS[1], step1),
              (3, FLAGSHIP_STEPS[2], step2)]
-    attrition = sm.attrition_counts(steps)
+    log = sm.attrition_counts(steps).orderBy("step_number").collect()
+    for row in log[1:]:
+        if row.num_pts == 0:
+            warnings.warn(f"cohort after '{row.attrition_step}' of request {tag} is empty", RuntimeWarning,
+                          stacklevel=2)
+    attrition = spark.createDataFrame(log, sm.attrition_counts(steps).schema)
     out = export_dir or new_run_folder(spark, f"flagship_{tag}")
     write_results_csv(step2, f"{out}/final_cohort")
     write_results_csv(attrition.coalesce(1), f"{out}/attrition")
