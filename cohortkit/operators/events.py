@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.operators.reshape import pivot_wider
 from cohortkit.operators.domains import (DIAGNOSIS, DISPENSING, IMMUNIZATION, LAB, MED_ADMIN, PRESCRIBING,
                                          PROCEDURES, EventDomain)
 
@@ -44,9 +45,10 @@ def dated_days_per_domain(events: DataFrame, columns: dict[str, str]) -> DataFra
 
     ``columns`` maps output column name to domain name. Dates are first reduced
     to distinct (patient, domain, date) rows with map-side aggregation, then
-    counted with conditional sums, so no distinct aggregate is expanded.
+    counted per domain and pivoted on the listed domains, so no distinct
+    aggregate is expanded.
     """
     days = (events.where(F.col("event_date").isNotNull() & F.col("domain").isin(list(columns.values())))
             .select("patid", "domain", "event_date").distinct())
-    return days.groupBy("patid").agg(*[F.sum(F.when(F.col("domain") == dom, 1).otherwise(0)).cast("long").alias(name)
-                                       for name, dom in columns.items()])
+    wide = pivot_wider(days, ["patid"], "domain", list(columns.values()), F.count(F.lit(1)), fill=0)
+    return wide.select("patid", *[F.col(dom).cast("long").alias(name) for name, dom in columns.items()])

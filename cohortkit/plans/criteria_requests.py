@@ -391,3 +391,18 @@ r AS (SELECT *, row_number() OVER (PARTITION BY patid ORDER BY d NULLS LAST, enc
 SELECT patid, encounterid AS encounterid_med, code AS medication_code_med, d AS criterion_med_date
 FROM r WHERE rn = 1 AND patid NOT IN (SELECT patid FROM death)
 """
+
+
+def death_after_index(spark: SparkSession, root) -> DataFrame:
+    """Patients of the ICD-in-setting cohort who died within a year after their own index date."""
+    src = _src(spark, root)
+    index = criterion_diagnosis_setting(spark, src)
+    return criterion_death(src, "post_death", cohort=index, start=RelativeBound("criterion_any_dx_date"),
+                           end=RelativeBound("criterion_any_dx_date", 365))
+
+
+DEATH_WITHIN_YEAR_OF_INDEX_SQL = f"""
+WITH idx AS ({FIRST_ICD_DIAGNOSIS_IN_SETTING_SQL})
+SELECT DISTINCT d.patid, d.death_date AS criterion_post_death_date FROM death d JOIN idx USING (patid)
+WHERE d.death_date BETWEEN idx.criterion_any_dx_date AND idx.criterion_any_dx_date + INTERVAL 365 DAY
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortkit.operators import summary as sm
+from cohortkit.operators.reshape import ordered_slice
 from cohortkit.operators.sequences import equal_count_bands
 from cohortkit.plans import covariate_requests as cq
 from cohortkit.plans import criteria_requests as cr
@@ -361,3 +362,20 @@ SELECT *, CASE WHEN var_type = 'cat' THEN round_even(100 * value / sum(value) OV
             "Characteristics") END NULLS FIRST, value DESC, "Characteristics") AS INTEGER) AS display_order
 FROM l
 """
+
+
+def summary_slice(spark: SparkSession, root, section: str = "Demographics") -> DataFrame:
+    """Categorical and total rows of one report section, by block then descending count, with their position."""
+    table = report_summary_table(spark, root)
+    rows = F.col("section") == section
+    kinds = F.col("var_type").isin("cat", "Total")
+    return ordered_slice(table, rows & kinds, [F.col("block"), F.col("value").desc(), F.col("Characteristics")]) \
+        .select("position", "block", "Characteristics", "value", "percentage")
+
+
+SUMMARY_SLICE_SQL = f"""
+WITH t AS ({REPORT_TABLE_SQL})
+SELECT CAST(row_number() OVER (ORDER BY block, value DESC, "Characteristics") AS INTEGER) AS position, block,
+       "Characteristics", value, percentage
+FROM t WHERE section = 'Demographics' AND var_type IN ('cat', 'Total')
+"""
