@@ -151,6 +151,13 @@ class CdmSource:
                                                    fmt=self.fmt, keep_site=keep)
         return self._frames[key]
 
+    def with_table(self, name: str, df: DataFrame) -> "CdmSource":
+        """This source with ``name`` served from ``df`` (normalized like a read table)."""
+        other = CdmSource(self.spark, self.root, self.name_map, self.fmt, self.keep_site, self.vocabulary_root)
+        other._frames = dict(self._frames)
+        other._frames[(name, self.keep_site)] = normalize_cdm_frame(df, name, keep_site=self.keep_site, required=[])
+        return other
+
     def vocabulary_table(self, name: str) -> DataFrame:
         """Read a table of the vocabulary namespace, normalized the same way."""
         if not self.vocabulary_root:
