@@ -4,9 +4,12 @@ Summaries are aggregates written as long tables ``(block, variable,
 Characteristics, var_type, value)``. Categorical variables are counted in one
 pass: each row is exploded into one (block, level) pair per variable and the
 pairs are counted with map-side partial aggregation, instead of one query per
-variable. Exact quantiles use Spark's ``percentile`` (linear interpolation
-between order statistics, as R's default); ``percentile_approx`` is offered
-where the number of distinct values is too large to hold.
+variable. Quantiles interpolate linearly between order statistics, as R's
+default does. Summaries of measurements (lab results) use the distributed
+exact method of ``cohortkit.operators.quantiles``, which never holds a group
+in one task; Table 1 covariates (ages, counts), whose distinct values are
+few, use Spark's ``percentile``; ``percentile_approx`` is offered for
+approximate answers.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortkit.operators.quantiles import exact_quantiles
+
 CONTINUOUS_STATISTICS = ["mean", "sd", "median", "quantile_25", "quantile_75"]
 SMALL_CELL_LIMIT = 11
 SMALL_CELL_VALUE = 10
@@ -44,9 +49,20 @@ def continuous_statistics(values: Column) -> list[Column]:
             q[1].alias("quantile_25"), q[2].alias("quantile_75")]
 
 
-def continuous_summary(df: DataFrame, column: str) -> DataFrame:
-    """One row per statistic (mean, sd, median, quantile_25, quantile_75) with its value."""
-    stats = df.agg(*continuous_statistics(F.col(column).cast("double")))
+def continuous_summary(df: DataFrame, column: str, distributed: bool = True) -> DataFrame:
+    """One row per statistic (mean, sd, median, quantile_25, quantile_75) with its value.
+
+    ``distributed`` computes the quantiles without holding the column's
+    distinct values in one task; otherwise Spark's ``percentile`` is used.
+    """
+    v = F.col(column).cast("double")
+    if distributed:
+        moments = df.agg(F.avg(v).alias("mean"), F.stddev_samp(v).alias("sd"))
+        quantiles = exact_quantiles(df.withColumn("_all", F.lit(1)), ["_all"], column,
+                                    {"median": 0.5, "quantile_25": 0.25, "quantile_75": 0.75})
+        stats = moments.withColumn("_all", F.lit(1)).join(quantiles.drop("n"), "_all", "left")
+    else:
+        stats = df.agg(*continuous_statistics(v))
     return stats.select(F.explode(F.array(*[F.struct(F.lit(s).alias("statistic"), F.col(s).alias("value"))
                                             for s in CONTINUOUS_STATISTICS])).alias("_s")).select("_s.*")
 
@@ -64,7 +80,7 @@ def table_one(df: DataFrame, categorical: Sequence[str] = (), continuous: Sequen
     if cats:
         parts.append(categorical_counts(df, cats, "double"))
     for c in conts:
-        stats = continuous_summary(df, c)
+        stats = continuous_summary(df, c, distributed=False)
         parts.append(stats.select(F.lit(c).alias("block"),
                                   F.concat(F.lit(c + "_"), F.col("statistic")).alias("variable"),
                                   F.col("statistic").alias("Characteristics"), F.lit("cont").alias("var_type"),
@@ -77,11 +93,9 @@ def table_one(df: DataFrame, categorical: Sequence[str] = (), continuous: Sequen
 
 def grouped_quantiles(df: DataFrame, key: str, value: str) -> DataFrame:
     """Per group: n, exact q25, median, q75 (linear interpolation) and mean of a numeric column."""
-    v = F.col(value).cast("double")
-    q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (df.groupBy(key).agg(F.count(v).alias("n"), q.alias("_q"), F.avg(v).alias("mean"))
-            .select(key, "n", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"),
-                    F.col("_q")[2].alias("q75"), "mean"))
+    means = df.groupBy(key).agg(F.avg(F.col(value).cast("double")).alias("mean"))
+    quantiles = exact_quantiles(df, [key], value, {"q25": 0.25, "median": 0.5, "q75": 0.75})
+    return quantiles.join(means, key, "left").select(key, "n", "q25", "median", "q75", "mean")
 
 
 def approx_grouped_quantiles(df: DataFrame, key: str, value: str, accuracy: int = 10_000) -> DataFrame:
@@ -96,13 +110,13 @@ def approx_grouped_quantiles(df: DataFrame, key: str, value: str, accuracy: int
 def attach_group_statistics(df: DataFrame, key: str, value: str, prefix: str) -> DataFrame:
     """Add the group's mean and exact median of ``value`` to every row of the group.
 
-    The statistics are aggregated per group (partial aggregation, then one row
-    per group) and joined back, rather than computed by a window that would
-    hold a whole group, possibly a third of the table, in one task.
+    The statistics are aggregated per group and joined back, rather than
+    computed by a window that would hold a whole group, possibly a third of
+    the table, in one task; the median is the distributed exact one.
     """
-    v = F.col(value).cast("double")
-    stats = df.groupBy(key).agg(F.avg(v).alias(f"{prefix}_mean"), F.percentile(v, 0.5).alias(f"{prefix}_median"))
-    return df.join(stats, key, "left")
+    means = df.groupBy(key).agg(F.avg(F.col(value).cast("double")).alias(f"{prefix}_mean"))
+    medians = exact_quantiles(df, [key], value, {f"{prefix}_median": 0.5}).drop("n")
+    return df.join(means, key, "left").join(medians, key, "left")
 
 
 def mask_small(c: Column, limit: int = SMALL_CELL_LIMIT, replacement: int = SMALL_CELL_VALUE) -> Column:
