@@ -77,7 +77,7 @@ def retain_table(df: DataFrame, name: str, tag: str | None = None, database: str
     location = new_run_folder(spark, f"table-{full}")
     df.write.parquet(location)
     spark.sql(f"DROP TABLE IF EXISTS {full}")
-    spark.catalog.createTable(full, path=location, source="parquet")
+    spark.catalog.createTable(full, path=location, source="parquet", schema=df.schema)
     return spark.table(full)
 
 
