@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortkit.operators import report as rp
 from cohortkit.operators import summary as sm
 from cohortkit.operators.reshape import ordered_slice
 from cohortkit.operators.sequences import equal_count_bands
@@ -314,34 +315,19 @@ SELECT 'ALL', year, CASE WHEN count(DISTINCT patid) < 11 THEN 10 ELSE count(DIST
 """
 
 
-# Report sections of summary blocks: exact names, then prefixes; anything else is visit-based.
-DEMOGRAPHIC_BLOCKS_IN_REPORT = ["Total", "age_at_end", "age_cat", "sex_label", "race_label"]
 REPORT_ORDER = ["age_cat", "sex_label", "race_label"]
-
-
-def report_section(block):
-    return (F.when(block.isin(DEMOGRAPHIC_BLOCKS_IN_REPORT) | block.contains("payer"), "Demographics")
-            .when(block == "bmi_category", "Vitals")
-            .when(block.startswith("dx_"), "Diagnosis-based Covariates")
-            .otherwise("Visit-based Covariates"))
+REPORT_COHORTS = [("any_dx", "Any ICD diagnosis")]
 
 
 def report_summary_table(spark: SparkSession, root) -> DataFrame:
     """Table 1 rows labelled for the report: cohort name, section, presence labels, percentages, display order."""
-    t1 = table_one(spark, root).withColumn("Cohort", F.lit("Any ICD diagnosis"))
-    block, ch = F.col("block"), F.col("Characteristics")
-    labelled = t1.withColumn("Characteristics", F.when(ch.isNull() & block.contains("payer"), "Missing")
-                             .when(ch.isNull(), "Absent").when(ch == "yes", "Present").otherwise(ch))
-    pct = F.when(F.col("var_type") == "cat", sm.block_percentage(F.col("value"), ["Cohort", "block"]))
-    stat_pos = F.array_position(F.array(*[F.lit(s) for s in sm.CONTINUOUS_STATISTICS]), F.col("Characteristics"))
-    group = (F.when(block == "Total", 0).when(block == "age_at_end", 1)
-             .otherwise(F.array_position(F.array(*[F.lit(b) for b in REPORT_ORDER]), block) + 1))
-    order = Window.orderBy(group, F.when(block == "age_at_end", stat_pos), F.col("value").desc(),
-                           F.col("Characteristics"))
-    return (labelled.withColumn("section", report_section(block)).withColumn("percentage", pct)
-            .withColumn("display_order", F.row_number().over(order).cast("int"))
-            .select("Cohort", "section", "block", "variable", "Characteristics", "var_type", "value", "percentage",
-                    "display_order"))
+    names = spark.createDataFrame(REPORT_COHORTS, "cohort_id string, cohort_name string")
+    t1 = rp.label_cohorts(table_one(spark, root).withColumn("cohort_id", F.lit("any_dx")), names)
+    labelled = t1.withColumns({"Characteristics": rp.label_presence(F.col("block"), F.col("Characteristics")),
+                               "section": rp.classify_report_domains(F.col("block"))})
+    ordered = rp.order_summary_blocks(rp.block_percentages(labelled), REPORT_ORDER)
+    return ordered.select("Cohort", "section", "block", "variable", "Characteristics", "var_type", "value",
+                          "percentage", "display_order")
 
 
 REPORT_TABLE_SQL = f"""
