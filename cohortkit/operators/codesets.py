@@ -205,18 +205,17 @@ def match_concepts(events: DataFrame, concept_column: str, concept_ids: Iterable
 
 
 def match_codeset_table(events: DataFrame, codesets: DataFrame) -> DataFrame:
-    """Events (domain, patid, code, vocabulary, ...) matched to every code set that lists their code.
+    """Events (domain, patid, code, ...) matched to every code set that lists their code in their table.
 
     ``codesets`` is (codeset, codetype, code). A code matches within its
-    routed domain; medication types match any drug table. Spark broadcasts the
-    code-set table when its measured size is under the broadcast threshold,
-    so events are not shuffled for a small code set.
+    routed domain; medication types match in their own drug table (RX fills,
+    PR orders, MA administrations). Spark broadcasts the code-set table when
+    its measured size is under the broadcast threshold, so events are not
+    shuffled for a small code set.
     """
-    medication = ["prescribing", "dispensing", "med_admin"]
-    routed = codesets.withColumn("_domain", domain_column(F.col("codetype"))).select(
-        "codeset", F.col("code").alias("_code"), F.col("_domain").alias("_cs_domain")).distinct()
-    ev_domain = F.when(F.col("domain").isin(medication), F.lit("medication")).otherwise(F.col("domain"))
-    ev = events.withColumn("_domain", ev_domain)
-    cs = routed
-    return (ev.join(cs, (F.col("code") == F.col("_code")) & (F.col("_domain") == F.col("_cs_domain")), "inner")
-            .drop("_code", "_domain", "_cs_domain"))
+    t = F.col("codetype")
+    table = (F.when(F.substring(t, 1, 2) == "RX", "dispensing").when(F.substring(t, 1, 2) == "PR", "prescribing")
+             .when(F.substring(t, 1, 2) == "MA", "med_admin").otherwise(domain_column(t)))
+    cs = codesets.select("codeset", F.col("code").alias("_code"), table.alias("_cs_domain")).distinct()
+    return (events.join(cs, (F.col("code") == F.col("_code")) & (F.col("domain") == F.col("_cs_domain")), "inner")
+            .drop("_code", "_cs_domain"))
