@@ -34,3 +34,14 @@ def years_rounded(days: Column, digits: int, half_even: bool = False) -> Column:
 def year_month_text(d: Column) -> Column:
     """``YYYY-M`` with the month unpadded, as the index-month covariate is written."""
     return F.concat_ws("-", F.year(d).cast("string"), F.month(d).cast("string"))
+
+
+def shift_dates(d: Column, days) -> Column:
+    """``d`` moved by a signed number of days (a constant or a column)."""
+    return F.date_add(d, days)
+
+
+def index_calendar_parts(d: Column) -> list[Column]:
+    """Year, month and unpadded 'YYYY-M' of an index date, as the demographic covariates name them."""
+    return [F.year(d).alias("year_of_hei"), F.month(d).alias("month_of_hei"),
+            year_month_text(d).alias("year_month_of_hei")]

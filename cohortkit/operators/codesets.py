@@ -182,7 +182,7 @@ class CodeSet:
         return sorted({c for _, c in self.pairs})
 
 
-def match_codes(events: DataFrame, code_column: str, codeset: CodeSet) -> DataFrame:
+def join_codeset(events: DataFrame, code_column: str, codeset: CodeSet) -> DataFrame:
     """Keep events whose code equals a code of the set exactly (vocabulary is not compared)."""
     literal = codeset.codes()
     if literal is not None:
@@ -193,7 +193,7 @@ def match_codes(events: DataFrame, code_column: str, codeset: CodeSet) -> DataFr
     return events.join(codes, code_column, "left_semi")
 
 
-def match_concepts(events: DataFrame, concept_column: str, concept_ids: Iterable[int] | DataFrame) -> DataFrame:
+def join_concept_set(events: DataFrame, concept_column: str, concept_ids: Iterable[int] | DataFrame) -> DataFrame:
     """Keep events whose concept id is in a concept set (a list of ids or a ``concept_id`` table)."""
     if isinstance(concept_ids, DataFrame):
         ids = concept_ids.select(F.col("concept_id").cast("long").alias(concept_column)).distinct()

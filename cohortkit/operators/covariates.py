@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.dates import as_date, year_month_text, years_rounded
+from cohortkit.functions.dates import as_date, index_calendar_parts, years_rounded
 
 # Decoded demographic values; anything else, null included, is 'Missing'.
 SEX_LABELS = {"A": "Ambiguous", "F": "Female", "M": "Male"}
@@ -41,7 +41,7 @@ PAYER_RANKS = {"Medicare": 1, "Medicaid": 1, "Private": 2, "Other": 3}
 UNRANKED = 4
 
 
-def decode(c: Column, labels: Mapping[str, str]) -> Column:
+def demographic_labels(c: Column, labels: Mapping[str, str]) -> Column:
     """Exact-text lookup of ``labels`` plus the shared codes; anything else is 'Missing'."""
     expr = None
     for code, label in {**labels, **SHARED_LABELS}.items():
@@ -49,7 +49,7 @@ def decode(c: Column, labels: Mapping[str, str]) -> Column:
     return expr.otherwise("Missing")
 
 
-def age_band(age_years: Column) -> Column:
+def age_bands(age_years: Column) -> Column:
     expr = F.when(age_years.isNull() | (age_years < 0) | (age_years >= AGE_BAND_LIMIT), "Missing")
     for low, label in reversed(AGE_BANDS):
         expr = expr.when(age_years >= low, label)
@@ -68,13 +68,11 @@ def patient_demographics(cohort: DataFrame, demographic: DataFrame, end_date, in
     return (joined.withColumn("age_at_end_days", days)
             .withColumn("age_at_end", F.floor(F.col("age_at_end_days") / F.lit(365.25)).cast("int"))
             .select("patid", "birth_date", "age_at_end_days", "age_at_end",
-                    age_band(F.col("age_at_end")).alias("age_cat"),
-                    decode(F.col("sex"), SEX_LABELS).alias("sex_label"),
-                    decode(F.col("race"), RACE_LABELS).alias("race_label"),
-                    decode(F.col("hispanic"), HISPANIC_LABELS).alias("hispanic_label"),
-                    "race", "hispanic", "sex",
-                    F.year("_index").alias("year_of_hei"), F.month("_index").alias("month_of_hei"),
-                    year_month_text(F.col("_index")).alias("year_month_of_hei")))
+                    age_bands(F.col("age_at_end")).alias("age_cat"),
+                    demographic_labels(F.col("sex"), SEX_LABELS).alias("sex_label"),
+                    demographic_labels(F.col("race"), RACE_LABELS).alias("race_label"),
+                    demographic_labels(F.col("hispanic"), HISPANIC_LABELS).alias("hispanic_label"),
+                    "race", "hispanic", "sex", *index_calendar_parts(F.col("_index"))))
 
 
 def valid_zip(c: Column) -> Column:
@@ -85,19 +83,21 @@ def valid_state(c: Column) -> Column:
     return c.isNotNull() & ~c.isin(BAD_STATES)
 
 
-def patient_address(cohort: DataFrame, addresses: DataFrame, end_date, lookback_years: int = 5) -> DataFrame:
-    """Each cohort patient's best recent address.
+def filter_active_periods(addresses: DataFrame, end_date, lookback_years: int) -> DataFrame:
+    """Address periods with a usable ZIP and a start that are open or end strictly after the look-back date.
 
-    A candidate has a usable ZIP, a start date, and an end that is open or
-    strictly after ``end_date`` minus the look-back (a period starting after
-    ``end_date`` still counts). Candidates with a usable state win; then open
-    periods, then the latest end, start and address id.
+    A period starting after ``end_date`` still counts.
     """
     cutoff = F.add_months(as_date(end_date), -12 * lookback_years)
-    cand = addresses.where(valid_zip(F.col("address_zip5")) & F.col("address_period_start").isNotNull()
+    return addresses.where(valid_zip(F.col("address_zip5")) & F.col("address_period_start").isNotNull()
                            & (F.col("address_period_end").isNull() | (F.col("address_period_end") > cutoff)))
+
+
+def rank_addresses() -> Column:
+    """Ordering struct whose minimum is the best address: usable state first, then open periods, then the
+    latest end, start and address id; it carries the address columns."""
     end, start = F.col("address_period_end"), F.col("address_period_start")
-    key = F.struct(
+    return F.struct(
         (~valid_state(F.col("address_state"))).alias("k_state"),
         end.isNotNull().alias("k_open"),
         (-F.unix_date(end)).alias("k_end"),
@@ -105,7 +105,12 @@ def patient_address(cohort: DataFrame, addresses: DataFrame, end_date, lookback_
         (-F.col("addressid")).alias("k_id"),
         F.col("address_zip5"), F.col("address_state"), end.alias("address_period_end"),
         start.alias("address_period_start"), F.col("addressid"))
-    best = cand.groupBy("patid").agg(F.min(key).alias("_b"))
+
+
+def patient_address(cohort: DataFrame, addresses: DataFrame, end_date, lookback_years: int = 5) -> DataFrame:
+    """Each cohort patient's best recent address (see ``filter_active_periods`` and ``rank_addresses``)."""
+    best = filter_active_periods(addresses, end_date, lookback_years).groupBy("patid").agg(
+        F.min(rank_addresses()).alias("_b"))
     return (best.join(cohort.select("patid").distinct(), "patid", "left_semi")
             .select("patid", "_b.address_zip5", "_b.address_state", "_b.address_period_end",
                     "_b.address_period_start", "_b.addressid"))
@@ -121,36 +126,59 @@ def address_validity(addresses: DataFrame) -> DataFrame:
         F.when(z.isNotNull() & s.isNotNull(), F.lit("Yes")).alias("valid_zip_and_state"))
 
 
-def attach_area_measures(addresses: DataFrame, deprivation: DataFrame, rurality: DataFrame,
-                         states: DataFrame) -> DataFrame:
-    """Deprivation quartile and rurality by ZIP, state name by state code, each by exact text; unmapped is null.
+def map_area_variable(addresses: DataFrame, lookup: DataFrame, key: str, name: str) -> DataFrame:
+    """Left-join a ``(cdm_value, map_value)`` map on ``key`` by exact text, as column ``name``; unmapped is null.
 
-    Each map is ``(cdm_value, map_value)``. Spark broadcasts a map when its
-    measured size is under the broadcast threshold and shuffles it otherwise,
-    so a large map never has to fit in every task.
+    Spark broadcasts the map when its measured size is under the broadcast
+    threshold and shuffles it otherwise, so a large map never has to fit in
+    every task.
     """
-    def lookup(m: DataFrame, key: str, name: str) -> DataFrame:
-        return m.select(F.col("cdm_value").alias(key), F.col("map_value").alias(name)).dropDuplicates([key])
+    m = lookup.select(F.col("cdm_value").alias(key), F.col("map_value").alias(name)).dropDuplicates([key])
+    return addresses.join(m, key, "left")
+
+
+def map_deprivation_index(addresses: DataFrame, deprivation: DataFrame) -> DataFrame:
+    return map_area_variable(addresses, deprivation, "address_zip5", "adi_quartile")
+
+
+def map_rurality(addresses: DataFrame, rurality: DataFrame) -> DataFrame:
+    return map_area_variable(addresses, rurality, "address_zip5", "ruca_code")
 
-    return (addresses.select("patid", "address_zip5", "address_state")
-            .join(lookup(deprivation, "address_zip5", "adi_quartile"), "address_zip5", "left")
-            .join(lookup(rurality, "address_zip5", "ruca_code"), "address_zip5", "left")
-            .join(lookup(states, "address_state", "state_name"), "address_state", "left")
-            .select("patid", "adi_quartile", "ruca_code", "state_name"))
 
+def map_state_name(addresses: DataFrame, states: DataFrame) -> DataFrame:
+    return map_area_variable(addresses, states, "address_state", "state_name")
 
-def _payer_category(code: Column, categories: Mapping[str, str]) -> Column:
+
+def attach_area_measures(addresses: DataFrame, deprivation: DataFrame, rurality: DataFrame,
+                         states: DataFrame) -> DataFrame:
+    """Deprivation quartile and rurality by ZIP, state name by state code, each by exact text; unmapped is null."""
+    rows = addresses.select("patid", "address_zip5", "address_state")
+    rows = map_state_name(map_rurality(map_deprivation_index(rows, deprivation), rurality), states)
+    return rows.select("patid", "adi_quartile", "ruca_code", "state_name")
+
+
+def map_payer_categories(code: Column, categories: Mapping[str, str] = PAYER_CATEGORIES) -> Column:
+    """Category of a payer code by exact text; unmapped codes are null."""
     mapping = F.create_map(*[F.lit(x) for kv in sorted(categories.items()) for x in kv])
     return F.element_at(mapping, code)
 
 
-def _payer_rank(cat: Column) -> Column:
+def payer_precedence(cat: Column) -> Column:
+    """Rank of a payer category: Medicare and Medicaid 1, Private 2, Other 3, anything else 4."""
     expr = None
     for name, rank in PAYER_RANKS.items():
         expr = F.when(cat == name, rank) if expr is None else expr.when(cat == name, rank)
     return F.coalesce(expr, F.lit(UNRANKED))
 
 
+def latest_known_payer(ranked: DataFrame) -> DataFrame:
+    """Per patient, the latest encounter where either payer ranks, ties by lowest encounter id."""
+    known = ranked.where((F.col("_r1") != UNRANKED) | (F.col("_r2") != UNRANKED))
+    key = F.struct((-F.unix_date("admit_date")).alias("k_date"), F.col("encounterid").alias("k_enc"),
+                   "admit_date", "_c1", "_c2", "_r1", "_r2")
+    return known.groupBy("patid").agg(F.min(key).alias("_b")).select("patid", "_b.*")
+
+
 def patient_payer(cohort_encounters: DataFrame, encounter: DataFrame,
                   categories: Mapping[str, str] = PAYER_CATEGORIES) -> DataFrame:
     """Payer at each patient's latest cohort encounter with a known payer.
@@ -163,14 +191,10 @@ def patient_payer(cohort_encounters: DataFrame, encounter: DataFrame,
     enc = (encounter.select("patid", "encounterid", "admit_date", "payer_type_primary", "payer_type_secondary")
            .join(cohort_encounters.select("patid", "encounterid").distinct(), ["patid", "encounterid"],
                  "left_semi"))
-    c1 = _payer_category(F.col("payer_type_primary"), categories)
-    c2 = _payer_category(F.col("payer_type_secondary"), categories)
-    ranked = (enc.withColumn("_c1", c1).withColumn("_c2", c2)
-              .withColumn("_r1", _payer_rank(F.col("_c1"))).withColumn("_r2", _payer_rank(F.col("_c2")))
-              .where((F.col("_r1") != UNRANKED) | (F.col("_r2") != UNRANKED)))
-    key = F.struct((-F.unix_date("admit_date")).alias("k_date"), F.col("encounterid").alias("k_enc"),
-                   "admit_date", "_c1", "_c2", "_r1", "_r2")
-    best = ranked.groupBy("patid").agg(F.min(key).alias("_b")).select("patid", "_b.*")
+    ranked = (enc.withColumns({"_c1": map_payer_categories(F.col("payer_type_primary"), categories),
+                               "_c2": map_payer_categories(F.col("payer_type_secondary"), categories)})
+              .withColumns({"_r1": payer_precedence(F.col("_c1")), "_r2": payer_precedence(F.col("_c2"))}))
+    best = latest_known_payer(ranked)
     return best.select(
         "patid", F.col("k_enc").alias("encounterid_payer"), F.col("admit_date").alias("payer_date"),
         F.when(F.col("_r1") != F.col("_r2"), F.least("_r1", "_r2")).cast("int").alias("payer_rank"),
@@ -253,6 +277,6 @@ def admission_timestamp(date: Column, time_text: Column) -> Column:
     return date.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hours, minutes, F.lit(0))
 
 
-def text_flag(text: Column, needle: str) -> Column:
+def flag_text_matches(text: Column, needle: str) -> Column:
     """True when the lower-cased text contains ``needle``; null for null text."""
     return F.lower(text).contains(needle.lower())

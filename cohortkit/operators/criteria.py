@@ -31,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.operators.codesets import CodeSet, match_codes, match_concepts
+from cohortkit.operators.codesets import CodeSet, join_codeset, join_concept_set
 from cohortkit.operators.domains import (MEDICATION_SOURCES, PCORNET_DOMAINS, EventDomain,
                                          date_window_predicate, to_event_shape)
 
@@ -132,7 +132,7 @@ def _bounds_frame(cohort: DataFrame, lo, hi) -> tuple[DataFrame, Column]:
     return bounds, cond
 
 
-def _relative_join(df: DataFrame, cohort: DataFrame, lo, hi) -> DataFrame:
+def join_relative_window(df: DataFrame, cohort: DataFrame, lo, hi) -> DataFrame:
     """Keep rows inside any of the patient's cohort windows; each row at most once."""
     bounds, _ = _bounds_frame(cohort, lo, hi)
     b = bounds.alias("_b")
@@ -169,7 +169,7 @@ def criterion_from_events(events: DataFrame, *, suffix: str, code_name: str, coh
     if pick == "all":
         rows = ev.distinct()
         if relative:
-            rows = _relative_join(rows, cohort, lo, hi)
+            rows = join_relative_window(rows, cohort, lo, hi)
         elif patients is not None:
             rows = rows.join(patients, "patid", "left_semi")
         if min_dates > 1:
@@ -193,7 +193,7 @@ def criterion_from_events(events: DataFrame, *, suffix: str, code_name: str, coh
                 day = day.where(F.col("event_date").isNotNull())
             day = day.groupBy("patid", "event_date").agg(F.min("_key").alias("_key"))
             if relative:
-                day = _relative_join(day, cohort, lo, hi)
+                day = join_relative_window(day, cohort, lo, hi)
             if min_dates > 1:
                 w = Window.partitionBy("patid")
                 day = (day.withColumn("_n", F.count("event_date").over(w))
@@ -218,6 +218,18 @@ def criterion_from_events(events: DataFrame, *, suffix: str, code_name: str, coh
     return picked.select(*out)
 
 
+def filter_wildcard_codes(df: DataFrame, domain: EventDomain, tags: list[str]) -> DataFrame:
+    """Every event of the requested vocabularies, for a code set whose codes are all ``*``."""
+    if not (domain.wildcard and domain.vocabulary):
+        raise ValueError(f"wildcard code sets need a vocabulary column; {domain.name} has none to match")
+    return df.where(F.col(domain.vocabulary).isin(tags))
+
+
+def filter_encounter_type(df: DataFrame, column: str, settings) -> DataFrame:
+    """Events of the listed care settings, compared as exact text."""
+    return df.where(F.col(column).isin(list(settings)))
+
+
 def domain_events(source, domain: EventDomain, codeset: CodeSet | None = None, settings=None, start=None,
                   end=None, value_filter: Column | None = None) -> DataFrame:
     """Read a domain table, match codes and settings, and project it to the event shape.
@@ -230,25 +242,20 @@ def domain_events(source, domain: EventDomain, codeset: CodeSet | None = None, s
         df = df.where(value_filter)
     if codeset is not None:
         tags = codeset.vocabulary_wildcards()
-        if tags is not None:
-            if not (domain.wildcard and domain.vocabulary):
-                raise ValueError(f"wildcard code sets need a vocabulary column; {domain.name} has none to match")
-            df = df.where(F.col(domain.vocabulary).isin(tags))
-        else:
-            df = match_codes(df, domain.code, codeset)
+        df = join_codeset(df, domain.code, codeset) if tags is None else filter_wildcard_codes(df, domain, tags)
     lo = start if isinstance(start, _dt.date) else None
     hi = end if isinstance(end, _dt.date) else None
     if domain.setting_from_encounter:
         enc = source.table("encounter").select("patid", "encounterid", "enc_type",
                                                *(["admit_date"] if domain.fallback_date == "admit_date" else []))
         if settings:
-            enc = enc.where(F.col("enc_type").isin(list(settings)))
+            enc = filter_encounter_type(enc, "enc_type", settings)
         df = df.drop(*[c for c in ("enc_type", "admit_date") if c in df.columns]).join(
             enc, ["patid", "encounterid"], "inner")
     elif settings:
         if not domain.setting:
             raise ValueError(f"{domain.name} carries no care setting; use a domain that joins the encounter")
-        df = df.where(F.col(domain.setting).isin(list(settings)))
+        df = filter_encounter_type(df, domain.setting, settings)
     pred = date_window_predicate(domain.date, domain.fallback_date, lo, hi)
     if pred is not None:
         df = df.where(pred)
@@ -314,7 +321,7 @@ def criterion_death(source, suffix: str, cohort: DataFrame | None = None, start=
         df = df.where(pred)
     df = df.distinct()
     if isinstance(lo, RelativeBound) or isinstance(hi, RelativeBound):
-        df = _relative_join(df.withColumnRenamed("death_date", "event_date"), cohort, lo, hi) \
+        df = join_relative_window(df.withColumnRenamed("death_date", "event_date"), cohort, lo, hi) \
             .withColumnRenamed("event_date", "death_date")
     elif cohort is not None:
         df = df.join(cohort.select("patid").distinct(), "patid", "left_semi")
@@ -330,7 +337,7 @@ def omop_criteria(events_table: DataFrame, domain: EventDomain, concept_ids, suf
     criterion_<suffix>_date.
     """
     lo, hi = parse_bound(start), parse_bound(end)
-    df = match_concepts(events_table, domain.code, concept_ids)
+    df = join_concept_set(events_table, domain.code, concept_ids)
     pred = date_window_predicate(domain.date, None, lo if isinstance(lo, _dt.date) else None,
                                  hi if isinstance(hi, _dt.date) else None)
     if pred is not None:

@@ -103,7 +103,7 @@ def date_window_predicate(primary: str, fallback: str | None, start=None, end=No
     return pred
 
 
-def event_date(domain: EventDomain) -> Column:
+def event_date_fallback(domain: EventDomain) -> Column:
     if domain.fallback_date:
         return F.coalesce(F.col(domain.date), F.col(domain.fallback_date))
     return F.col(domain.date)
@@ -116,7 +116,7 @@ def to_event_shape(df: DataFrame, domain: EventDomain, with_row_id: bool = False
         (F.col(domain.encounter) if domain.encounter else F.lit(None).cast("string")).alias("encounterid"),
         F.col(domain.code).alias("code"),
         (F.col(domain.vocabulary) if domain.vocabulary else F.lit(None).cast("string")).alias("vocabulary"),
-        event_date(domain).alias("event_date"),
+        event_date_fallback(domain).alias("event_date"),
         (F.col("enc_type") if (domain.setting or domain.setting_from_encounter) else
          F.lit(None).cast("string")).alias("enc_type"),
     ]

@@ -130,7 +130,7 @@ def block_percentage(value: Column, partition: Sequence[str], digits: int = 2) -
     return F.bround(F.try_divide(value.cast("double") * 100.0, total.cast("double")), digits)
 
 
-def pooled_counts(site_counts: DataFrame, keys: Sequence[str], count: str = "n") -> DataFrame:
+def pool_site_counts(site_counts: DataFrame, keys: Sequence[str], count: str = "n") -> DataFrame:
     """Sum site counts into network totals per key; also the number of sites with a positive count."""
     return site_counts.groupBy(*keys).agg(F.sum(count).cast("long").alias("pooled_count"),
                                           F.count(F.when(F.col(count) > 0, 1)).cast("long").alias("n_sites"))

@@ -29,7 +29,7 @@ def covariate_table(spark: SparkSession, root, cdc_reference: DataFrame, who_ref
     address = cov.address_validity(cov.patient_address(cohort, src.table("lds_address_history"), STUDY_END,
                                                        ADDRESS_LOOKBACK_YEARS)).select("patid", "valid_zip",
                                                                                        "valid_state")
-    picks = bm.pick_height_weight(bm.bmi_cohort(index, src.table("demographic")), src.table("vital"))
+    picks = bm.pair_height_weight(bm.bmi_cohort(index, src.table("demographic")), src.table("vital"))
     bmi = bm.score_picks(picks, cdc_reference, who_reference).select("patid", "bmi_category")
     out = cohort.select("patid")
     for part in (demo, payer, address, bmi):

@@ -237,8 +237,8 @@ def medication_text_flags(spark: SparkSession, root) -> DataFrame:
     rx = _src(spark, root).table("prescribing").select("prescribingid", "raw_rx_med_name") \
         .dropDuplicates(["prescribingid"])
     name = F.col("raw_rx_med_name")
-    return rx.select("prescribingid", cov.text_flag(name, INSULIN_TEXT).alias("is_insulin"),
-                     cov.text_flag(name, GLP1_TEXT).alias("is_glp1"))
+    return rx.select("prescribingid", cov.flag_text_matches(name, INSULIN_TEXT).alias("is_insulin"),
+                     cov.flag_text_matches(name, GLP1_TEXT).alias("is_glp1"))
 
 
 MEDICATION_FLAGS_SQL = """

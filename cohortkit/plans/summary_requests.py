@@ -268,7 +268,7 @@ def multi_site_summary_report(spark: SparkSession, root) -> DataFrame:
     sites = [r.site for r in demo.select("site").distinct().collect()]
     paths = [f"{site_dir}/site={s}" for s in sites if s is not None]
     back = read_site_results(spark, paths, SITE_COUNTS_SCHEMA, base_path=site_dir)
-    pooled = sm.pooled_counts(back, ["block", "level"]).withColumn("pooled_count", sm.mask_small(F.col("pooled_count")))
+    pooled = sm.pool_site_counts(back, ["block", "level"]).withColumn("pooled_count", sm.mask_small(F.col("pooled_count")))
     report = (pooled.where(F.col("pooled_count") > 0)
               .withColumn("percentage", sm.block_percentage(F.col("pooled_count"), ["block"]))
               .select("block", "level", "n_sites", "pooled_count", "percentage"))

@@ -135,7 +135,7 @@ def test_continuous_summary_hand_values(spark):
 def test_pooling_comes_before_masking(spark):
     sites = spark.createDataFrame([("s1", "sex", "F", 6), ("s2", "sex", "F", 6), ("s1", "sex", "M", 3)],
                                   "site string, block string, level string, n long")
-    pooled = sm.pooled_counts(sites, ["block", "level"]).withColumn("masked", sm.mask_small(F.col("pooled_count")))
+    pooled = sm.pool_site_counts(sites, ["block", "level"]).withColumn("masked", sm.mask_small(F.col("pooled_count")))
     got = {r.level: (r.pooled_count, r.masked, r.n_sites) for r in pooled.collect()}
     assert got == {"F": (12, 12, 2), "M": (3, 10, 1)}
 
