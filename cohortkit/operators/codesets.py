@@ -112,22 +112,33 @@ class CodeSet:
     within ``BROADCAST_CODESET_ROWS`` and by a shuffled semi-join beyond that.
     """
 
-    def __init__(self, df: DataFrame, pairs: list[tuple[str, str]] | None = None, name: str | None = None):
-        missing = {"codetype", "code"} - set(df.columns)
-        if missing:
-            raise ValueError(f"a code set needs columns codetype and code; missing {sorted(missing)}")
-        self.df = df.select(F.col("codetype").cast("string"), F.col("code").cast("string"))
+    def __init__(self, df: DataFrame | None, pairs: list[tuple[str, str]] | None = None, name: str | None = None,
+                 spark: SparkSession | None = None):
+        if df is not None:
+            missing = {"codetype", "code"} - set(df.columns)
+            if missing:
+                raise ValueError(f"a code set needs columns codetype and code; missing {sorted(missing)}")
+            df = df.select(F.col("codetype").cast("string"), F.col("code").cast("string"))
+        self._df = df
+        self._spark = spark
         self.pairs = pairs
         self.name = name
         self._types: list[str] | None = None
         self._size: int | None = None
 
+    @property
+    def df(self) -> DataFrame:
+        """The code set as a joinable table; built from the literal pairs on first use."""
+        if self._df is None:
+            self._df = self._spark.createDataFrame(self.pairs, CODESET_SCHEMA)
+        return self._df
+
     @classmethod
     def from_pairs(cls, spark: SparkSession, pairs: Iterable[tuple[str, str]], name: str | None = None) -> "CodeSet":
         rows = [(str(t), str(c)) for t, c in pairs]
         if not rows:
             raise ValueError("a code set must not be empty")
-        return cls(spark.createDataFrame(rows, CODESET_SCHEMA), rows, name)
+        return cls(None, rows, name, spark)
 
     def code_types(self) -> list[str]:
         if self._types is None:
@@ -163,7 +174,7 @@ class CodeSet:
     def restrict(self, types: Iterable[str]) -> "CodeSet":
         keep = set(types)
         if self.pairs is not None:
-            return CodeSet.from_pairs(self.df.sparkSession, [p for p in self.pairs if p[0] in keep], self.name)
+            return CodeSet(None, [p for p in self.pairs if p[0] in keep], self.name, self._spark)
         return CodeSet(self.df.where(F.col("codetype").isin(sorted(keep))), None, self.name)
 
     def vocabulary_wildcards(self) -> list[str] | None:

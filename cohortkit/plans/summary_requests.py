@@ -365,3 +365,41 @@ SELECT CAST(row_number() OVER (ORDER BY block, value DESC, "Characteristics") AS
        "Characteristics", value, percentage
 FROM t WHERE section = 'Demographics' AND var_type IN ('cat', 'Total')
 """
+
+
+def lab_value_trajectory(spark: SparkSession, root, loinc: str = STUDY_LAB) -> DataFrame:
+    """Per patient of the ICD-in-setting cohort: first and last result of a lab test on or after the index date.
+
+    Results are one per result id with a value and a date (result date, else
+    order date). The first is the earliest (ties by lowest id), the last the
+    latest (ties by highest id); ``change`` is last minus first.
+    """
+    src = cr._src(spark, root)
+    index = cr.criterion_diagnosis_setting(spark, src).select(
+        "patid", F.col("criterion_any_dx_date").alias("index_date"))
+    d = F.coalesce("result_date", "lab_order_date")
+    labs = (src.table("lab_result_cm").where((F.col("lab_loinc") == loinc) & F.col("result_num").isNotNull()
+                                             & d.isNotNull())
+            .select("lab_result_cm_id", "patid", d.alias("d"), "result_num").dropDuplicates(["lab_result_cm_id"]))
+    rows = labs.join(index, "patid").where(F.col("d") >= F.col("index_date"))
+    point = F.struct(F.col("d"), F.col("lab_result_cm_id"), F.col("result_num"))
+    return (rows.groupBy("patid", "index_date")
+            .agg(F.count(F.lit(1)).alias("n_results"), F.min(point).alias("_f"), F.max(point).alias("_l"))
+            .select("patid", "index_date", "n_results", F.col("_f.d").alias("first_date"),
+                    F.col("_f.result_num").alias("first_value"), F.col("_l.d").alias("last_date"),
+                    F.col("_l.result_num").alias("last_value"),
+                    (F.col("_l.result_num") - F.col("_f.result_num")).alias("change")))
+
+
+LAB_TRAJECTORY_SQL = f"""
+WITH idx AS (SELECT patid, criterion_any_dx_date AS index_date FROM ({cr.FIRST_ICD_DIAGNOSIS_IN_SETTING_SQL})),
+l AS (SELECT DISTINCT lab_result_cm_id, patid, coalesce(result_date, lab_order_date) AS d, result_num
+      FROM lab_result_cm WHERE lab_loinc = '90025-6' AND result_num IS NOT NULL
+        AND coalesce(result_date, lab_order_date) IS NOT NULL),
+j AS (SELECT l.*, idx.index_date FROM l JOIN idx USING (patid) WHERE l.d >= idx.index_date)
+SELECT patid, index_date, count(*) AS n_results, arg_min(d, (d, lab_result_cm_id)) AS first_date,
+  arg_min(result_num, (d, lab_result_cm_id)) AS first_value, arg_max(d, (d, lab_result_cm_id)) AS last_date,
+  arg_max(result_num, (d, lab_result_cm_id)) AS last_value,
+  arg_max(result_num, (d, lab_result_cm_id)) - arg_min(result_num, (d, lab_result_cm_id)) AS change
+FROM j GROUP BY patid, index_date
+"""
