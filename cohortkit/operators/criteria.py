@@ -292,6 +292,10 @@ def define_criteria(source, codeset: CodeSet, suffix: str, cohort: DataFrame | N
     lo, hi = validate_criterion_arguments(suffix, start, end, min_dates, min_separation, pick, separation,
                                           cohort)
     domain_name = codeset.domain()
+    if codeset.vocabulary_wildcards() is not None:
+        domain = PCORNET_DOMAINS.get(domain_name)
+        if domain is None or not (domain.wildcard and domain.vocabulary):
+            raise ValueError(f"wildcard code sets need a vocabulary column; {domain_name} has none to match")
     if domain_name == "death":
         return criterion_death(source, suffix, cohort=cohort, start=lo, end=hi)
     if domain_name == "medication":
