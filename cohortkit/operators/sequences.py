@@ -1,15 +1,13 @@
 """Orderings: sequence numbers within a patient, gaps between visits, global positions and equal-count bands.
 
-Per-patient orderings avoid a window over all of a patient's rows, because
-one catch-all patient may hold a large share of a table. Rows are first
-reduced to one per patient and day (map-side aggregation), a window runs over
-those days only, and the day-level offsets are joined back on
-(patient, day), a key that spreads even the largest patient over many tasks.
-
 Global positions avoid a window without a partition key, which would pull
 the whole table into one task: the table is range-partitioned and sorted, each
 partition counts its rows, and a tiny table of cumulative offsets (one row per
 partition) is broadcast back.
+
+Per-patient orderings are built on global positions too, instead of a window
+partitioned by patient, because one catch-all patient may hold a large share
+of a table: range partitioning splits even that patient over many tasks.
 """
 
 from __future__ import annotations
@@ -23,31 +21,34 @@ from cohortkit.sources.results import materialize
 def sequence_within_patient(df: DataFrame, patient: str, date: str, tie: str, name: str = "seq") -> DataFrame:
     """Add ``name`` = 1 + number of the patient's rows ordered before this one by (date, tie).
 
-    ``tie`` must make the order total within a patient; dates should be non-null.
+    Rows get global positions in (patient, date, tie) order; a patient's
+    sequence number is the distance from the patient's first position, which
+    is a per-patient ``min`` (combined map-side). No window holds a patient's
+    rows, so a patient with a third of the table is still spread over many
+    tasks. ``tie`` must make the order total within a patient.
     """
-    daily = df.groupBy(patient, date).agg(F.count(F.lit(1)).alias("_n_day"))
-    w = Window.partitionBy(patient).orderBy(date).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = daily.select(patient, date, F.coalesce(F.sum("_n_day").over(w), F.lit(0)).alias("_before"))
-    within = Window.partitionBy(patient, date).orderBy(tie)
-    return (df.join(offsets, [patient, date], "inner")
-            .withColumn(name, (F.col("_before") + F.row_number().over(within)).cast("int"))
-            .drop("_before"))
+    order = [F.col(patient).asc(), F.col(date).asc(), F.col(tie).asc()]
+    positioned = global_positions(df, order, "_pos")
+    firsts = positioned.groupBy(patient).agg(F.min("_pos").alias("_first"))
+    return (positioned.join(firsts, patient)
+            .withColumn(name, (F.col("_pos") - F.col("_first") + 1).cast("int"))
+            .drop("_pos", "_first"))
 
 
 def days_since_prior(df: DataFrame, patient: str, date: str, tie: str, name: str = "days_since_prior") -> DataFrame:
     """Add ``name`` = days from the patient's previous row (ordered by date, tie) to this one; null for the first.
 
-    A row that is not the first of its day follows a row of the same day, so its gap is 0.
+    The previous row is the row at the previous global position in
+    (patient, date, tie) order, found by an equi-join on position, whose keys
+    are spread evenly whatever the patients' sizes.
     """
-    days = df.select(patient, date).distinct()
-    w = Window.partitionBy(patient).orderBy(date)
-    prev = days.select(patient, date, F.lag(date).over(w).alias("_prev_day"))
-    within = Window.partitionBy(patient, date).orderBy(tie)
-    return (df.join(prev, [patient, date], "inner")
-            .withColumn("_rk", F.row_number().over(within))
-            .withColumn(name, F.when(F.col("_rk") > 1, F.lit(0))
-                        .otherwise(F.datediff(F.col(date), F.col("_prev_day"))).cast("int"))
-            .drop("_prev_day", "_rk"))
+    order = [F.col(patient).asc(), F.col(date).asc(), F.col(tie).asc()]
+    positioned = global_positions(df, order, "_pos")
+    previous = positioned.select((F.col("_pos") + 1).alias("_pos"), F.col(patient).alias("_prev_patient"),
+                                 F.col(date).alias("_prev_date"))
+    gap = F.when(F.col("_prev_patient") == F.col(patient), F.datediff(F.col(date), F.col("_prev_date")))
+    return (positioned.join(previous, "_pos", "left").withColumn(name, gap.cast("int"))
+            .drop("_pos", "_prev_patient", "_prev_date"))
 
 
 def global_positions(df: DataFrame, order: list[Column], name: str = "position", partitions: int | None = None,

@@ -41,8 +41,10 @@ def test_only_needed_columns_are_read(spark, sf_small):
     assert "raw_dx" not in text and "providerid" not in text
 
 
-def test_patient_windows_are_partitioned(spark, sf_small):
-    for job in (cr.criterion_diagnosis, er.number_occurrences, er.encounter_gap_days):
+def test_windows_are_partitioned_or_over_partition_offsets(spark, sf_small):
+    """A window is either partitioned by patient or runs over the one-row-per-partition offsets table."""
+    for job in (cr.criterion_diagnosis, er.number_occurrences, er.encounter_gap_days, er.patient_timeline):
         for line in plan_text(job(spark, sf_small)).splitlines():
             if "Window [" in line:
-                assert "patid" in line.split("], [", 1)[1].split("]")[0], line
+                spec = line.split("], [", 1)[1]
+                assert "patid" in spec.split("]")[0] or "_part" in spec, line
