@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators import covariates as cov
+from cohortkit.operators.reshape import pivot_wider
 from cohortkit.plans.criteria_requests import FIRST_ICD_DIAGNOSIS_IN_SETTING_SQL, _src, criterion_diagnosis_setting
 from cohortkit.sources.cdm import CdmSource
 
@@ -245,3 +246,42 @@ MEDICATION_FLAGS_SQL = """
 SELECT DISTINCT prescribingid, contains(lower(raw_rx_med_name), 'insulin') AS is_insulin,
   contains(lower(raw_rx_med_name), 'glutide') AS is_glp1 FROM prescribing
 """
+
+
+# Care settings counted one by one in the visit covariates; every other setting, null included, is 'other'.
+VISIT_SETTINGS = ["AV", "ED", "IP", "TH", "OS", "OA"]
+VISIT_LOOKBACK_DAYS = 365
+
+
+def visit_type_counts(spark: SparkSession, root) -> DataFrame:
+    """Visit-based covariates: per ICD-in-setting patient, encounters per care setting in the year before index.
+
+    Encounters dated from index - 365 days up to the day before the index
+    date count; one column per listed setting plus ``other``, 0 when none.
+    """
+    src = _src(spark, root)
+    index = criterion_diagnosis_setting(spark, src).select("patid", F.col("criterion_any_dx_date").alias("idx"))
+    enc = src.table("encounter").select("patid", "encounterid", "admit_date", "enc_type")
+    setting = F.when(F.col("enc_type").isin(VISIT_SETTINGS), F.col("enc_type")).otherwise(F.lit("other"))
+    prior = (enc.join(index, "patid").where((F.col("admit_date") < F.col("idx"))
+                                            & (F.col("admit_date") >= F.date_sub("idx", VISIT_LOOKBACK_DAYS)))
+             .select("patid", "encounterid", setting.alias("setting")).distinct())
+    names = VISIT_SETTINGS + ["other"]
+    wide = pivot_wider(prior, ["patid"], "setting", names, F.count(F.lit(1)), fill=0)
+    return (index.select("patid").join(wide, "patid", "left").fillna(0, subset=names)
+            .select("patid", *[F.col(n).cast("long").alias(f"visits_{n.lower()}") for n in names]))
+
+
+VISIT_COUNTS_SQL = f"""
+WITH idx AS (SELECT patid, criterion_any_dx_date AS d FROM ({FIRST_ICD_DIAGNOSIS_IN_SETTING_SQL})),
+e AS (SELECT DISTINCT e.patid, e.encounterid,
+        CASE WHEN e.enc_type IN ('AV', 'ED', 'IP', 'TH', 'OS', 'OA') THEN e.enc_type ELSE 'other' END AS s
+      FROM encounter e JOIN idx USING (patid)
+      WHERE e.admit_date < idx.d AND e.admit_date >= idx.d - INTERVAL 365 DAY)
+SELECT idx.patid,
+  count(e.encounterid) FILTER (WHERE s = 'AV') AS visits_av, count(e.encounterid) FILTER (WHERE s = 'ED') AS visits_ed,
+  count(e.encounterid) FILTER (WHERE s = 'IP') AS visits_ip, count(e.encounterid) FILTER (WHERE s = 'TH') AS visits_th,
+  count(e.encounterid) FILTER (WHERE s = 'OS') AS visits_os, count(e.encounterid) FILTER (WHERE s = 'OA') AS visits_oa,
+  count(e.encounterid) FILTER (WHERE s = 'other') AS visits_other
+FROM idx LEFT JOIN e USING (patid) GROUP BY idx.patid
+"""

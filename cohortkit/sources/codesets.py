@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortkit.operators.codesets import crosswalk_frame
+from cohortkit.operators.codesets import CodeSet, crosswalk_frame
 
 # File names (without .csv) that hold lookup maps or the crosswalk, not code sets.
 RESERVED_FILES = ["ses_map", "ruca_map", "state_map", "payer_type_primary_map", "cohort_names_map", "crosswalks"]
@@ -36,3 +36,10 @@ def load_codeset_directory(spark: SparkSession, folder: str) -> DataFrame:
 def load_codesets_with_crosswalk(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The folder's code sets and the crosswalk of code types, both as joinable tables."""
     return load_codeset_directory(spark, folder), crosswalk_frame(spark)
+
+
+def load_codeset(spark: SparkSession, path: str, name: str | None = None) -> CodeSet:
+    """One code-set file (or folder of part files) as a CodeSet; its size is counted when it is joined."""
+    raw = (spark.read.schema(CODESET_FILE_SCHEMA).option("header", "true")
+           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+    return CodeSet(raw.select("codetype", "code"), None, name)
