@@ -121,27 +121,22 @@ def _separation_filter(min_separation: int) -> Column:
     return (a1 >= min_separation) & (b1 >= min_separation)
 
 
-def _bounds_frame(cohort: DataFrame, lo, hi) -> tuple[DataFrame, Column]:
-    cols = [F.col("patid")]
-    cond = F.lit(True)
-    if isinstance(lo, RelativeBound):
-        cols.append(lo.expr().alias("_lo"))
-    if isinstance(hi, RelativeBound):
-        cols.append(hi.expr().alias("_hi"))
-    bounds = cohort.select(*cols).distinct()
-    return bounds, cond
-
-
 def join_relative_window(df: DataFrame, cohort: DataFrame, lo, hi) -> DataFrame:
-    """Keep rows inside any of the patient's cohort windows; each row at most once."""
-    bounds, _ = _bounds_frame(cohort, lo, hi)
-    b = bounds.alias("_b")
+    """Keep rows inside any of the patient's cohort windows; each row at most once.
+
+    The cohort is first reduced to distinct (patient, bounds) rows, then
+    semi-joined on the patient with the range as a join condition.
+    """
+    cols = [F.col("patid")]
     cond = F.col("_e.patid") == F.col("_b.patid")
     if isinstance(lo, RelativeBound):
+        cols.append(lo.expr().alias("_lo"))
         cond = cond & (F.col("_e.event_date") >= F.col("_b._lo"))
     if isinstance(hi, RelativeBound):
+        cols.append(hi.expr().alias("_hi"))
         cond = cond & (F.col("_e.event_date") <= F.col("_b._hi"))
-    return df.alias("_e").join(b, cond, "left_semi")
+    bounds = cohort.select(*cols).distinct().alias("_b")
+    return df.alias("_e").join(bounds, cond, "left_semi")
 
 
 def criterion_from_events(events: DataFrame, *, suffix: str, code_name: str, cohort: DataFrame | None = None,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators.codesets import CodeSet
 from cohortkit.operators.criteria import (RelativeBound, criterion_death, criterion_from_events, define_criteria,
-                                          domain_events, medication_events, patient_event_summary)
+                                          domain_events, patient_event_summary)
 from cohortkit.operators.domains import DIAGNOSIS
 from cohortkit.sources.cdm import CdmSource
 

@@ -15,7 +15,7 @@ from cohortkit.operators.criteria import validate_criterion_arguments
 from cohortkit.operators.events import unified_events
 from cohortkit.operators.validation import VALIDATED_TABLES, validate_extract
 from cohortkit.plans import criteria_requests as cr
-from cohortkit.sources.cdm import CdmSource, read_cdm_table
+from cohortkit.sources.cdm import read_cdm_table
 from cohortkit.sources.codesets import load_codeset_directory
 from cohortkit.sources.results import new_run_folder, read_result_table, retain_table, write_results_csv
 

@@ -9,7 +9,6 @@ import tempfile
 from pyspark.sql import functions as F
 
 from cohortkit.plans import criteria_requests as cr
-from cohortkit.plans import stream_requests as st
 from cohortkit.plans import summary_requests as sr
 from conftest import rows_of_spark
 
