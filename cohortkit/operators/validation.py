@@ -1,8 +1,12 @@
 """Ingest validation of a site extract: row counts, exact repeats and rows of unknown patients.
 
-Every table is checked in the same job. Exact repeats are counted against a
-full-row ``distinct`` (all columns compared, nulls equal), which is the only
-exact test; unknown patients are found with an anti-join on ``patid``.
+Every table is checked in the same job. Exact repeats (all columns compared,
+nulls equal) are counted without shuffling whole rows: rows are grouped by
+two independent 64-bit hashes of all columns, and only rows in a hash group
+of more than one row (true repeats, and the rare collision) go through an
+exact full-row ``distinct``. Rows alone in their hash group are distinct from
+every other row, so the count stays exact. Unknown patients are found with an
+anti-join on ``patid``.
 """
 
 from __future__ import annotations
@@ -16,11 +20,22 @@ VALIDATED_TABLES = ["demographic", "encounter", "diagnosis", "procedures", "pres
                     "med_admin", "lab_result_cm", "vital", "immunization", "lds_address_history", "death"]
 
 
+def repeated_rows(df: DataFrame) -> DataFrame:
+    """One row: ``n_repeated`` = rows minus distinct rows, all columns compared."""
+    cols = [F.col(c) for c in df.columns]
+    keyed = df.withColumns({"_h1": F.xxhash64(*cols), "_h2": F.hash(*cols)})
+    shared = (keyed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+              .select("_h1", "_h2"))
+    candidates = keyed.join(shared, ["_h1", "_h2"], "left_semi").drop("_h1", "_h2")
+    copies = candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+    return copies.agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("n_repeated"))
+
+
 def table_checks(name: str, df: DataFrame, patients: DataFrame | None) -> DataFrame:
     """One row: table_name, n_rows, n_repeated, n_orphans, n_null_patid."""
     counts = df.agg(F.count(F.lit(1)).alias("n_rows"),
                     F.count(F.when(F.col("patid").isNull(), 1)).alias("n_null_patid"))
-    distinct = df.distinct().agg(F.count(F.lit(1)).alias("n_distinct"))
+    repeated = repeated_rows(df)
     if patients is None:
         orphans = df.sparkSession.range(1).select(F.lit(0).cast("long").alias("n_orphans"))
     else:
@@ -28,10 +43,9 @@ def table_checks(name: str, df: DataFrame, patients: DataFrame | None) -> DataFr
                    .agg(F.count(F.lit(1)).alias("n_orphans")))
     key = F.lit(name).alias("table_name")
     return (counts.select(key, "n_rows", "n_null_patid")
-            .join(distinct.select(key, "n_distinct"), "table_name")
+            .join(repeated.select(key, "n_repeated"), "table_name")
             .join(orphans.select(key, "n_orphans"), "table_name")
-            .select("table_name", F.col("n_rows").cast("long"),
-                    (F.col("n_rows") - F.col("n_distinct")).cast("long").alias("n_repeated"),
+            .select("table_name", F.col("n_rows").cast("long"), F.col("n_repeated").cast("long"),
                     F.col("n_orphans").cast("long"), F.col("n_null_patid").cast("long")))
 
 
