@@ -18,7 +18,7 @@ from cohortkit.operators.criteria import (RelativeBound, criterion_death, criter
 from cohortkit.operators.domains import DIAGNOSIS
 from cohortkit.sources.cdm import CdmSource
 
-# Care settings of the shipped request: ambulatory, telehealth, emergency, inpatient.
+# Care settings of the flagship request: ambulatory, telehealth, emergency, inpatient.
 ICD_SETTINGS = ["AV", "TH", "ED", "IP"]
 # Hypertension-class diagnosis codes of the study.
 HTN_CODES = ["I10", "I94.17", "443.12"]
@@ -26,7 +26,7 @@ HTN_CODES = ["I10", "I94.17", "443.12"]
 MED_NDC = ["69338090029", "38462644308", "05832882503"]
 MED_RXNORM = ["594004", "1002450"]
 MED_ADMIN_CODES = ["594004", "376109"]
-# The shipped request's drug codes.
+# The flagship request's drug codes.
 GLP_NDC = ["69338090029", "38462644308"]
 GLP_RXNORM = ["594004", "1002450"]
 GLP_ADMIN = ["594004"]
@@ -343,7 +343,7 @@ def flagship_step2(spark: SparkSession, root, step1: DataFrame) -> DataFrame:
 
 
 def flagship_request(spark: SparkSession, root) -> DataFrame:
-    """The shipped two-step request as one lazy plan: first ICD diagnosis in four settings, then first study drug."""
+    """The flagship two-step request as one lazy plan: first ICD diagnosis in four settings, then first study drug."""
     src = _src(spark, root)
     return flagship_step2(spark, src, flagship_step1(spark, src))
 

@@ -83,7 +83,7 @@ FLAGSHIP_STEPS = ["Start: patients in the extract", "ICD diagnosis in AV/TH/ED/I
 def run_flagship_request(spark: SparkSession, root, tag: str = REQUEST_TAG, icd_settings=None,
                          medication_codes=None, start="2013-01-01", end="2024-12-31",
                          export_dir: str | None = None) -> dict[str, DataFrame]:
-    """The shipped two-step request from its parameters, with retained tables, attrition log and exports.
+    """The flagship two-step request from its parameters, with retained tables, attrition log and exports.
 
     Arguments and code sets are validated before any table is scanned. Both
     steps are retained as result tables named with the request tag

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.sources.cdm import DEFAULT_NAME_MAP, normalize_cdm_frame
 
-# Rows per insert batch when writing results back (the reference setting).
+# Rows per insert statement when writing results back.
 WRITE_BATCH_ROWS = 80_000
 
 

@@ -1,4 +1,4 @@
-"""Rules where the source project's behaviour needed a decision: matching, routing, bounds, scores, site columns.
+"""Rules for matching, routing, date bounds, score edges and site columns.
 
 Rows here are made up for the test.
 """
