@@ -92,3 +92,11 @@ def test_site_columns_drop_unless_kept(spark):
     assert "site" in normalize_cdm_frame(df, "demographic", keep_site=True).columns
     with pytest.raises(MissingColumnsError):
         normalize_cdm_frame(df.drop("RACE"), "demographic")
+
+
+def test_lms_with_zero_power_uses_the_log_form(spark):
+    import math
+    df = spark.createDataFrame([(12.0, 0.0, 10.0, 0.1)], "x double, l double, m double, s double")
+    x, l, m, s = (F.col(c) for c in ("x", "l", "m", "s"))
+    r = df.select(gr.lms_z(x, l, m, s).alias("z"), gr.lms_value(2.0, l, m, s).alias("x2")).collect()[0]
+    assert r.z == pytest.approx(math.log(1.2) / 0.1) and r.x2 == pytest.approx(10.0 * math.exp(0.2))
