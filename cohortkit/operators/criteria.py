@@ -97,20 +97,22 @@ def validate_criterion_arguments(suffix: str, start, end, min_dates: int, min_se
 
 
 def _ordering_key(pick: str, seed: int) -> Column:
-    """Struct whose minimum is the picked event; nulls sort last in every field."""
-    d, enc = F.col("event_date"), F.col("encounterid")
-    ties = [enc.isNull(), enc, F.col("code").isNull(), F.col("code"), F.col("enc_type").isNull(), F.col("enc_type")]
-    if pick == "last":
-        date_part = [d.isNull(), -F.unix_date(d)]
-    else:
-        date_part = [d.isNull(), d]
-    parts = date_part + ties
+    """Struct whose minimum is the picked event; nulls sort last in every field.
+
+    The fields that order the events also carry them (encounter, code,
+    setting and, except for 'last', the date), so the struct stays small.
+    """
+    d, enc, code, setting = F.col("event_date"), F.col("encounterid"), F.col("code"), F.col("enc_type")
+    fields = []
     if pick == "random":
-        parts = [F.xxhash64(F.lit(seed), F.col("patid"), enc, F.col("code"), d, F.col("enc_type"))] + parts
-    names = [f"k{i}" for i in range(len(parts))]
-    payload = [F.col("patid"), enc, F.col("code"), d, F.col("enc_type")]
-    return F.struct(*[p.alias(n) for p, n in zip(parts, names)],
-                    *[p.alias(n) for p, n in zip(payload, ["p_patid", "p_enc", "p_code", "p_date", "p_setting"])])
+        fields.append(F.xxhash64(F.lit(seed), F.col("patid"), enc, code, d, setting).alias("k_hash"))
+    fields += [d.isNull().alias("k_date_null"),
+               (-F.unix_date(d)).alias("k_date_desc") if pick == "last" else d.alias("k_date"),
+               enc.isNull().alias("k_enc_null"), enc.alias("p_enc"), code.isNull().alias("k_code_null"),
+               code.alias("p_code"), setting.isNull().alias("k_setting_null"), setting.alias("p_setting")]
+    if pick == "last":
+        fields.append(d.alias("k_date"))
+    return F.struct(*fields)
 
 
 def _separation_filter(min_separation: int) -> Column:
@@ -203,7 +205,7 @@ def criterion_from_events(events: DataFrame, *, suffix: str, code_name: str, coh
         if patients is not None and not relative:
             best = best.join(patients, "patid", "left_semi")
         picked = best.select(F.col("patid"), F.col("_key.p_enc").alias("encounterid"),
-                             F.col("_key.p_code").alias("code"), F.col("_key.p_date").alias("event_date"),
+                             F.col("_key.p_code").alias("code"), F.col("_key.k_date").alias("event_date"),
                              F.col("_key.p_setting").alias("enc_type"))
 
     out = [F.col("patid").alias(patient_name), F.col("encounterid").alias(f"{encounter_name}_{suffix}"),
