@@ -243,20 +243,32 @@ def domain_events(source, domain: EventDomain, codeset: CodeSet | None = None, s
     lo = start if isinstance(start, _dt.date) else None
     hi = end if isinstance(end, _dt.date) else None
     if domain.setting_from_encounter:
-        enc = source.table("encounter").select("patid", "encounterid", "enc_type",
-                                               *(["admit_date"] if domain.fallback_date == "admit_date" else []))
-        if settings:
-            enc = filter_encounter_type(enc, "enc_type", settings)
-        df = df.drop(*[c for c in ("enc_type", "admit_date") if c in df.columns]).join(
-            enc, ["patid", "encounterid"], "inner")
+        df = join_encounter_setting(df, source.table("encounter"), settings,
+                                    with_admit_date=domain.fallback_date == "admit_date")
     elif settings:
         if not domain.setting:
             raise ValueError(f"{domain.name} carries no care setting; use a domain that joins the encounter")
         df = filter_encounter_type(df, domain.setting, settings)
-    pred = date_window_predicate(domain.date, domain.fallback_date, lo, hi)
-    if pred is not None:
-        df = df.where(pred)
-    return to_event_shape(df, domain)
+    return to_event_shape(filter_date_window(df, domain.date, domain.fallback_date, lo, hi), domain)
+
+
+def join_encounter_setting(events: DataFrame, encounter: DataFrame, settings=None,
+                           with_admit_date: bool = True) -> DataFrame:
+    """Attach the encounter's care setting (and admission date) on (patid, encounterid), keeping listed settings.
+
+    Events without a matching encounter drop, as an inner join does.
+    """
+    enc = encounter.select("patid", "encounterid", "enc_type", *(["admit_date"] if with_admit_date else []))
+    if settings:
+        enc = filter_encounter_type(enc, "enc_type", settings)
+    return events.drop(*[c for c in ("enc_type", "admit_date") if c in events.columns]).join(
+        enc, ["patid", "encounterid"], "inner")
+
+
+def filter_date_window(df: DataFrame, primary: str, fallback: str | None, start=None, end=None) -> DataFrame:
+    """Rows whose date (``primary``, else ``fallback``) lies in the inclusive window; no bounds keep every row."""
+    pred = date_window_predicate(primary, fallback, start, end)
+    return df if pred is None else df.where(pred)
 
 
 def medication_events(source, codeset: CodeSet, start=None, end=None) -> DataFrame:
