@@ -14,11 +14,13 @@ from cohortkit.operators.domains import (DIAGNOSIS, DISPENSING, IMMUNIZATION, LA
 UNIFIED_DOMAINS = [DIAGNOSIS, PROCEDURES, PRESCRIBING, DISPENSING, MED_ADMIN, LAB, IMMUNIZATION]
 
 
-def unified_events(source, domains: list[EventDomain] = UNIFIED_DOMAINS) -> DataFrame:
+def unified_events(source, domains: list[EventDomain] = UNIFIED_DOMAINS, collapse_repeats: bool = True) -> DataFrame:
     """Stack the coded-event tables as (domain, source_id, patid, encounterid, code, vocabulary, event_date, enc_type).
 
     Values are as stored. Exact repeats of a source row (same row id) collapse
-    to one; nothing else is deduplicated. The immunization setting is not
+    to one; nothing else is deduplicated. Callers that deduplicate anyway (on
+    patient, domain and date, say) pass ``collapse_repeats=False`` to save a
+    shuffle of every event. The immunization setting is not
     looked up here: only tables that carry ``enc_type`` fill it.
     """
     frames = []
@@ -36,7 +38,9 @@ def unified_events(source, domains: list[EventDomain] = UNIFIED_DOMAINS) -> Data
             date.alias("event_date"),
             (F.col(d.setting) if d.setting else F.lit(None).cast("string")).alias("enc_type")))
     stacked = reduce(DataFrame.unionByName, frames)
-    return (stacked.dropDuplicates(["domain", "source_id"])
+    if collapse_repeats:
+        stacked = stacked.dropDuplicates(["domain", "source_id"])
+    return (stacked
             .select("domain", "source_id", "patid", "encounterid", "code", "vocabulary", "event_date", "enc_type"))
 
 

@@ -78,7 +78,7 @@ def codes_per_patient_wide(spark: SparkSession, root) -> DataFrame:
     """Distinct event dates per patient in diagnoses, procedures, orders and labs, one column each."""
     src = _src(spark, root)
     from cohortkit.operators.domains import DIAGNOSIS, LAB, PRESCRIBING, PROCEDURES
-    events = unified_events(src, [DIAGNOSIS, PROCEDURES, PRESCRIBING, LAB])
+    events = unified_events(src, [DIAGNOSIS, PROCEDURES, PRESCRIBING, LAB], collapse_repeats=False)
     return dated_days_per_domain(events, {"dx_days": "diagnosis", "px_days": "procedures",
                                           "rx_days": "prescribing", "lab_days": "lab_result_cm"})
 
