@@ -100,3 +100,14 @@ def test_lms_with_zero_power_uses_the_log_form(spark):
     x, l, m, s = (F.col(c) for c in ("x", "l", "m", "s"))
     r = df.select(gr.lms_z(x, l, m, s).alias("z"), gr.lms_value(2.0, l, m, s).alias("x2")).collect()[0]
     assert r.z == pytest.approx(math.log(1.2) / 0.1) and r.x2 == pytest.approx(10.0 * math.exp(0.2))
+
+
+def test_vocabulary_tables_read_from_their_own_namespace(spark, tmp_path):
+    concept = spark.createDataFrame([(1000001, "Essential hypertension", "I10", "ICD10CM")],
+                                    "CONCEPT_ID long, CONCEPT_NAME string, CONCEPT_CODE string, VOCABULARY_ID string")
+    concept.write.parquet(str(tmp_path / "concept.parquet"))
+    from cohortkit.sources.cdm import CdmSource
+    src = CdmSource(spark, "/extract-not-read", vocabulary_root=str(tmp_path))
+    got = src.vocabulary_table("concept")
+    assert got.columns == ["concept_id", "concept_name", "concept_code", "vocabulary_id"]
+    assert got.collect()[0].concept_code == "I10"
