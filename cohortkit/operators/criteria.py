@@ -11,15 +11,16 @@
    apply the separation rule;
 6. pick the first, last, a seeded random, or all surviving events per patient.
 
-Plan shape. Picks are computed as ``min`` over an ordering struct in a hash
-aggregate, so map-side partial aggregation reduces a patient's events to one
-row per task before the shuffle: a catch-all patient holding a large share of
-all rows never lands whole in one task. When distinct dates must be counted,
+Plan shape. Picks are computed as ``min`` over an ordering struct in an
+aggregate (sort-based, as struct buffers are), so map-side partial
+aggregation reduces a patient's events to one row per task before the
+shuffle: a catch-all patient holding a large share of all rows never lands
+whole in one task. When only membership is used downstream, Catalyst prunes
+the struct and the pick becomes a plain group-by on the patient. When distinct dates must be counted,
 events are first reduced to one row per patient and day (partial aggregation
 again), so the per-patient window that follows is bounded by the number of
 days a patient has events on, not by their number of events. Cohort
-membership is applied after the per-patient reduction, where both sides are
-one row per patient.
+membership is a semi-join, which the optimizer pushes below the reduction.
 """
 
 from __future__ import annotations
