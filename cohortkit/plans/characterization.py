@@ -19,7 +19,7 @@ CONTINUOUS = ["age_at_end"]
 
 def covariate_table(spark: SparkSession, root, cdc_reference: DataFrame, who_reference: DataFrame) -> DataFrame:
     """One row per step-1 patient with demographic, payer, address-validity and BMI covariates (null if absent)."""
-    src = cr._src(spark, root)
+    src = cr.extract_source(spark, root)
     cohort = cr.flagship_step1(spark, src)
     index = cohort.select("patid", F.col("criterion_any_dx_date").alias("index_date"))
     demo = cov.patient_demographics(cohort, src.table("demographic"), STUDY_END, "criterion_any_dx_date").select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators import covariates as cov
 from cohortkit.operators.reshape import pivot_wider
-from cohortkit.plans.criteria_requests import FIRST_ICD_DIAGNOSIS_IN_SETTING_SQL, _src, criterion_diagnosis_setting
+from cohortkit.plans.criteria_requests import FIRST_ICD_DIAGNOSIS_IN_SETTING_SQL, extract_source, criterion_diagnosis_setting
 from cohortkit.sources.cdm import CdmSource
 
 STUDY_END = dt.date(2024, 12, 31)
@@ -26,7 +26,7 @@ INSULIN_TEXT = "insulin"
 GLP1_TEXT = "glutide"
 
 
-def _site_src(spark: SparkSession, root) -> CdmSource:
+def site_extract_source(spark: SparkSession, root) -> CdmSource:
     """The extract with site columns kept, for multi-site work."""
     if isinstance(root, CdmSource):
         return CdmSource(spark, root.root, root.name_map, root.fmt, keep_site=True)
@@ -35,7 +35,7 @@ def _site_src(spark: SparkSession, root) -> CdmSource:
 
 def patient_demographics(spark: SparkSession, root) -> DataFrame:
     """Demographic covariates of the ICD-in-setting cohort at study end, with index-date calendar parts."""
-    src = _src(spark, root)
+    src = extract_source(spark, root)
     return cov.patient_demographics(criterion_diagnosis_setting(spark, src), src.table("demographic"), STUDY_END,
                                     "criterion_any_dx_date")
 
@@ -69,7 +69,7 @@ FROM a
 
 def patient_address(spark: SparkSession, root) -> DataFrame:
     """Each patient's best address in the five years to study end, valid states first."""
-    src = _src(spark, root)
+    src = extract_source(spark, root)
     return cov.patient_address(src.table("demographic"), src.table("lds_address_history"), STUDY_END,
                                ADDRESS_LOOKBACK_YEARS)
 
@@ -112,7 +112,7 @@ def hypertension_encounters(src: CdmSource) -> DataFrame:
 
 def patient_payer(spark: SparkSession, root) -> DataFrame:
     """Payer category at each patient's latest hypertension encounter that has a known payer."""
-    src = _src(spark, root)
+    src = extract_source(spark, root)
     return cov.patient_payer(hypertension_encounters(src), src.table("encounter"))
 
 
@@ -141,7 +141,7 @@ FROM k WHERE rn = 1
 
 def cohort_follow_up(spark: SparkSession, root) -> DataFrame:
     """Follow-up from first to last admission of every patient with encounters."""
-    src = _site_src(spark, root)
+    src = site_extract_source(spark, root)
     cohort = cov.encounter_span_cohort(src.table("encounter"), src.table("demographic"), "all_enc")
     return cov.cohort_follow_up(cohort)
 
@@ -157,7 +157,7 @@ FROM s LEFT JOIN demographic d USING (patid)
 
 def cohort_demographic_profile(spark: SparkSession, root) -> DataFrame:
     """Indicator columns, age at cohort entry and at first visit for the follow-up cohort."""
-    src = _site_src(spark, root)
+    src = site_extract_source(spark, root)
     cohort = cov.encounter_span_cohort(src.table("encounter"), src.table("demographic"), "all_enc")
     return cov.cohort_demographic_profile(cohort, src.table("demographic"), src.table("encounter"),
                                           PROFILE_MAPPINGS)
@@ -179,7 +179,7 @@ FROM s JOIN demographic d USING (patid)
 
 def age_at_first_visit(spark: SparkSession, root) -> DataFrame:
     """Age in years at each patient's earliest admission, per site."""
-    src = _site_src(spark, root)
+    src = site_extract_source(spark, root)
     return cov.age_at_first_visit(src.table("encounter"), src.table("demographic"))
 
 
@@ -192,7 +192,7 @@ FROM encounter e JOIN demographic d USING (patid) GROUP BY d.site, e.patid
 
 def add_site(spark: SparkSession, root) -> DataFrame:
     """Every encounter with its patient's site."""
-    src = _site_src(spark, root)
+    src = site_extract_source(spark, root)
     return cov.add_site(src.table("encounter").select("encounterid", "patid"), src.table("demographic")) \
         .select("encounterid", "patid", "site")
 
@@ -204,7 +204,7 @@ SELECT e.encounterid, e.patid, d.site FROM encounter e LEFT JOIN demographic d U
 
 def dates_to_ages(spark: SparkSession, root) -> DataFrame:
     """Diagnosis rows with each date replaced by the patient's age in days on it."""
-    src = _src(spark, root)
+    src = extract_source(spark, root)
     return cov.dates_to_ages(src.table("diagnosis"), src.table("demographic"))
 
 
@@ -218,7 +218,7 @@ FROM diagnosis x LEFT JOIN demographic d USING (patid)
 
 def admit_time_window(spark: SparkSession, root) -> DataFrame:
     """Admission timestamp from date and 'HH:MM' text, and the end of the 12-hour window after it."""
-    enc = _src(spark, root).table("encounter")
+    enc = extract_source(spark, root).table("encounter")
     ts = cov.admission_timestamp(F.col("admit_date"), F.col("admit_time"))
     return (enc.select("encounterid", ts.alias("admit_ts"))
             .withColumn("window_end", F.col("admit_ts") + F.expr("INTERVAL 12 HOURS")))
@@ -235,7 +235,7 @@ SELECT encounterid, admit_ts, admit_ts + INTERVAL 12 HOUR AS window_end FROM t
 
 def medication_text_flags(spark: SparkSession, root) -> DataFrame:
     """Orders whose free-text drug name mentions insulin or a GLP-1 agonist, ignoring case."""
-    rx = _src(spark, root).table("prescribing").select("prescribingid", "raw_rx_med_name") \
+    rx = extract_source(spark, root).table("prescribing").select("prescribingid", "raw_rx_med_name") \
         .dropDuplicates(["prescribingid"])
     name = F.col("raw_rx_med_name")
     return rx.select("prescribingid", cov.flag_text_matches(name, INSULIN_TEXT).alias("is_insulin"),
@@ -259,7 +259,7 @@ def visit_type_counts(spark: SparkSession, root) -> DataFrame:
     Encounters dated from index - 365 days up to the day before the index
     date count; one column per listed setting plus ``other``, 0 when none.
     """
-    src = _src(spark, root)
+    src = extract_source(spark, root)
     index = criterion_diagnosis_setting(spark, src).select("patid", F.col("criterion_any_dx_date").alias("idx"))
     enc = src.table("encounter").select("patid", "encounterid", "admit_date", "enc_type")
     setting = F.when(F.col("enc_type").isin(VISIT_SETTINGS), F.col("enc_type")).otherwise(F.lit("other"))

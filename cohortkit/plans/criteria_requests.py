@@ -51,7 +51,8 @@ def glp_codeset(spark: SparkSession) -> CodeSet:
                               + [("MA11", c) for c in GLP_ADMIN], "any_glp")
 
 
-def _src(spark: SparkSession, root) -> CdmSource:
+def extract_source(spark: SparkSession, root) -> CdmSource:
+    """The extract to read: a folder of ``<table>.parquet`` files, or a source passed through as is."""
     return root if isinstance(root, CdmSource) else CdmSource(spark, root)
 
 
@@ -59,7 +60,7 @@ def _src(spark: SparkSession, root) -> CdmSource:
 
 def criterion_diagnosis_setting(spark: SparkSession, root) -> DataFrame:
     """Each patient's first ICD-9 or ICD-10 diagnosis in an ambulatory, telehealth, emergency or inpatient visit."""
-    return define_criteria(_src(spark, root), icd_any_codeset(spark), "any_dx", settings=ICD_SETTINGS)
+    return define_criteria(extract_source(spark, root), icd_any_codeset(spark), "any_dx", settings=ICD_SETTINGS)
 
 
 FIRST_ICD_DIAGNOSIS_IN_SETTING_SQL = """
@@ -75,7 +76,7 @@ SELECT patid, encounterid AS encounterid_any_dx, dx AS dx_any_dx, d AS criterion
 
 def criterion_diagnosis(spark: SparkSession, root) -> DataFrame:
     """Patients with two or more dated hypertension diagnoses in 2015-2022; their first one."""
-    return define_criteria(_src(spark, root), htn_codeset(spark), "htn", start="2015-01-01", end="2022-12-31",
+    return define_criteria(extract_source(spark, root), htn_codeset(spark), "htn", start="2015-01-01", end="2022-12-31",
                            min_dates=2)
 
 
@@ -94,7 +95,7 @@ SELECT patid, encounterid AS encounterid_htn, dx AS dx_htn, d AS criterion_htn_d
 def criterion_procedure(spark: SparkSession, root) -> DataFrame:
     """Each patient's first listed procedure in an inpatient or emergency visit."""
     codes = CodeSet.from_pairs(spark, [("PX10", "48454"), ("PXCH", "49928"), ("PX10", "1M7NA0J")], "proc")
-    return define_criteria(_src(spark, root), codes, "proc", settings=["IP", "ED"])
+    return define_criteria(extract_source(spark, root), codes, "proc", settings=["IP", "ED"])
 
 
 FIRST_PROCEDURE_IN_SETTING_SQL = """
@@ -110,7 +111,7 @@ FROM r WHERE rn = 1
 
 def criterion_medication(spark: SparkSession, root) -> DataFrame:
     """Study medication on two or more distinct days across fills, orders and administrations; first event."""
-    return define_criteria(_src(spark, root), study_medication_codeset(spark), "med", min_dates=2)
+    return define_criteria(extract_source(spark, root), study_medication_codeset(spark), "med", min_dates=2)
 
 
 _MED_EVENTS_SQL = """
@@ -135,7 +136,7 @@ FROM r WHERE rn = 1
 def criterion_dispensing(spark: SparkSession, root) -> DataFrame:
     """Each patient's most recent fill of the study drugs in 2020-2024."""
     codes = CodeSet.from_pairs(spark, [("RX11", c) for c in ("69338090029", "38462644308", "83099820384")])
-    return define_criteria(_src(spark, root), codes, "fill", start="2020-01-01", end="2024-12-31", pick="last")
+    return define_criteria(extract_source(spark, root), codes, "fill", start="2020-01-01", end="2024-12-31", pick="last")
 
 
 LATEST_FILL_SQL = """
@@ -151,7 +152,7 @@ FROM r WHERE rn = 1
 def criterion_prescribing(spark: SparkSession, root) -> DataFrame:
     """Every order row of patients ordered a study drug on three or more distinct days."""
     codes = CodeSet.from_pairs(spark, [("PR00", c) for c in ("594004", "1002450", "376109")])
-    return define_criteria(_src(spark, root), codes, "rx", min_dates=3, pick="all")
+    return define_criteria(extract_source(spark, root), codes, "rx", min_dates=3, pick="all")
 
 
 ALL_ORDERS_THREE_DAYS_SQL = """
@@ -166,7 +167,7 @@ FROM ev JOIN p USING (patid)
 def criterion_med_admin(spark: SparkSession, root) -> DataFrame:
     """Each patient's first administration of the study drugs in 2018-2024."""
     codes = CodeSet.from_pairs(spark, [("MA11", "594004"), ("MA09", "69338090029")])
-    return define_criteria(_src(spark, root), codes, "ma", start="2018-01-01", end="2024-12-31")
+    return define_criteria(extract_source(spark, root), codes, "ma", start="2018-01-01", end="2024-12-31")
 
 
 FIRST_ADMINISTRATION_SQL = """
@@ -182,7 +183,7 @@ FROM r WHERE rn = 1
 def criterion_immunization(spark: SparkSession, root) -> DataFrame:
     """Each patient's first vaccination with the study codes at an ambulatory or other-ambulatory visit."""
     codes = CodeSet.from_pairs(spark, [("VXCX", "67"), ("VXCX", "190")])
-    return define_criteria(_src(spark, root), codes, "vax", settings=["AV", "OA"])
+    return define_criteria(extract_source(spark, root), codes, "vax", settings=["AV", "OA"])
 
 
 FIRST_VACCINATION_IN_SETTING_SQL = """
@@ -200,7 +201,7 @@ SELECT patid, encounterid AS encounterid_vax, vx_code AS vx_code_vax, d AS crite
 def criterion_lab(spark: SparkSession, root) -> DataFrame:
     """Two elevated results of one lab test, 30 days from the first and last such result; first qualifying one."""
     codes = CodeSet.from_pairs(spark, [("LBLC", "90025-6")])
-    return define_criteria(_src(spark, root), codes, "lab", start="2018-01-01", end="2024-12-31", min_dates=2,
+    return define_criteria(extract_source(spark, root), codes, "lab", start="2018-01-01", end="2024-12-31", min_dates=2,
                            min_separation=30, value_filter=F.col("result_num") > 10)
 
 
@@ -226,7 +227,7 @@ SELECT patid, encounterid AS encounterid_lab, code AS lab_loinc_lab, d AS criter
 
 def criterion_death_window(spark: SparkSession, root) -> DataFrame:
     """Patients who died in 2015-2024, with each distinct recorded death date."""
-    return criterion_death(_src(spark, root), "death", start="2015-01-01", end="2024-12-31")
+    return criterion_death(extract_source(spark, root), "death", start="2015-01-01", end="2024-12-31")
 
 
 DEATHS_IN_WINDOW_SQL = """
@@ -238,7 +239,7 @@ WHERE death_date BETWEEN DATE '2015-01-01' AND DATE '2024-12-31'
 def criterion_last_event(spark: SparkSession, root) -> DataFrame:
     """Each patient's most recent diagnosis from a code set; undated rows sort last."""
     codes = CodeSet.from_pairs(spark, [("DX10", "I10"), ("DX10", "Q29")])
-    return define_criteria(_src(spark, root), codes, "last", pick="last")
+    return define_criteria(extract_source(spark, root), codes, "last", pick="last")
 
 
 LATEST_DIAGNOSIS_SQL = """
@@ -253,13 +254,13 @@ SELECT patid, encounterid AS encounterid_last, dx AS dx_last, d AS criterion_las
 def criterion_random_event(spark: SparkSession, root, seed: int = 42) -> DataFrame:
     """One reproducibly random qualifying diagnosis per patient (seeded hash order, independent of partitioning)."""
     codes = CodeSet.from_pairs(spark, [("DX10", "I10")])
-    return define_criteria(_src(spark, root), codes, "rnd", start="2012-01-01", end="2024-12-31", pick="random",
+    return define_criteria(extract_source(spark, root), codes, "rnd", start="2012-01-01", end="2024-12-31", pick="random",
                            seed=seed)
 
 
 def criterion_relative_window(spark: SparkSession, root) -> DataFrame:
     """Hypertension diagnoses within a year after each patient's own index date from the setting cohort."""
-    src = _src(spark, root)
+    src = extract_source(spark, root)
     index = criterion_diagnosis_setting(spark, src)
     codes = CodeSet.from_pairs(spark, [("DX10", "I10")])
     return define_criteria(src, codes, "post", cohort=index, start=RelativeBound("criterion_any_dx_date"),
@@ -281,7 +282,7 @@ FROM r WHERE rn = 1
 # --- separation rules and the patient summary --------------------------------------------------------------
 
 def _i10_events(spark: SparkSession, root) -> DataFrame:
-    return domain_events(_src(spark, root), DIAGNOSIS, CodeSet.from_pairs(spark, [("DX10", "I10")]))
+    return domain_events(extract_source(spark, root), DIAGNOSIS, CodeSet.from_pairs(spark, [("DX10", "I10")]))
 
 
 def filter_separation_interior(spark: SparkSession, root) -> DataFrame:
@@ -316,7 +317,7 @@ SELECT patid, encounterid AS encounterid_span, dx AS dx_span, d AS criterion_spa
 def patient_event_summary_query(spark: SparkSession, root) -> DataFrame:
     """Distinct event dates, first and last date per patient for a code set, kept at three or more dates."""
     codes = CodeSet.from_pairs(spark, [("DX10", "I10"), ("DX10", "I94.17"), ("DX10", "Q29")])
-    events = domain_events(_src(spark, root), DIAGNOSIS, codes)
+    events = domain_events(extract_source(spark, root), DIAGNOSIS, codes)
     return patient_event_summary(events, min_dates=3)
 
 
@@ -338,13 +339,13 @@ def flagship_step1(spark: SparkSession, root) -> DataFrame:
 
 
 def flagship_step2(spark: SparkSession, root, step1: DataFrame) -> DataFrame:
-    return define_criteria(_src(spark, root), glp_codeset(spark), "any_glp", cohort=step1, start=GLP_WINDOW[0],
+    return define_criteria(extract_source(spark, root), glp_codeset(spark), "any_glp", cohort=step1, start=GLP_WINDOW[0],
                            end=GLP_WINDOW[1])
 
 
 def flagship_request(spark: SparkSession, root) -> DataFrame:
     """The flagship two-step request as one lazy plan: first ICD diagnosis in four settings, then first study drug."""
-    src = _src(spark, root)
+    src = extract_source(spark, root)
     return flagship_step2(spark, src, flagship_step1(spark, src))
 
 
@@ -369,17 +370,17 @@ def chain_step1(spark: SparkSession, root) -> DataFrame:
 
 
 def chain_step2(spark: SparkSession, root, step1: DataFrame) -> DataFrame:
-    return define_criteria(_src(spark, root), study_medication_codeset(spark), "med", cohort=step1)
+    return define_criteria(extract_source(spark, root), study_medication_codeset(spark), "med", cohort=step1)
 
 
 def chain_step3(spark: SparkSession, root, step2: DataFrame) -> DataFrame:
-    deaths = _src(spark, root).table("death").select("patid")
+    deaths = extract_source(spark, root).table("death").select("patid")
     return step2.join(deaths, "patid", "left_anti")
 
 
 def criteria_chain(spark: SparkSession, root) -> DataFrame:
     """Hypertension patients, narrowed to those with study medication, excluding anyone with a death record."""
-    src = _src(spark, root)
+    src = extract_source(spark, root)
     return chain_step3(spark, src, chain_step2(spark, src, chain_step1(spark, src)))
 
 
@@ -395,7 +396,7 @@ FROM r WHERE rn = 1 AND patid NOT IN (SELECT patid FROM death)
 
 def death_after_index(spark: SparkSession, root) -> DataFrame:
     """Patients of the ICD-in-setting cohort who died within a year after their own index date."""
-    src = _src(spark, root)
+    src = extract_source(spark, root)
     index = criterion_diagnosis_setting(spark, src)
     return criterion_death(src, "post_death", cohort=index, start=RelativeBound("criterion_any_dx_date"),
                            end=RelativeBound("criterion_any_dx_date", 365))

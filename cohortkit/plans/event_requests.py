@@ -9,13 +9,13 @@ from cohortkit.operators import cohorts as co
 from cohortkit.operators.events import dated_days_per_domain, unified_events
 from cohortkit.operators.sequences import days_since_prior, global_positions, sequence_within_patient
 from cohortkit.plans.criteria_requests import (FIRST_ICD_DIAGNOSIS_IN_SETTING_SQL, HYPERTENSION_TWO_DATES_SQL,
-                                               STUDY_MEDICATION_TWO_DAYS_SQL, _src, criterion_diagnosis,
+                                               STUDY_MEDICATION_TWO_DAYS_SQL, extract_source, criterion_diagnosis,
                                                criterion_diagnosis_setting, criterion_medication)
 
 
 def cohort_union(spark: SparkSession, root) -> DataFrame:
     """Patients with hypertension (two dates) or with study medication (two days), once each."""
-    src = _src(spark, root)
+    src = extract_source(spark, root)
     return co.cohort_union(criterion_diagnosis(spark, src), criterion_medication(spark, src))
 
 
@@ -26,7 +26,7 @@ SELECT patid FROM ({HYPERTENSION_TWO_DATES_SQL}) UNION SELECT patid FROM ({STUDY
 
 def cohort_intersection(spark: SparkSession, root) -> DataFrame:
     """Patients in both the hypertension and the medication cohort, with both index dates and the days between."""
-    src = _src(spark, root)
+    src = extract_source(spark, root)
     a = criterion_diagnosis(spark, src).select("patid", "criterion_htn_date")
     b = criterion_medication(spark, src).select("patid", "criterion_med_date")
     return (co.cohort_intersection(a, b)
@@ -42,7 +42,7 @@ FROM ({HYPERTENSION_TWO_DATES_SQL}) a JOIN ({STUDY_MEDICATION_TWO_DAYS_SQL}) b U
 
 def exclude_patients(spark: SparkSession, root) -> DataFrame:
     """The ICD-in-setting cohort without patients who have any death record."""
-    src = _src(spark, root)
+    src = extract_source(spark, root)
     return co.exclude_patients(criterion_diagnosis_setting(spark, src), src.table("death"))
 
 
@@ -53,7 +53,7 @@ SELECT * FROM ({FIRST_ICD_DIAGNOSIS_IN_SETTING_SQL}) WHERE patid NOT IN (SELECT
 
 def unified_event_table(spark: SparkSession, root) -> DataFrame:
     """All coded events of seven tables in one event shape, exact repeats collapsed."""
-    return unified_events(_src(spark, root))
+    return unified_events(extract_source(spark, root))
 
 
 UNIFIED_EVENTS_SQL = """
@@ -76,7 +76,7 @@ SELECT DISTINCT * FROM (
 
 def codes_per_patient_wide(spark: SparkSession, root) -> DataFrame:
     """Distinct event dates per patient in diagnoses, procedures, orders and labs, one column each."""
-    src = _src(spark, root)
+    src = extract_source(spark, root)
     from cohortkit.operators.domains import DIAGNOSIS, LAB, PRESCRIBING, PROCEDURES
     events = unified_events(src, [DIAGNOSIS, PROCEDURES, PRESCRIBING, LAB], collapse_repeats=False)
     return dated_days_per_domain(events, {"dx_days": "diagnosis", "px_days": "procedures",
@@ -99,7 +99,7 @@ FROM ev WHERE d IS NOT NULL GROUP BY patid
 
 def number_occurrences(spark: SparkSession, root) -> DataFrame:
     """Sequence number of each encounter within its patient's history, by admission date then encounter id."""
-    enc = _src(spark, root).table("encounter").select("encounterid", "patid", "admit_date")
+    enc = extract_source(spark, root).table("encounter").select("encounterid", "patid", "admit_date")
     return sequence_within_patient(enc, "patid", "admit_date", "encounterid", "visit_seq") \
         .select("encounterid", "patid", "admit_date", "visit_seq")
 
@@ -113,7 +113,7 @@ FROM encounter
 
 def patient_timeline(spark: SparkSession, root) -> DataFrame:
     """Encounters by patient, most recent first, with an explicit position over the whole table for export."""
-    enc = _src(spark, root).table("encounter").select("encounterid", "patid", "admit_date", "discharge_date",
+    enc = extract_source(spark, root).table("encounter").select("encounterid", "patid", "admit_date", "discharge_date",
                                                       "enc_type")
     order = [F.col("patid").asc(), F.col("admit_date").desc(), F.col("discharge_date").desc_nulls_last(),
              F.col("encounterid").asc()]
@@ -129,7 +129,7 @@ SELECT row_number() OVER (ORDER BY patid, admit_date DESC, discharge_date DESC N
 
 def encounter_gap_days(spark: SparkSession, root) -> DataFrame:
     """Days since the patient's previous admission and the end of a 30-day post-discharge window."""
-    enc = _src(spark, root).table("encounter").select("encounterid", "patid", "admit_date", "discharge_date")
+    enc = extract_source(spark, root).table("encounter").select("encounterid", "patid", "admit_date", "discharge_date")
     return (days_since_prior(enc, "patid", "admit_date", "encounterid")
             .select("encounterid", "patid", "days_since_prior",
                     F.date_add(F.coalesce("discharge_date", "admit_date"), 30).alias("window_end")))

@@ -33,7 +33,7 @@ def cdm_extract_validation(spark: SparkSession, root) -> DataFrame:
     Missing required columns fail the run before any count. The report is
     written as a result file and returned read back.
     """
-    src = cr._src(spark, root)
+    src = cr.extract_source(spark, root)
     tables = {src.physical_name(n): src.table(n) for n in VALIDATED_TABLES}
     report = validate_extract(tables)
     path = f"{new_run_folder(spark, 'extract_validation')}/report"
@@ -55,7 +55,7 @@ REQUEST_TAG = "req"
 
 def retained_cohort_table(spark: SparkSession, root, tag: str = REQUEST_TAG) -> DataFrame:
     """Hypertension patients saved as the result table 'htn_cohort' plus the request tag, replacing it, read back."""
-    cohort = cr._src(spark, root).table("diagnosis").where(F.col("dx") == "I10").select("patid").distinct()
+    cohort = cr.extract_source(spark, root).table("diagnosis").where(F.col("dx") == "I10").select("patid").distinct()
     retain_table(cohort, "htn_cohort", tag)
     return read_result_table(spark, "htn_cohort", tag)
 
@@ -71,7 +71,7 @@ def codeset_matches(spark: SparkSession, root, folder: str) -> DataFrame:
     """
     codesets = load_codeset_directory(spark, folder)
     route_codesets(codesets)
-    events = unified_events(cr._src(spark, root))
+    events = unified_events(cr.extract_source(spark, root))
     matched = match_codeset_table(events, codesets)
     return matched.groupBy("codeset", "domain").agg(F.count(F.lit(1)).alias("n_events"),
                                                     F.count_distinct("patid").alias("n_patients"))
@@ -92,7 +92,7 @@ def run_flagship_request(spark: SparkSession, root, tag: str = REQUEST_TAG, icd_
     the final cohort and attrition log are exported as CSV. The attrition log
     (three rows) is computed once and both warns and is written from there.
     """
-    src = cr._src(spark, root)
+    src = cr.extract_source(spark, root)
     settings = list(icd_settings or cr.ICD_SETTINGS)
     meds = medication_codes or ([("RX11", c) for c in cr.GLP_NDC] + [("PR00", c) for c in cr.GLP_RXNORM]
                                 + [("MA11", c) for c in cr.GLP_ADMIN])

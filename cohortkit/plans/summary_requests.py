@@ -26,7 +26,7 @@ RELEASE_YEARS = (2010, 2024)
 
 def categorical_counts(spark: SparkSession, root) -> DataFrame:
     """Encounter counts per stored level of care setting, primary and secondary payer."""
-    enc = cr._src(spark, root).table("encounter")
+    enc = cr.extract_source(spark, root).table("encounter")
     return sm.categorical_counts(enc, ["enc_type", "payer_type_primary", "payer_type_secondary"])
 
 
@@ -49,7 +49,7 @@ def distinct_lab_results(src, loinc: str | None = None) -> DataFrame:
 
 def continuous_summary(spark: SparkSession, root) -> DataFrame:
     """Mean, SD, median and quartiles of the study lab's numeric results."""
-    labs = distinct_lab_results(cr._src(spark, root), STUDY_LAB).where(F.col("result_num").isNotNull())
+    labs = distinct_lab_results(cr.extract_source(spark, root), STUDY_LAB).where(F.col("result_num").isNotNull())
     return sm.continuous_summary(labs, "result_num")
 
 
@@ -68,7 +68,7 @@ UNION ALL SELECT 'quantile_75', q75 FROM s
 
 def grouped_quantiles(spark: SparkSession, root) -> DataFrame:
     """Median and interquartile range of numeric results per lab test."""
-    labs = distinct_lab_results(cr._src(spark, root)).where(F.col("result_num").isNotNull())
+    labs = distinct_lab_results(cr.extract_source(spark, root)).where(F.col("result_num").isNotNull())
     return sm.grouped_quantiles(labs, "lab_loinc", "result_num")
 
 
@@ -81,13 +81,13 @@ FROM {_DISTINCT_LAB_SQL} WHERE result_num IS NOT NULL GROUP BY lab_loinc
 
 def approx_lab_quantiles(spark: SparkSession, root) -> DataFrame:
     """Approximate quartiles of numeric results per lab test, for high-cardinality results."""
-    labs = distinct_lab_results(cr._src(spark, root)).where(F.col("result_num").isNotNull())
+    labs = distinct_lab_results(cr.extract_source(spark, root)).where(F.col("result_num").isNotNull())
     return sm.approx_grouped_quantiles(labs, "lab_loinc", "result_num")
 
 
 def approx_patients_per_code(spark: SparkSession, root) -> DataFrame:
     """Approximate distinct patients and exact rows per diagnosis code and year over the whole extract."""
-    dx = cr._src(spark, root).table("diagnosis")
+    dx = cr.extract_source(spark, root).table("diagnosis")
     d = F.coalesce("dx_date", "admit_date")
     return (dx.where(F.col("dx").isNotNull() & d.isNotNull())
             .groupBy("dx", F.year(d).alias("year"))
@@ -96,7 +96,7 @@ def approx_patients_per_code(spark: SparkSession, root) -> DataFrame:
 
 def windowed_statistics(spark: SparkSession, root) -> DataFrame:
     """Each lab result with its test's mean and median, for comparison with the typical value."""
-    labs = distinct_lab_results(cr._src(spark, root))
+    labs = distinct_lab_results(cr.extract_source(spark, root))
     return sm.attach_group_statistics(labs, "lab_loinc", "result_num", "loinc").select(
         "lab_result_cm_id", "lab_loinc", "result_num", "loinc_mean", "loinc_median")
 
@@ -112,7 +112,7 @@ FROM v
 
 def ntile_bands(spark: SparkSession, root) -> DataFrame:
     """Four equal-count bands of the study lab's numeric results."""
-    labs = distinct_lab_results(cr._src(spark, root), STUDY_LAB).where(F.col("result_num").isNotNull())
+    labs = distinct_lab_results(cr.extract_source(spark, root), STUDY_LAB).where(F.col("result_num").isNotNull())
     return equal_count_bands(labs.select("lab_result_cm_id", "result_num"),
                              [F.col("result_num").asc(), F.col("lab_result_cm_id").asc()], 4)
 
@@ -126,7 +126,7 @@ FROM {_DISTINCT_LAB_SQL} WHERE lab_loinc = '90025-6' AND result_num IS NOT NULL
 
 def mask_small_cells(spark: SparkSession, root) -> DataFrame:
     """Distinct patients per diagnosis code, counts below 11 released as 10."""
-    dx = cr._src(spark, root).table("diagnosis").where(F.col("dx").isNotNull())
+    dx = cr.extract_source(spark, root).table("diagnosis").where(F.col("dx").isNotNull())
     counts = dx.groupBy("dx").agg(F.count_distinct("patid").alias("n"))
     return counts.select("dx", sm.mask_small(F.col("n")).alias("n_patients"))
 
@@ -139,7 +139,7 @@ FROM diagnosis WHERE dx IS NOT NULL GROUP BY dx
 
 def top_codes_by_patients(spark: SparkSession, root, k: int = 20) -> DataFrame:
     """The diagnosis codes carried by the most distinct patients (a top-k report)."""
-    dx = cr._src(spark, root).table("diagnosis").where(F.col("dx").isNotNull())
+    dx = cr.extract_source(spark, root).table("diagnosis").where(F.col("dx").isNotNull())
     counts = dx.groupBy("dx", "dx_type").agg(F.count_distinct("patid").alias("n_patients"),
                                              F.count(F.lit(1)).alias("n_rows"))
     order = [F.col("n_patients").desc(), F.col("dx").asc(), F.col("dx_type").asc_nulls_first()]
@@ -186,7 +186,7 @@ CHAIN_STEPS = [(1, "Hypertension, 2+ dates 2015-2022"), (2, "Study medication"),
 
 def attrition_counts(spark: SparkSession, root) -> DataFrame:
     """Distinct patients after each step of the chained cohort, zero steps included."""
-    src = cr._src(spark, root)
+    src = cr.extract_source(spark, root)
     s1 = cr.chain_step1(spark, src)
     s2 = cr.chain_step2(spark, src, s1)
     s3 = cr.chain_step3(spark, src, s2)
@@ -208,8 +208,8 @@ FLAGSHIP_STEPS = [(1, "All patients"), (2, "ICD diagnosis in AV/TH/ED/IP"), (3,
 
 def attrition_report(spark: SparkSession, root) -> DataFrame:
     """Flagship attrition per site with retention against the prior and first step."""
-    src = cr._src(spark, root)
-    sites = cq._site_src(spark, root).table("demographic").select("patid", "site")
+    src = cr.extract_source(spark, root)
+    sites = cq.site_extract_source(spark, root).table("demographic").select("patid", "site")
     s1 = cr.flagship_step1(spark, src)
     s2 = cr.flagship_step2(spark, src, s1)
     steps = [sites.select("patid"), s1, s2]
@@ -260,7 +260,7 @@ def multi_site_summary_report(spark: SparkSession, root) -> DataFrame:
     pooling step reads every expected site folder back in one scan, treating a
     missing one as empty, and writes the pooled masked table.
     """
-    demo = cq._site_src(spark, root).table("demographic")
+    demo = cq.site_extract_source(spark, root).table("demographic")
     run = new_run_folder(spark, "site_summary")
     site_dir = f"{run}/site_counts"
     counts = site_level_counts(demo, DEMOGRAPHIC_BLOCKS)
@@ -290,8 +290,8 @@ SELECT block, level, n_sites, pooled_count,
 
 def code_frequency_by_year(spark: SparkSession, root) -> DataFrame:
     """Distinct patients per year with a hypertension code, per site and pooled ('ALL', masked after pooling)."""
-    src = cr._src(spark, root)
-    sites = cq._site_src(spark, root).table("demographic").select("patid", "site")
+    src = cr.extract_source(spark, root)
+    sites = cq.site_extract_source(spark, root).table("demographic").select("patid", "site")
     d = F.coalesce("dx_date", "admit_date")
     years = (src.table("diagnosis").where(F.col("dx").isin(HTN_CODES))
              .select("patid", F.year(d).alias("year"))
@@ -374,7 +374,7 @@ def lab_value_trajectory(spark: SparkSession, root, loinc: str = STUDY_LAB) -> D
     order date). The first is the earliest (ties by lowest id), the last the
     latest (ties by highest id); ``change`` is last minus first.
     """
-    src = cr._src(spark, root)
+    src = cr.extract_source(spark, root)
     index = cr.criterion_diagnosis_setting(spark, src).select(
         "patid", F.col("criterion_any_dx_date").alias("index_date"))
     d = F.coalesce("result_date", "lab_order_date")
