@@ -1 +1 @@
-"""Column functions: date arithmetic, label decoding, normal distribution and growth-curve math."""
+"""Column functions: the normal distribution and its quantile, and date and age helpers."""
