@@ -45,12 +45,6 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{results_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint."""
     ensure_checkpoint_dir(df.sparkSession)
@@ -102,16 +96,30 @@ def read_site_results(spark: SparkSession, paths: list[str], schema: T.StructTyp
                       base_path: str | None = None) -> DataFrame:
     """Read site result CSVs with a declared schema in one scan; a missing path counts as an empty result.
 
-    With ``base_path``, partition folders under it (``site=<name>``) add their
-    column to the rows, as Spark's partition discovery does.
+    The paths of each folder are read as one glob of alternatives
+    (``<folder>/{a,b,c}``), which matches the paths that exist; when none
+    exists the result is empty. With ``base_path``,
+    partition folders under it (``site=<name>``) add their column to the
+    rows, as Spark's partition discovery does.
     """
-    present = [p for p in paths if path_exists(spark, p)]
-    if not present:
+    if not paths:
         return spark.createDataFrame([], schema)
+    folders: dict[str, list[str]] = {}
+    for p in paths:
+        parent, _, name = p.rstrip("/").rpartition("/")
+        folders.setdefault(parent, []).append(name)
     reader = spark.read.schema(schema).options(**CSV_TEXT_OPTIONS)
     if base_path:
         reader = reader.option("basePath", base_path)
-    try:
-        return reader.csv(present)
-    except AnalysisException:
+    frames = []
+    for parent, names in folders.items():
+        try:
+            frames.append(reader.csv(f"{parent}/{{{','.join(names)}}}"))
+        except AnalysisException:
+            continue
+    if not frames:
         return spark.createDataFrame([], schema)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
