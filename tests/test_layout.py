@@ -10,6 +10,7 @@ from cohortkit.plans import criteria_requests as cr
 from cohortkit.sources.cdm import CdmSource
 from cohortkit.sources.layout import write_bucketed_extract
 from conftest import rows_of_spark
+from test_plans import plan_text
 
 
 def test_bucketed_extract_gives_same_rows_and_fewer_shuffles(spark, sf_small):
@@ -23,8 +24,8 @@ def test_bucketed_extract_gives_same_rows_and_fewer_shuffles(spark, sf_small):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         for df in (per_patient, joined):
-            plan = df._jdf.queryExecution().executedPlan().toString()
+            plan = plan_text(df)
             assert "Exchange hashpartitioning" not in plan, plan
-        assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan_text(joined)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from cohortkit.plans import bmi_requests as br
@@ -21,7 +24,11 @@ FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "Broadcas
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("job", LAZY_JOBS, ids=lambda j: j.__name__)
