@@ -59,8 +59,10 @@ def retain_table(df: DataFrame, name: str, tag: str | None = None, database: str
     """Save ``df`` as the result table ``name`` plus the request tag, replacing any table of that name.
 
     Each save writes a new folder under the results root and points the
-    catalog name at it, so the name always shows exactly the latest rows and
-    nothing is appended; earlier folders are left in place, never deleted.
+    catalog name at it (an external table, so dropping the old name deletes
+    no data), so the name always shows exactly the latest rows and nothing is
+    appended; earlier folders are left in place. A managed table of the same
+    name is refused rather than dropped.
     Returns the table read back by its tagged name, so later steps read the
     saved rows instead of recomputing the plan.
     """
@@ -68,6 +70,9 @@ def retain_table(df: DataFrame, name: str, tag: str | None = None, database: str
     full = tagged_name(name, tag)
     if database:
         full = f"{database}.{full}"
+    if spark.catalog.tableExists(full) and spark.catalog.getTable(full).tableType == "MANAGED":
+        raise ValueError(f"{full} is a managed table holding its own data; retained results replace only the "
+                         "external tables they create, so it is left as it is")
     location = new_run_folder(spark, f"table-{full}")
     df.write.parquet(location)
     spark.sql(f"DROP TABLE IF EXISTS {full}")

@@ -39,3 +39,19 @@ def test_site_results_read_in_one_scan_and_missing_sites_are_empty(spark, tmp_pa
     back = read_site_results(spark, paths, schema, base_path=str(tmp_path / "counts"))
     assert sorted(tuple(r) for r in back.select("site", "level", "n").collect()) == [("a", " F", 3), ("b", "M ", 4)]
     assert read_site_results(spark, [str(tmp_path / "none")], schema).count() == 0
+
+
+def test_retained_tables_replace_their_own_name_and_refuse_managed_ones(spark):
+    import uuid
+
+    import pytest
+
+    from cohortkit.sources.results import read_result_table, retain_table
+    name = f"retained_{uuid.uuid4().hex[:8]}"
+    retain_table(spark.range(3), name, "t")
+    retain_table(spark.range(5), name, "t")
+    assert read_result_table(spark, name, "t").count() == 5
+    spark.range(2).write.saveAsTable(f"{name}_managed_t")
+    with pytest.raises(ValueError):
+        retain_table(spark.range(1), f"{name}_managed", "t")
+    assert spark.table(f"{name}_managed_t").count() == 2
