@@ -39,8 +39,15 @@ def event_stream(spark: SparkSession, path: str, schema: T.StructType, files_per
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB, which spills to disk, so per-key state can exceed executor memory."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
+    """Keep streaming state in RocksDB, which spills to disk, so per-key state can exceed executor memory.
+
+    A provider the session already chose is left as it is; only the
+    in-memory default is replaced.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, STATE_STORE_PROVIDER)
 
 
 def refresh_event_table(stream: DataFrame, key: str, target: str, checkpoint: str, available_now: bool = True):
