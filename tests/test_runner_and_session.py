@@ -55,3 +55,10 @@ def test_retained_tables_replace_their_own_name_and_refuse_managed_ones(spark):
     with pytest.raises(ValueError):
         retain_table(spark.range(1), f"{name}_managed", "t")
     assert spark.table(f"{name}_managed_t").count() == 2
+
+
+def test_runner_lists_jobs_of_extract_alone():
+    from cohortkit.__main__ import list_jobs
+    jobs = list_jobs()
+    assert "criteria_requests.flagship_request" in jobs and "summary_requests.table_one" in jobs
+    assert "bmi_requests.patient_bmi" not in jobs
