@@ -1 +1 @@
-"""Sources and sinks: data-model tables, code sets, result tables and external databases."""
+"""Sources and sinks: data-model tables, code sets, result tables, bucketed layouts and external databases."""
