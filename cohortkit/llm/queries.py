@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import benchmark_overlap
+from cohortkit.llm import benchmark_overlap, line_quality
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,3 +14,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
                                                spark.read.parquet(f"{folder}/benchmark.parquet"), ["doc_id"])
     return found.select("kept.doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counting rules and the share of content lines decide which documents stay."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    field = line_quality.fit_line_field(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    found = line_quality.judge(docs, field, ["doc_id"])
+    return found.select("kept.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                        F.col("is_kept").alias("kept"), "content_words")

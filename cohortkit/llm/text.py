@@ -138,3 +138,32 @@ def annotate(docs: DataFrame, text: str, keep: list[str], make: Callable[[], Cal
 
     schema = T.StructType([rows.schema["kept"], *T.StructType.fromDDL(results)])
     return rows.mapInArrow(run, schema)
+
+
+@dataclass
+class Lines:
+    """Parts of each text between line feeds; every text, also an empty one, has one at least."""
+
+    start: np.ndarray
+    end: np.ndarray
+    first: np.ndarray
+    row: np.ndarray
+
+
+def lines_of(data: np.ndarray, bounds: np.ndarray) -> Lines:
+    end = np.flatnonzero(data == 10)
+    start = np.concatenate([[0], end[:-1] + 1]) if len(end) else end
+    first = np.searchsorted(start, bounds)
+    return Lines(start, end, first, np.repeat(np.arange(len(bounds) - 1), np.diff(first)))
+
+
+def within(row: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Hashes that agree only within the same text."""
+    return mix(hashes + row.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def seen_before(keys: np.ndarray) -> np.ndarray:
+    """Whether each key equals an earlier one."""
+    seen = np.ones(len(keys), bool)
+    seen[np.unique(keys, return_index=True)[1]] = False
+    return seen
