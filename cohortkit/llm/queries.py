@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import benchmark_overlap, line_quality
+from cohortkit.llm import benchmark_overlap, line_dedup, line_quality, source_mix, storage
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,3 +23,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     found = line_quality.judge(docs, field, ["doc_id"])
     return found.select("kept.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                         F.col("is_kept").alias("kept"), "content_words")
+
+
+def unique_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's lines, those dropped because an earlier document holds them, and a digest of what stays."""
+    found = line_dedup.drop_repeated_lines(spark.read.parquet(f"{folder}/documents.parquet"), ["doc_id"])
+    return found.select("kept.doc_id", "n_lines", "n_dropped",
+                        F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all sources to their target weights takes from each document."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    sizes = storage.saved(docs.select(F.col("doc_id").alias("key"), "source", source_mix.word_count(F.col("text")).alias("size")),
+                          "document-sizes")
+    return source_mix.mix(sizes).select(F.col("key").alias("doc_id"), "size", "source_size", "target",
+                                        (F.col("size") * F.col("copies")).alias("taken"))

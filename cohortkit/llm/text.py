@@ -91,10 +91,11 @@ class Words:
         return np.diff(self.first)
 
 
-def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = True) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span, after lower-casing A-Z if asked for."""
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = True, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span, after lower-casing A-Z if asked for; another one for each seed."""
+    codes = _CODES_LOWER if lower else _CODES
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_CODES_LOWER if lower else _CODES)[data] * _power(_BASE, len(data)), out=total[1:])
+    np.cumsum((mix(codes + np.uint64(seed)) if seed else codes)[data] * _power(_BASE, len(data)), out=total[1:])
     return mix((total[end] - total[start]) * _power(_INVERSE, len(data) + 1)[start])
 
 
@@ -119,22 +120,23 @@ def windows(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     return at, mix(total)
 
 
-def annotate(docs: DataFrame, text: str, keep: list[str], make: Callable[[], Callable[[pa.Array], list[pa.Array]]],
-             results: str) -> DataFrame:
+def annotate(docs: DataFrame, text: str, keep: list[str], make: Callable[[], Callable[..., list[pa.Array]]],
+             results: str, also: tuple[str, ...] = ()) -> DataFrame:
     """Results computed from every whole text of ``docs``, in one pass without a shuffle.
 
     ``make`` is called once in each task and returns the function that turns a slice of texts into result columns,
     which ``results`` declares as DDL. The columns named in ``keep`` come back inside the struct column ``kept``, so
-    their names can't clash with those of the results.
+    their names can't clash with those of the results. The function gets the columns ``also`` after the texts.
     """
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("kept"), F.col(f"`{text}`").alias("text"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("kept"), F.col(f"`{text}`").alias("text"),
+                       *[F.col(f"`{c}`").alias(f"also_{i}") for i, c in enumerate(also)])
     names = ["kept", *[f.name for f in T.StructType.fromDDL(results)]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
         for batch in batches:
             for part in slices(batch, "text"):
-                yield pa.RecordBatch.from_arrays([part.column("kept"), *function(part.column("text"))], names)
+                yield pa.RecordBatch.from_arrays([part.column(0), *function(*part.columns[1:])], names)
 
     schema = T.StructType([rows.schema["kept"], *T.StructType.fromDDL(results)])
     return rows.mapInArrow(run, schema)
