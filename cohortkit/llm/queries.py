@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import benchmark_overlap, line_dedup, line_quality, source_mix, storage
+from cohortkit.llm import benchmark_overlap, line_dedup, line_quality, similarity_join, source_mix, storage
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,3 +39,8 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
                           "document-sizes")
     return source_mix.mix(sizes).select(F.col("key").alias("doc_id"), "size", "source_size", "target",
                                         (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents that share at least 85 % of their four-word shingles, directly or through others."""
+    return similarity_join.similar_documents(spark.read.parquet(f"{folder}/documents.parquet"), words=4, percent=85)

@@ -55,6 +55,10 @@ def _power(base: int, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
+#: Most texts in a slice, so that a text's place in it takes 12 bits.
+SLICE_ROWS = 1 << 12
+
+
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut ``batch`` between rows so that the texts of a slice have ``max_bytes`` at most, or are a single text."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), dtype=np.int64)
@@ -62,6 +66,7 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) ->
     at = 0
     while at < batch.num_rows:
         to = max(at + 1, int(np.searchsorted(total, total[at] + max_bytes, side="right")) - 1)
+        to = min(to, at + SLICE_ROWS)
         yield batch.slice(at, to - at)
         at = to
 
