@@ -35,6 +35,7 @@ from cohortkit.llm.text import NOT_SPACE, annotate, buffer_of, mix, slices, wind
 SLACK = 0.2
 BLOCK = 128
 QUERIES = 256
+MARKS = 1 << 24
 OFFER = np.dtype([("token", "u8"), ("set", "u8"), ("size", "u4")])
 SHARED = np.dtype([("set", "u8"), ("token", "u8"), ("size", "u4"), ("uses", "u4")])
 
@@ -43,12 +44,14 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, n
     """Distinct shingles of all texts, ascending within each, the text's first shingle, and a hash of each set."""
     found = words_of(*buffer_of(texts), NOT_SPACE)
     at, hashes = windows(found, words)
-    rows, tokens = [found.row[at]], [hashes]
+    rows, tokens, counts = [found.row[at]], [hashes], found.counts()
     for n in range(1, words):
-        at, hashes = windows(found, n)
-        short = found.counts()[found.row[at]] == n
-        rows.append(found.row[at[short]])
-        tokens.append(mix(hashes[short] + np.uint64(n)))
+        short = np.flatnonzero(counts == n)
+        whole = np.full(len(short), n, np.uint64)
+        for k in range(n):
+            whole = mix(whole) + found.hash[found.first[short] + k]
+        rows.append(short)
+        tokens.append(mix(whole))
     keys = np.unique(np.concatenate(rows).astype(np.uint64) << np.uint64(52) | np.concatenate(tokens) >> np.uint64(12))
     first = np.searchsorted(keys, np.arange(len(texts) + 1, dtype=np.uint64) << np.uint64(52))
     tokens = keys & np.uint64((1 << 52) - 1)
@@ -138,6 +141,16 @@ def _candidates(threshold: float):
     return run
 
 
+def _marks(chosen: DataFrame) -> np.ndarray:
+    """A bit map of fixed size in which every chosen set has its bit, so that most other sets needn't be moved."""
+    place = F.col("set").bitwiseAND(F.lit(MARKS - 1))
+    words = chosen.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(place & 63)))").alias("bits")).toArrow()
+    marks = np.zeros(MARKS >> 6, np.uint64)
+    marks[np.asarray(words.column("word"))] = np.asarray(words.column("bits")).view(np.uint64)
+    return marks
+
+
 def _overlaps(sets: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
     """Sizes of the intersections of each of ``sets`` with each of ``others``."""
     counts = np.zeros((len(sets), len(others)), np.float32)
@@ -244,29 +257,34 @@ def _cross_links(label: DataFrame, members: DataFrame, offers: DataFrame, all_se
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5,
                       percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links of ``percent`` or more lead to."""
-    threshold, buckets = percent / 100, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def measure(texts: pa.Array) -> list[pa.Array]:
-        _, first, sets = shingle_sets(texts, words)
-        return [pa.array(np.diff(first)), pa.array(sets.view(np.int64))]
-
-    sized = saved(annotate(docs, text, [doc_id], lambda: measure, "n_shingles bigint, set bigint").select(
-        F.col(f"kept.{doc_id}").alias("doc_id"), "n_shingles", "set"), "set-sizes")
-    offers = _offers(docs, text, words, 1 - threshold + SLACK, buckets)
-    shared = offers.groupBy("bucket").applyInArrow(_shared(buckets), "bucket int, records binary")
+    threshold, parts = percent / 100, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    offers = _offers(docs, text, words, 1 - threshold + SLACK, 2 * parts)
+    shared = offers.groupBy("bucket").applyInArrow(_shared(parts), "bucket int, records binary")
     chosen = saved(shared.groupBy("bucket").applyInArrow(_candidates(threshold), "set bigint, group bigint, offers array<bigint>"),
                    "candidate-sets")
-
-    def tokens(texts: pa.Array) -> list[pa.Array]:
-        found, first, sets = shingle_sets(texts, words)
-        return [pa.array(sets.view(np.int64)), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(found.view(np.int64)))]
-
-    ids = saved(sized.join(chosen, "set", "left_semi").groupBy("set").agg(F.min("doc_id").alias("id")).select("id").distinct(),
-                "candidate-ids")
-    texts = docs.join(ids, F.col(doc_id).eqNullSafe(F.col("id")), "left_semi")
+    marks = docs.sparkSession.sparkContext.broadcast(_marks(chosen))
+
+    def measure():
+        given = set()
+
+        def run(texts: pa.Array) -> list[pa.Array]:
+            tokens, first, sets = shingle_sets(texts, words)
+            place = sets % np.uint64(MARKS)
+            maybe = np.flatnonzero(marks.value[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1))
+            full = [None] * len(texts)
+            for i in maybe:
+                if sets[i] not in given:
+                    given.add(sets[i])
+                    full[i] = tokens[first[i]:first[i + 1]].view(np.int64)
+            return [pa.array(np.diff(first)), pa.array(sets.view(np.int64)), pa.array(full, pa.list_(pa.int64()))]
+
+        return run
+
+    read = saved(annotate(docs, text, [doc_id], measure, "n_shingles bigint, set bigint, tokens array<bigint>").select(
+        F.col(f"kept.{doc_id}").alias("doc_id"), "n_shingles", "set", "tokens"), "shingle-sets")
+    sized, full = read.drop("tokens"), read.where("tokens IS NOT NULL").select("set", "tokens")
     groups = chosen.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     placed = chosen.join(groups, "group").select("set", F.xxhash64("group", F.pmod("set", "blocks")).alias("block"))
-    full = annotate(texts, text, [], lambda: tokens, "set bigint, tokens array<bigint>").select("set", "tokens")
     members = saved(full.join(placed, "set").dropDuplicates(["set"]), "set-blocks")
     offers = chosen.select("set", F.explode("offers").alias("token"))
     links = saved(members.groupBy("block").applyInArrow(_link_block(percent), "set bigint, other bigint"), "block-links")
