@@ -10,7 +10,7 @@ class of documents it is connected with. The result is exact; the steps only avo
 3. The remaining sets are put into groups by their most shared offer, in blocks of at most ``BLOCK`` sets, and linked
    exactly within a block.
 4. The token-group matrix has the offers of each block. A set is taken to a block of another class only if they share
-   one of its rarest offers (as many as a link can't miss). There the union of the block's shingles bounds the overlap
+   enough of its rarest offers (a link can't miss more of them). There the union of the block's shingles bounds the overlap
    with any member; only blocks that reach the bound are opened and compared. First one set of each class asks, which
    joins large groups of near copies by a few comparisons for each block; then the sets between whose classes links
    could still be missing.
@@ -33,8 +33,9 @@ from cohortkit.llm.storage import saved
 from cohortkit.llm.text import NOT_SPACE, annotate, buffer_of, mix, slices, windows, words_of
 
 SLACK = 0.2
-BLOCK = 128
-QUERIES = 256
+MORE = 8
+BLOCK = 512
+QUERIES = 512
 MARKS = 1 << 24
 OFFER = np.dtype([("token", "u8"), ("set", "u8"), ("size", "u4")])
 SHARED = np.dtype([("set", "u8"), ("token", "u8"), ("size", "u4"), ("uses", "u4")])
@@ -122,7 +123,7 @@ def _shared(buckets: int):
 
 
 def _candidates(threshold: float):
-    """Sets with enough shared offers: their group, and the rarest offers, one of which any linked set has as well."""
+    """Sets with enough shared offers: their group, and the rarest offers, ``need`` of which any linked set has as well."""
 
     def run(table: pa.Table) -> pa.Table:
         found = _gathered(table, SHARED)
@@ -131,12 +132,13 @@ def _candidates(threshold: float):
         least = np.floor(SLACK * threshold * found["size"][first] * (1 - 1e-9)).astype(np.int64) + 1
         enough = n >= least
         first, n, least = first[enough], n[enough], least[enough]
-        use = n - least + 1
+        use = np.minimum(n, n - least + 1 + MORE)
         at = np.repeat(first - np.cumsum(use) + use, use) + np.arange(use.sum())
         own = pa.array(np.append(0, np.cumsum(use)), pa.int32())
         return pa.table([pa.array(found["set"][first].view(np.int64)), pa.array(found["token"][first + n - 1].view(np.int64)),
+                         pa.array(np.minimum(least, 1 + MORE)),
                          pa.ListArray.from_arrays(own, pa.array(found["token"][at].view(np.int64)))],
-                        ["set", "group", "offers"])
+                        ["set", "group", "need", "offers"])
 
     return run
 
@@ -237,18 +239,19 @@ def _cross_links(label: DataFrame, members: DataFrame, offers: DataFrame, all_se
     When all sets ask, classes of one set have asked already, so only blocks with another class of several sets count.
     """
     size = label.groupBy("class").agg(F.count("*").alias("n"))
-    known = members.join(label, "set").join(size, "class")
-    use = offers.join(known.select("set", "block", "class", "n"), "set")
+    known = members.select("set", "block").join(label, "set").join(size, "class")
+    use = offers.join(known, "set")
     answer = use.where("n > 1") if all_sets else use
     matrix = answer.groupBy("token", "block").agg(F.min("class").alias("low"), F.max("class").alias("high"))
     asking = answer if all_sets else use.where("set = class")
-    pairs = asking.withColumnRenamed("block", "own").join(matrix, "token").where(
-        "block <> own AND NOT (low = class AND high = class)").select("set", "block").distinct()
-    pairs = saved(pairs, "asking")
+    pairs = saved(asking.withColumnRenamed("block", "own").join(matrix, "token")
+                  .where("block <> own AND NOT (low = class AND high = class)")
+                  .groupBy("set", "block").agg(F.count("*").alias("n"), F.first("need").alias("need"))
+                  .where("n >= need").select("set", "block"), "asking")
     parts = pairs.groupBy("block").agg(F.ceil(F.count("*") / QUERIES).cast("int").alias("parts"))
     asked = (pairs.join(parts, "block").withColumn("part", F.pmod(F.hash("set"), "parts"))
              .join(members.select("set", F.col("tokens").alias("asking")), "set").select("block", "part", "set", "asking"))
-    blocks = known.select("set", "block", "class", "tokens").join(parts, "block").select(
+    blocks = known.join(parts, "block").select("block", "parts", "set", "class").join(members.select("set", "tokens"), "set").select(
         "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "set", "class", "tokens")
     return blocks.groupBy("block", "part").cogroup(asked.groupBy("block", "part")).applyInArrow(
         _ask_block(percent), "set bigint, other bigint")
@@ -260,7 +263,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     threshold, parts = percent / 100, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     offers = _offers(docs, text, words, 1 - threshold + SLACK, 2 * parts)
     shared = offers.groupBy("bucket").applyInArrow(_shared(parts), "bucket int, records binary")
-    chosen = saved(shared.groupBy("bucket").applyInArrow(_candidates(threshold), "set bigint, group bigint, offers array<bigint>"),
+    chosen = saved(shared.groupBy("bucket").applyInArrow(_candidates(threshold), "set bigint, group bigint, need bigint, offers array<bigint>"),
                    "candidate-sets")
     marks = docs.sparkSession.sparkContext.broadcast(_marks(chosen))
 
@@ -286,7 +289,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     groups = chosen.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     placed = chosen.join(groups, "group").select("set", F.xxhash64("group", F.pmod("set", "blocks")).alias("block"))
     members = saved(full.join(placed, "set").dropDuplicates(["set"]), "set-blocks")
-    offers = chosen.select("set", F.explode("offers").alias("token"))
+    offers = chosen.select("set", "need", F.explode("offers").alias("token"))
     links = saved(members.groupBy("block").applyInArrow(_link_block(percent), "set bigint, other bigint"), "block-links")
     label = classes(links)
     for all_sets in (False, True):
