@@ -21,11 +21,11 @@ their whole word sequence. Rows that share an id each get their own size and cla
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +33,7 @@ from cohortkit.llm.storage import saved
 from cohortkit.llm.text import NOT_SPACE, annotate, buffer_of, mix, slices, windows, words_of
 
 SLACK = 0.2
-MORE = 8
+MORE = 2
 BLOCK = 512
 QUERIES = 512
 MARKS = 1 << 24
@@ -198,10 +198,12 @@ def _link_block(percent: int):
 
 
 def _ask_block(percent: int):
-    """Links of the sets that ask a block of another class, one for each class that a set is linked with."""
+    """Links of the sets that ask a block, one for each class that a set is linked with. Those that ask have no class."""
 
-    def run(members: pa.Table, asking: pa.Table) -> pa.Table:
-        sets, queries = _arrays(members.column("tokens")), _arrays(asking.column("asking"))
+    def run(table: pa.Table) -> pa.Table:
+        member = pc.is_valid(table.column("class"))
+        members, asking = table.filter(member), table.filter(pc.invert(member))
+        sets, queries = _arrays(members.column("tokens")), _arrays(asking.column("tokens"))
         names, label = np.asarray(members.column("set")), np.asarray(members.column("class"))
         found = [(0, 0)][:0]
         if sets and queries:
@@ -249,11 +251,12 @@ def _cross_links(label: DataFrame, members: DataFrame, offers: DataFrame, all_se
                   .groupBy("set", "block").agg(F.count("*").alias("n"), F.first("need").alias("need"))
                   .where("n >= need").select("set", "block"), "asking")
     parts = pairs.groupBy("block").agg(F.ceil(F.count("*") / QUERIES).cast("int").alias("parts"))
-    asked = (pairs.join(parts, "block").withColumn("part", F.pmod(F.hash("set"), "parts"))
-             .join(members.select("set", F.col("tokens").alias("asking")), "set").select("block", "part", "set", "asking"))
-    blocks = known.join(parts, "block").select("block", "parts", "set", "class").join(members.select("set", "tokens"), "set").select(
-        "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "set", "class", "tokens")
-    return blocks.groupBy("block", "part").cogroup(asked.groupBy("block", "part")).applyInArrow(
+    asking = pairs.join(parts, "block").select("set", "block", F.pmod(F.hash("set"), "parts").alias("part"),
+                                               F.lit(None).cast("bigint").alias("class"))
+    asked = known.join(parts, "block").select("set", "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+                                              "class")
+    meetings = saved(asking.union(asked), "meetings")
+    return members.select("set", "tokens").join(meetings, "set").groupBy("block", "part").applyInArrow(
         _ask_block(percent), "set bigint, other bigint")
 
 
