@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import benchmark_overlap, line_dedup, line_quality, similarity_join, source_mix, storage
+from cohortkit.llm import benchmark_overlap, line_dedup, line_quality, page_text, similarity_join, source_mix, storage, token_counts
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,3 +46,16 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share at least 85 % of their four-word shingles, directly or through others."""
     return similarity_join.similar_documents(spark.read.parquet(f"{folder}/documents.parquet"), words=4, percent=85)
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page, without its site's template."""
+    found = page_text.extract_text(spark.read.parquet(f"{folder}/pages.parquet"), ["page_id", "url"])
+    return found.select("kept.page_id", "kept.url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Tokens of each document under a unigram vocabulary, by default that of the tokenizer folder in TOKENIZER_DIR."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = token_counts.count_tokens(spark.read.parquet(f"{folder}/documents.parquet"), token_counts.vocabulary_of(path), ["doc_id"])
+    return found.select("kept.doc_id", "n_words", "n_tokens")
