@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import benchmark_overlap, line_dedup, line_quality, page_text, similarity_join, source_mix, storage, token_counts
+from cohortkit.llm import benchmark_overlap, language_model, line_dedup, line_quality, page_text, similarity_join, source_mix, storage, token_counts, toxicity
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,3 +59,23 @@ def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = N
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     found = token_counts.count_tokens(spark.read.parquet(f"{folder}/documents.parquet"), token_counts.vocabulary_of(path), ["doc_id"])
     return found.select("kept.doc_id", "n_words", "n_tokens")
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document; a quarter of the documents is held out of the fit."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    machine = toxicity.fit_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"), _fold(4) != 2)
+    return toxicity.score_toxicity(docs, machine, ["doc_id"]).select("kept.doc_id", "score").select(
+        "doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of each document; the model learns from four fifths of the documents."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    found = language_model.score_documents(docs, F.coalesce(_fold(5) != 1, F.lit(True)), ["doc_id"])
+    return found.select("kept.doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score").select(
+        "doc_id", F.coalesce(_fold(5) == 1, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

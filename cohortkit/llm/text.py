@@ -126,7 +126,7 @@ def windows(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def annotate(docs: DataFrame, text: str, keep: list[str], make: Callable[[], Callable[..., list[pa.Array]]],
-             results: str, also: tuple[str, ...] = ()) -> DataFrame:
+             results: str, also: tuple[str, ...] = (), max_bytes: int = SLICE_BYTES) -> DataFrame:
     """Results computed from every whole text of ``docs``, in one pass without a shuffle.
 
     ``make`` is called once in each task and returns the function that turns a slice of texts into result columns,
@@ -140,7 +140,7 @@ def annotate(docs: DataFrame, text: str, keep: list[str], make: Callable[[], Cal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", max_bytes):
                 yield pa.RecordBatch.from_arrays([part.column(0), *function(*part.columns[1:])], names)
 
     schema = T.StructType([rows.schema["kept"], *T.StructType.fromDDL(results)])
