@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import benchmark_overlap, language_model, line_dedup, line_quality, page_text, similarity_join, source_mix, storage, token_counts, toxicity
+from cohortkit.llm import benchmark_overlap, language_model, line_dedup, line_quality, page_text, similarity_join, source_mix, storage, token_counts, toxicity, warc
+from cohortkit.sources.results import new_run_folder
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,3 +80,13 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     found = language_model.score_documents(docs, F.coalesce(_fold(5) != 1, F.lit(True)), ["doc_id"])
     return found.select("kept.doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score").select(
         "doc_id", F.coalesce(_fold(5) == 1, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives and list the records read back from them."""
+    archive = new_run_folder(spark, "page-archive")
+    warc.write_archive(spark.read.parquet(f"{folder}/pages.parquet"), archive)
+    found = warc.read_archive(spark, archive)
+    number = lambda name: F.when(F.col(name) != "", F.col(name)).cast("bigint")
+    return found.select(number("id").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
+                        F.col("type").alias("record_type"), number("refers_to").alias("refers_to"))
