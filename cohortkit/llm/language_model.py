@@ -1,9 +1,10 @@
 """Log-likelihood of whole documents under a gated recurrent language model.
 
-The output is factored by word classes: the ``HEAD`` most frequent words are a class each, all other words fall into
-``TAIL`` classes by their last two bytes. The network gives the next word's class from all words before it; within its
-class a word has its discounted share of the class's tokens in the training documents, and what is discounted is the
-probability of a word that they don't have. So the vocabulary is not limited, and probabilities add up to 1.
+The output is factored in steps: a group of ``GROUP`` word classes, a class in the group, a word in the class. The
+``HEAD`` most frequent words are a class each, all other words fall into ``TAIL`` classes by their last two bytes. The
+network gives the next word's class from all words before it; within its class a word has its discounted share of the
+class's tokens in the training documents, and what is discounted is the probability of a word that they don't have. So
+the vocabulary is not limited, and probabilities add up to 1.
 
 The network (one gated layer, numpy) is trained by truncated backpropagation: windows of ``WINDOW`` words, between which
 the state is carried on but no gradient. ``TRAINERS`` tasks train on a share of 1 in ``THIN`` of the training documents
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from cohortkit.llm.storage import saved
 from cohortkit.llm.text import NOT_SPACE, annotate, buffer_of, mix, slices, words_of
 
-HEAD, TAIL = 192, 64
+HEAD, TAIL, GROUP = 192, 64, 16
 STATE, WINDOW = 32, 32
 THIN, TRAINERS, ROUNDS = 20, 8, 2
 FREQUENT = 1 << 17
@@ -114,7 +115,8 @@ class Network:
     def __init__(self, parameters: list[np.ndarray] | None = None):
         random, n = np.random.default_rng(7), HEAD + TAIL
         self.parameters = parameters or [random.normal(0, 0.1, shape).astype(np.float32) for shape in
-                                         ((n + 1, 2 * STATE), (STATE, 2 * STATE), (STATE, n), (n,))]
+                                         ((n + 1, 2 * STATE), (STATE, 2 * STATE), (STATE + 1, n // GROUP),
+                                          (n // GROUP, STATE + 1, GROUP))]
         self.moments = [[np.zeros_like(p), np.zeros_like(p)] for p in self.parameters]
         self.steps = 0
 
@@ -125,34 +127,65 @@ class Network:
         begin, size = first[order], size[order]
         state = np.zeros((len(order), STATE), np.float32)
         for low in range(0, int(size.max(initial=0)), WINDOW):
-            embed, recur, out, bias = self.parameters
+            embed, recur = self.parameters[:2]
             trace = []
             for k in range(low, min(low + WINDOW, int(size[0]))):
                 n = int(np.searchsorted(-size, -k))
                 last = classes[begin[:n] + k - 1] if k else np.full(n, HEAD + TAIL)
                 both = embed[last] + state[:n] @ recur
-                gate, new = 1 / (1 + np.exp(-both[:, :STATE])), np.tanh(both[:, STATE:])
+                both[:, :STATE] *= 0.5
+                np.tanh(both, out=both)  # the logistic function is a tanh of half the input
+                gate, new = 0.5 * both[:, :STATE] + 0.5, both[:, STATE:]
                 old, state = state[:n], state[:n] + gate * (new - state[:n])
                 trace.append((begin[:n] + k, last, old, gate, new, state))
             tokens, states = np.concatenate([t[0] for t in trace]), np.concatenate([t[5] for t in trace])
-            logits = states @ out + bias
-            logits -= logits.max(axis=1, keepdims=True)
-            power = np.exp(logits)
-            total = power.sum(axis=1)
-            chosen = classes[tokens]
-            yield tokens, logits[np.arange(len(tokens)), chosen] - np.log(total)
+            states = np.concatenate([states, np.ones((len(states), 1), np.float32)], axis=1)
+            logs, slopes, to_state = self._next_classes(states, classes[tokens], learn)
+            yield tokens, logs
             if learn:
-                self._learn(trace, states, power / total[:, None], chosen)
-
-    def _learn(self, trace: list, states: np.ndarray, slope: np.ndarray, chosen: np.ndarray) -> None:
+                self._learn(trace, slopes, to_state)
+
+    def _next_classes(self, states: np.ndarray, chosen: np.ndarray, learn: bool):
+        """Log-probability of the chosen class after each state; to learn, also the slopes of its negative mean."""
+        groups, members = self.parameters[2:]
+        slopes, to_state = [np.zeros_like(groups), np.zeros_like(members)], np.zeros_like(states) if learn else None
+
+        def choose(states: np.ndarray, weights: np.ndarray, choice: np.ndarray):
+            scores = states @ weights
+            scores -= scores.max(axis=1, keepdims=True)
+            own = scores[np.arange(len(scores)), choice]
+            np.exp(scores, out=scores)
+            total = scores.sum(axis=1)
+            if not learn:
+                return own - np.log(total), None, None
+            scores /= total[:, None]
+            scores[np.arange(len(scores)), choice] -= 1
+            scores /= len(chosen)
+            return own - np.log(total), states.T @ scores, scores @ weights.T
+
+        group, member = np.divmod(chosen, GROUP)
+        logs, slope, back = choose(states, groups, group)
+        if learn:
+            slopes[0], to_state = slope, back
+        order = np.argsort(group.astype(np.int8), kind="stable")
+        cuts = np.searchsorted(group[order], np.arange(len(members) + 1))
+        for g, weights in enumerate(members):
+            at = order[cuts[g]:cuts[g + 1]]
+            if len(at):
+                log, slope, back = choose(states[at], weights, member[at])
+                logs[at] += log
+                if learn:
+                    slopes[1][g] = slope
+                    to_state[at] += back
+        return logs, slopes, to_state
+
+    def _learn(self, trace: list, slopes: list[np.ndarray], to_state: np.ndarray) -> None:
         """Backpropagation through the steps of one window, and an Adam step."""
-        embed, recur, out, bias = self.parameters
-        slope[np.arange(len(chosen)), chosen] -= 1
-        slope /= len(chosen)
-        grads = [np.zeros_like(embed), np.zeros_like(recur), states.T @ slope, slope.sum(axis=0)]
-        to_state, stop, later = slope @ out.T, len(chosen), np.zeros((0, STATE), np.float32)
+        embed, recur = self.parameters[:2]
+        grads = [np.zeros_like(embed), np.zeros_like(recur), *slopes]
+        stop, later = len(to_state), np.zeros((0, STATE), np.float32)
         for _, last, old, gate, new, _ in reversed(trace):
-            own = to_state[stop - len(last):stop].copy()
+            own = to_state[stop - len(last):stop, :STATE].copy()
             own[: len(later)] += later
             stop -= len(last)
             both = np.concatenate([own * (new - old) * gate * (1 - gate), own * gate * (1 - new ** 2)], axis=1)
@@ -176,7 +209,7 @@ def train(docs: DataFrame, vocabulary, text: str) -> Network:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, seen = Network([p.copy() for p in begin]), 0
             for batch in batches:
-                for part in slices(batch, "text", 1 << 19):
+                for part in slices(batch, "text"):
                     hashes, tail, first = tokens_of(part.column("text"))
                     for tokens, _ in own.windows(vocabulary.value.look_up(hashes, tail)[1], first, learn=True):
                         seen += len(tokens)

@@ -31,7 +31,7 @@ WORDS = 4000
 LANDMARKS = 384
 DECAY = 0.5
 STEM = 5
-REFITS = 2
+REFITS = 3
 REACH = 8
 LETTERS = 32
 LOWEST = -4.0
@@ -73,16 +73,16 @@ def _sequences(letters: np.ndarray, offsets: np.ndarray):
             yield word[at], code[at], DECAY ** (distances[-1] - 3)
 
 
-def _features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Damped sequences of each word, scaled to length 1, and the sequences' codes: products of these rows are the kernel."""
+def _entries(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word, code and damping of all sequences, scaled so that each word has length 1: products over codes are the kernel."""
     data, bounds = buffer_of(pa.array(words, pa.large_string()))
     found = list(_sequences(_LETTER[data], bounds))
-    codes = np.unique(np.concatenate([code for _, code, _ in found]))
-    out = np.zeros((len(words), len(codes)), np.float32)
-    for word, code, damping in found:
-        np.add.at(out, (word, np.searchsorted(codes, code)), damping)
-    out /= np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-6)
-    return out, codes
+    key = np.concatenate([word * LETTERS ** 4 + code for word, code, _ in found])
+    key, where = np.unique(key, return_inverse=True)
+    value = np.bincount(where, np.concatenate([np.full(len(word), damping) for word, _, damping in found]))
+    word, code = np.divmod(key, LETTERS ** 4)
+    length = np.sqrt(np.bincount(word, value ** 2, len(words)))
+    return word, code, value / length[word]
 
 
 @dataclass
@@ -126,19 +126,25 @@ def fit_machine(toxic: dict[str, int], clean: list[str], landmarks: int = LANDMA
 
     Toxic words weigh as much as the number of documents they come with.
     """
-    rows, codes = _features([*toxic, *clean])
+    word, code, value = _entries([*toxic, *clean])
+    own = np.searchsorted(word, np.arange(len(toxic) + len(clean) + 1))
     label = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
     weight = np.append(np.array([*toxic.values()]) / sum(toxic.values()), np.full(len(clean), 1 / max(len(clean), 1)))
-    chosen, near = [], np.zeros(len(rows))
-    for k in range(min(landmarks, len(rows))):  # the word that is least like the landmarks so far, of each list in turn
-        own = np.flatnonzero(label > 0) if k % 2 == 0 or not clean else np.flatnonzero(label < 0)
-        at = own[np.argmin(near[own])]
+    chosen, kernel, near, one = [], [], np.zeros(len(label)), np.zeros(LETTERS ** 4)
+    for k in range(min(landmarks, len(label))):  # the word that is least like the landmarks so far, of each list in turn
+        side = np.flatnonzero(label > 0) if k % 2 == 0 or not clean else np.flatnonzero(label < 0)
+        at = side[np.argmin(near[side])]
+        mine = slice(own[at], own[at + 1])
+        one[code[mine]] = value[mine]
+        kernel.append(np.bincount(word, value * one[code], len(label)))
+        one[code[mine]] = 0
         chosen.append(at)
-        near = np.maximum(near, rows @ rows[at])
-    points = rows[chosen]
-    values, vectors = np.linalg.eigh((points @ points.T).astype(np.float64))
+        near = np.maximum(near, kernel[-1])
+        near[at] = np.inf
+    kernel = np.column_stack(kernel)
+    values, vectors = np.linalg.eigh(kernel[chosen])
     root = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
-    space = np.column_stack([rows @ points.T @ root, np.ones(len(rows))])
+    space = np.column_stack([kernel @ root, np.ones(len(label))])
     solution = np.zeros(space.shape[1])
     for _ in range(steps):  # Newton steps over the words that violate the margin
         active = label * (space @ solution) < 1
@@ -148,8 +154,9 @@ def fit_machine(toxic: dict[str, int], clean: list[str], landmarks: int = LANDMA
         if np.allclose(better, solution, atol=1e-6):
             break
         solution += 0.7 * (better - solution)
-    table = np.zeros(LETTERS ** 4)
-    table[codes] = points.T @ (root @ solution[:-1])
+    share = np.zeros(len(label))
+    share[chosen] = root @ solution[:-1]
+    table = np.bincount(code, value * share[word], LETTERS ** 4)
     return ToxicWords(table, float(solution[-1]))
 
 
@@ -210,7 +217,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None
     for _ in range(REFITS):  # clean documents name the words that are still mistaken for insults
         worst = annotate(rows.where("NOT toxic"), "text", [], lambda machine=machine: lambda texts: [
             pa.array(x) for x in machine.worst_words(texts)], "margin double, word string")
-        wrong = {r.word for r in worst.orderBy(F.desc("margin"), "word").limit(WORDS // 4).select("word").collect()} - set(toxic) - {""}
+        wrong = {r.word for r in worst.groupBy("word").agg(F.max("margin").alias("margin")).orderBy(
+            F.desc("margin"), "word").limit(WORDS // 4).collect()} - set(toxic) - {""}
         clean = sorted(wrong.union(clean))
         machine = fit_machine(toxic, clean)
     found = annotate(rows, "text", ["toxic"], lambda: lambda texts: [pa.array(machine.margins(texts))], "margin double").select("kept.toxic", "margin").collect()
