@@ -36,7 +36,7 @@ REACH = 8
 LETTERS = 32
 LOWEST = -4.0
 
-#: Letters a to z are 0 to 25, bytes of other alphabets share 26 to 31, and all other characters are gaps (-1).
+#: Letters a to z are 0 to 25, bytes of other alphabets share 26 to 31, and all other characters are passed over (-1).
 _LETTER = np.array([b - 97 if 97 <= b <= 122 else 26 + b % 6 if b >= 128 else {48: 14, 49: 8, 51: 4, 52: 0, 53: 18, 64: 0, 36: 18}.get(b, -1)
                     for b in LOWER.tolist()], np.int64)
 
@@ -62,14 +62,15 @@ def _distinct(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.
 
 def _sequences(letters: np.ndarray, offsets: np.ndarray):
     """Word, code and damping of all sequences of four letters in ``REACH`` characters, by the letters' distances."""
-    word = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    word = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[letters >= 0]
+    letters = letters[letters >= 0]
     for distances in combinations(range(1, REACH), 3):
         n = len(letters) - distances[-1]
         if n > 0:
-            code, gap = letters[:n], letters[:n]
+            code = letters[:n]
             for d in distances:
-                code, gap = code * LETTERS + letters[d:d + n], gap | letters[d:d + n]
-            at = np.flatnonzero((word[:n] == word[distances[-1]:]) & (gap >= 0))
+                code = code * LETTERS + letters[d:d + n]
+            at = np.flatnonzero(word[:n] == word[distances[-1]:])
             yield word[at], code[at], DECAY ** (distances[-1] - 3)
 
 

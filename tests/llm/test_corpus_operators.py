@@ -114,8 +114,9 @@ def test_toxic_words_with_gaps():
     clean = ["".join(rng.choice("aeioulmnrst") for _ in range(rng.randint(4, 9))) for _ in range(300)]
     import pyarrow as pa
     machine = toxicity.fit_machine({"blorgon": 9, "wretchid": 9}, clean)  # invented insults
-    margins = machine.margins(pa.array(["you b.l.o.r.g.o.n", "b l o r g o n", "wret*chid!", clean[3], "", None]))
-    assert margins[:3].min() > 0 > margins[3:].max()
+    margins = machine.margins(pa.array(["blorgon", "you b.l.o.r.g.o.n", "b l o r g o n", "wret*chid!", clean[3], "", None]))
+    assert margins[0] == pytest.approx(margins[1]) == pytest.approx(margins[2])
+    assert margins[:4].min() > machine.margins(pa.array(clean)).max() and margins[:4].min() > margins[4:].max()
 
 
 def test_archive_round_trip_with_markers_in_payloads(spark, scratch):
