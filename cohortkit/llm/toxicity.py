@@ -156,7 +156,7 @@ def fit_machine(toxic: dict[str, int], clean: list[str], landmarks: int = LANDMA
             break
         solution += 0.7 * (better - solution)
     share = np.zeros(len(label))
-    share[chosen] = root @ solution[:-1]
+    np.add.at(share, chosen, root @ solution[:-1])  # a short list gives the same landmark more than once
     table = np.bincount(code, value * share[word], LETTERS ** 4)
     return ToxicWords(table, float(solution[-1]))
 
