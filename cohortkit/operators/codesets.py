@@ -2,8 +2,8 @@
 
 A code set is a small table ``(codetype, code)``. Each code type belongs to
 one event domain and, for diagnoses, procedures, labs and vaccines, names a
-vocabulary tag that the event table stores in its type column. The crosswalk
-below is the routing table; a code type it does not know is an error.
+vocabulary tag that the event table stores in its type column. The prefix of
+the type decides; a type of no known family is an error.
 """
 
 from __future__ import annotations
@@ -14,27 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Crosswalk of code types: (codetype, domain, vocabulary tag stored in the event table).
-CROSSWALK = [
-    ("DX09", "diagnosis", "09"), ("DX10", "diagnosis", "10"), ("DX11", "diagnosis", "11"),
-    ("DXSM", "diagnosis", "SM"),
-    ("RX01", "medication", ""), ("RX11", "medication", ""), ("RX09", "medication", ""),
-    ("PX09", "procedures", "09"), ("PX10", "procedures", "10"), ("PX11", "procedures", "11"),
-    ("PXCH", "procedures", "CH"), ("PXLC", "procedures", "LC"), ("PXND", "procedures", "ND"),
-    ("PXRE", "procedures", "RE"),
-    ("PR00", "medication", ""),
-    ("LBLC", "lab_result_cm", "LC"), ("LBCH", "lab_result_cm", "CH"), ("LB09", "lab_result_cm", "09"),
-    ("LB10", "lab_result_cm", "10"), ("LB11", "lab_result_cm", "11"),
-    ("MA09", "medication", ""), ("MA11", "medication", ""), ("MA00", "medication", ""),
-    ("OCSM", "obs_clin", ""), ("OCLC", "obs_clin", ""),
-    ("VXCX", "immunization", "CX"), ("VXND", "immunization", "ND"), ("VXCH", "immunization", "CH"),
-    ("VXRX", "immunization", "RX"),
-    ("DTH", "death", ""),
-]
-
-CROSSWALK_SCHEMA = T.StructType([T.StructField("codetype", T.StringType()),
-                                 T.StructField("domain", T.StringType()),
-                                 T.StructField("vocab_tag", T.StringType())])
 CODESET_SCHEMA = T.StructType([T.StructField("codetype", T.StringType()),
                                T.StructField("code", T.StringType())])
 CONCEPT_SET_SCHEMA = T.StructType([T.StructField("concept_id", T.LongType()),
@@ -42,9 +21,6 @@ CONCEPT_SET_SCHEMA = T.StructType([T.StructField("concept_id", T.LongType()),
                                    T.StructField("concept_code", T.StringType()),
                                    T.StructField("vocabulary_id", T.StringType())])
 
-# Code sets up to this many rows are broadcast to every task; larger ones are shuffle-joined.
-BROADCAST_CODESET_ROWS = 200_000
-
 
 class UnknownCodeTypeError(ValueError):
     """A code set holds code types that no event domain handles."""
@@ -58,10 +34,6 @@ DOMAIN_BY_PREFIX = {"DX": "diagnosis", "PX": "procedures", "RX": "medication", "
 TAGGED_PREFIXES = ["DX", "PX", "LB", "VX"]
 
 
-def crosswalk_frame(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(CROSSWALK, CROSSWALK_SCHEMA)
-
-
 def domain_of(codetype: str) -> str | None:
     """Event domain of a code type by its family prefix; None for an unknown family."""
     if codetype == "DTH":
@@ -87,8 +59,8 @@ def route_codesets(codeset: DataFrame) -> DataFrame:
     """One row per code type of ``codeset``: codetype, domain, vocab_tag, n_codes (distinct codes).
 
     Rows with a null type or code are ignored. Raises ``UnknownCodeTypeError``
-    naming every code type outside the known families; only those names, a
-    handful of rows, reach the driver.
+    naming every code type outside the known families. The code set is read
+    once: its routes, a row for each code type, pass through the driver.
     """
     t = F.col("codetype")
     per_type = (codeset.where(t.isNotNull() & F.col("code").isNotNull())
@@ -97,10 +69,12 @@ def route_codesets(codeset: DataFrame) -> DataFrame:
         "domain": domain_column(t),
         "vocab_tag": F.when(F.substring(t, 1, 2).isin(TAGGED_PREFIXES) & (F.length(t) > 2),
                             F.substring(t, -2, 2)).otherwise(F.lit(""))})
-    unknown = sorted(r.codetype for r in routed.where(F.col("domain").isNull()).select("codetype").collect())
+    routed = routed.select("codetype", "domain", "vocab_tag", F.col("n_codes").cast("long"))
+    routes = routed.collect()
+    unknown = sorted(r.codetype for r in routes if r.domain is None)
     if unknown:
         raise UnknownCodeTypeError(f"code types with no known domain: {', '.join(unknown)}")
-    return routed.select("codetype", "domain", "vocab_tag", F.col("n_codes").cast("long"))
+    return codeset.sparkSession.createDataFrame(routes, routed.schema)
 
 
 class CodeSet:
@@ -108,8 +82,8 @@ class CodeSet:
 
     Built from literal pairs, it also keeps them in Python so that matching can
     become an ``IN`` list that Parquet pushes down to row-group statistics.
-    Loaded from files, it is matched by a broadcast semi-join when its size is
-    within ``BROADCAST_CODESET_ROWS`` and by a shuffled semi-join beyond that.
+    Loaded from files, it is matched by a semi-join, which Spark broadcasts or
+    shuffles by the measured size of the set.
     """
 
     def __init__(self, df: DataFrame | None, pairs: list[tuple[str, str]] | None = None, name: str | None = None,
@@ -124,7 +98,6 @@ class CodeSet:
         self.pairs = pairs
         self.name = name
         self._types: list[str] | None = None
-        self._size: int | None = None
 
     @property
     def df(self) -> DataFrame:
@@ -150,11 +123,6 @@ class CodeSet:
                 raise ValueError("a code set must not be empty")
         return self._types
 
-    def size(self) -> int:
-        if self._size is None:
-            self._size = len(self.pairs) if self.pairs is not None else self.df.count()
-        return self._size
-
     def domains(self) -> dict[str, str]:
         """Map each code type to its domain; unknown types raise."""
         types = self.code_types()
@@ -198,10 +166,7 @@ def join_codeset(events: DataFrame, code_column: str, codeset: CodeSet) -> DataF
     literal = codeset.codes()
     if literal is not None:
         return events.where(F.col(code_column).isin(literal))
-    codes = codeset.df.select(F.col("code").alias(code_column)).distinct()
-    if codeset.size() <= BROADCAST_CODESET_ROWS:
-        codes = F.broadcast(codes)
-    return events.join(codes, code_column, "left_semi")
+    return events.join(codeset.df.select(F.col("code").alias(code_column)), code_column, "left_semi")
 
 
 def join_concept_set(events: DataFrame, concept_column: str, concept_ids: Iterable[int] | DataFrame) -> DataFrame:
@@ -213,20 +178,3 @@ def join_concept_set(events: DataFrame, concept_column: str, concept_ids: Iterab
     if not ids:
         raise ValueError("a concept set must not be empty")
     return events.where(F.col(concept_column).isin(ids))
-
-
-def match_codeset_table(events: DataFrame, codesets: DataFrame) -> DataFrame:
-    """Events (domain, patid, code, ...) matched to every code set that lists their code in their table.
-
-    ``codesets`` is (codeset, codetype, code). A code matches within its
-    routed domain; medication types match in their own drug table (RX fills,
-    PR orders, MA administrations). Spark broadcasts the code-set table when
-    its measured size is under the broadcast threshold, so events are not
-    shuffled for a small code set.
-    """
-    t = F.col("codetype")
-    table = (F.when(F.substring(t, 1, 2) == "RX", "dispensing").when(F.substring(t, 1, 2) == "PR", "prescribing")
-             .when(F.substring(t, 1, 2) == "MA", "med_admin").otherwise(domain_column(t)))
-    cs = codesets.select("codeset", F.col("code").alias("_code"), table.alias("_cs_domain")).distinct()
-    return (events.join(cs, (F.col("code") == F.col("_code")) & (F.col("domain") == F.col("_cs_domain")), "inner")
-            .drop("_code", "_cs_domain"))

@@ -238,8 +238,7 @@ def cohort_demographic_profile(cohort: DataFrame, demographic: DataFrame, encoun
 
 def age_at_first_visit(encounter: DataFrame, demographic: DataFrame) -> DataFrame:
     """Per (site, patient): earliest admission and age in years at it (2 places, half to even)."""
-    first = first_admission(encounter.join(demographic.select("patid"), "patid", "left_semi"))
-    return (first.join(demographic.select("patid", "site", "birth_date"), "patid", "inner")
+    return (first_admission(encounter).join(demographic.select("patid", "site", "birth_date"), "patid", "inner")
             .select("site", "patid", "first_admit_date",
                     years_rounded(F.datediff("first_admit_date", "birth_date"), 2, half_even=True)
                     .alias("age_at_first_visit")))

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.operators.reshape import pivot_wider
-from cohortkit.operators.domains import (DIAGNOSIS, DISPENSING, IMMUNIZATION, LAB, MED_ADMIN, PRESCRIBING,
-                                         PROCEDURES, EventDomain)
+from cohortkit.operators.domains import (DIAGNOSIS, DISPENSING, IMMUNIZATION, LAB, MED_ADMIN, MEDICATION_SOURCES,
+                                         PCORNET_DOMAINS, PRESCRIBING, PROCEDURES, EventDomain)
 
 UNIFIED_DOMAINS = [DIAGNOSIS, PROCEDURES, PRESCRIBING, DISPENSING, MED_ADMIN, LAB, IMMUNIZATION]
 
+# Tables that hold several vocabularies and name each row's in the way code types do.
+TAGGED_TABLES = ["diagnosis", "procedures", "immunization"]
+
 
 def unified_events(source, domains: list[EventDomain] = UNIFIED_DOMAINS, collapse_repeats: bool = True) -> DataFrame:
     """Stack the coded-event tables as (domain, source_id, patid, encounterid, code, vocabulary, event_date, enc_type).
@@ -44,6 +47,43 @@ def unified_events(source, domains: list[EventDomain] = UNIFIED_DOMAINS, collaps
             .select("domain", "source_id", "patid", "encounterid", "code", "vocabulary", "event_date", "enc_type"))
 
 
+def match_codeset_table(source, codesets: DataFrame, routes: DataFrame) -> DataFrame:
+    """Events of ``source`` matched to every code set (codeset, codetype, code) that lists their code, each once.
+
+    ``routes`` (codetype, domain, vocab_tag) says where a code type is looked
+    up; medication types match in their own drug table. The code ``*`` stands
+    for every code of the type's vocabulary, and a death type for every
+    death. Codes are matched before repeated rows are removed, so only
+    matched events are shuffled.
+    """
+    types = {r.codetype: r.domain for r in routes.select("codetype", "domain").collect()}
+    by_table: dict[str, list[str]] = {}
+    for codetype, domain in types.items():
+        table = MEDICATION_SOURCES[codetype[:2]].name if domain == "medication" else domain
+        by_table.setdefault(table, []).append(codetype)
+    wanted = codesets.join(routes.select("codetype", "vocab_tag"), "codetype").select("codeset", "codetype", "code", "vocab_tag")
+    columns = ["codeset", "domain", "source_id", "patid", "code", "event_date"]
+    matched = []
+    for table, codetypes in sorted(by_table.items()):
+        own = wanted.where(F.col("codetype").isin(codetypes))
+        if table == "death":
+            deaths = source.table("death").select(
+                F.lit(table).alias("domain"), F.lit(None).cast("long").alias("source_id"), "patid",
+                F.col("death_source").alias("code"), F.col("death_date").alias("event_date"))
+            matched.append(deaths.join(own.select("codeset", F.lit(table).alias("domain")).distinct(), "domain").select(columns))
+            continue
+        events = unified_events(source, [PCORNET_DOMAINS[table]], collapse_repeats=False)
+        listed = own.where(F.col("code") != "*").select("codeset", "code").distinct()
+        matched.append(events.join(listed, "code").select(columns))
+        part = "vocabulary" if table in TAGGED_TABLES else "domain"
+        whole = own.where(F.col("code") == "*").select(
+            "codeset", (F.col("vocab_tag") if part == "vocabulary" else F.lit(table)).alias(part)).distinct()
+        matched.append(events.where(F.col("code").isNotNull()).join(whole, part).select(columns))
+    if not matched:
+        raise ValueError("no code sets to match")
+    return reduce(DataFrame.unionByName, matched).dropDuplicates(columns)
+
+
 def dated_days_per_domain(events: DataFrame, columns: dict[str, str]) -> DataFrame:
     """One row per patient with distinct non-null event dates per domain, one column per domain.
 

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators import summary as sm
-from cohortkit.operators.codesets import CodeSet, match_codeset_table, route_codesets
+from cohortkit.operators.codesets import CodeSet, route_codesets
 from cohortkit.operators.criteria import validate_criterion_arguments
-from cohortkit.operators.events import unified_events
+from cohortkit.operators.events import match_codeset_table
 from cohortkit.operators.validation import VALIDATED_TABLES, validate_extract
 from cohortkit.plans import criteria_requests as cr
+from cohortkit.plans.covariate_requests import site_extract_source
 from cohortkit.sources.cdm import read_cdm_table
 from cohortkit.sources.codesets import load_codeset_directory
 from cohortkit.sources.results import new_run_folder, read_result_table, retain_table, write_results_csv
@@ -33,12 +34,12 @@ def cdm_extract_validation(spark: SparkSession, root) -> DataFrame:
     Missing required columns fail the run before any count. The report is
     written as a result file and returned read back.
     """
-    src = cr.extract_source(spark, root)
+    src = site_extract_source(spark, root)
     tables = {src.physical_name(n): src.table(n) for n in VALIDATED_TABLES}
     report = validate_extract(tables)
     path = f"{new_run_folder(spark, 'extract_validation')}/report"
     write_results_csv(report.coalesce(1), path)
-    return report
+    return spark.read.schema(report.schema).option("header", "true").csv(path)
 
 
 EXTRACT_VALIDATION_SQL = " UNION ALL ".join(
@@ -67,12 +68,10 @@ def codeset_matches(spark: SparkSession, root, folder: str) -> DataFrame:
     """Events and patients per code set of a folder, each code set matched in its routed domain.
 
     Every code type is routed first, so an unknown type fails before any event
-    table is scanned.
+    table is scanned, and only tables that some code type needs are read.
     """
     codesets = load_codeset_directory(spark, folder)
-    route_codesets(codesets)
-    events = unified_events(cr.extract_source(spark, root))
-    matched = match_codeset_table(events, codesets)
+    matched = match_codeset_table(cr.extract_source(spark, root), codesets, route_codesets(codesets))
     return matched.groupBy("codeset", "domain").agg(F.count(F.lit(1)).alias("n_events"),
                                                     F.count_distinct("patid").alias("n_patients"))
 

@@ -14,16 +14,15 @@ DIAGNOSIS_COLUMNS = ["diagnosisid", "patid", "encounterid", "enc_type", "admit_d
                      "dx_date", "dx_source", "dx_origin", "pdx", "raw_dx"]
 
 
-def diagnosis_stream(spark: SparkSession, root: str, files_per_batch: int | None = 1) -> DataFrame:
+def diagnosis_stream(spark: SparkSession, root: str, bytes_per_batch: str | None = None) -> DataFrame:
     """Diagnosis deliveries as a stream: the table's file and any later delivery named after it."""
     path = f"{root.rstrip('/')}/diagnosis.parquet"
     schema = spark.read.parquet(path).schema
-    return rf.event_stream(spark, f"{path}*", schema, files_per_batch)
+    return rf.event_stream(spark, f"{path}*", schema, bytes_per_batch=bytes_per_batch)
 
 
 def load_diagnosis_stream(spark: SparkSession, root: str, target: str, checkpoint: str) -> DataFrame:
     """Run the de-duplicating load of every delivered diagnosis file into ``target``; returns the table."""
-    rf.use_rocksdb_state(spark)
     query = rf.refresh_event_table(diagnosis_stream(spark, root), "diagnosisid", target, checkpoint)
     query.awaitTermination()
     return normalize_cdm_frame(spark.read.parquet(target), "diagnosis").select(*DIAGNOSIS_COLUMNS)

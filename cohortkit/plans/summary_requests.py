@@ -257,17 +257,16 @@ def multi_site_summary_report(spark: SparkSession, root) -> DataFrame:
     """Network report of the patient population: site counts written per site, pooled, masked, with percentages.
 
     Each site's unmasked counts are written as CSV (one folder per site); the
-    pooling step reads every expected site folder back in one scan, treating a
-    missing one as empty, and writes the pooled masked table.
+    pooling step reads whatever site folders there are in one scan and writes
+    the pooled masked table. Levels are never null, so a null read back was
+    empty text.
     """
     demo = cq.site_extract_source(spark, root).table("demographic")
     run = new_run_folder(spark, "site_summary")
     site_dir = f"{run}/site_counts"
     counts = site_level_counts(demo, DEMOGRAPHIC_BLOCKS)
     write_results_csv(counts, site_dir, partition_by=["site"])
-    sites = [r.site for r in demo.select("site").distinct().collect()]
-    paths = [f"{site_dir}/site={s}" for s in sites if s is not None]
-    back = read_site_results(spark, paths, SITE_COUNTS_SCHEMA, base_path=site_dir)
+    back = read_site_results(spark, site_dir, SITE_COUNTS_SCHEMA).fillna("", ["level"])
     pooled = sm.pool_site_counts(back, ["block", "level"]).withColumn("pooled_count", sm.mask_small(F.col("pooled_count")))
     report = (pooled.where(F.col("pooled_count") > 0)
               .withColumn("percentage", sm.block_percentage(F.col("pooled_count"), ["block"]))

@@ -97,22 +97,34 @@ def normalize_cdm_frame(df: DataFrame, name: str, keep_site: bool = False,
     return lowered.withColumns(casts) if casts else lowered
 
 
+def _read_text_table(spark: SparkSession, path: str, name: str, fmt: str, options: dict[str, str]) -> DataFrame:
+    declared = dict(CDM_SCHEMAS[name])
+    if fmt == "csv":
+        rows = spark.read.options(**{"header": "true", "enforceSchema": "false", **options}).csv(path)
+        rows = rows.toDF(*[c.strip().lower() for c in rows.columns])
+    else:
+        names = [*declared, "site"] if name == "demographic" else list(declared)
+        fields = F.transform_keys(F.from_json("value", "map<string,string>", options), lambda key, _: F.lower(key))
+        rows = spark.read.text(path).select(fields.alias("_fields")).select(*[F.col("_fields")[c].alias(c) for c in names])
+    return rows.withColumns({c: F.col(c).try_cast(declared[c]) for c in rows.columns if c in declared})
+
+
 def read_cdm_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet", keep_site: bool = False,
                    required: list[str] | None = None, options: Mapping[str, str] | None = None) -> DataFrame:
     """Read one table from ``path`` and normalize it as a data-model table named ``name``.
 
-    Text formats are read with the declared schema so that ids and codes keep
-    their leading zeros; Parquet and ORC carry their own types.
+    Text formats are read as text, by column name in any case and order, and
+    cast to the declared types, so ids and codes keep their leading zeros and
+    unreadable values become null. The CSV files of one table must agree on
+    their header; a file that departs from it is an error. JSON holds one
+    object a line. Parquet and ORC carry their own types.
     """
-    reader = spark.read.options(**(options or {}))
     if fmt in ("csv", "json"):
-        declared = CDM_SCHEMAS.get(name)
-        if declared is None:
+        if name not in CDM_SCHEMAS:
             raise ValueError(f"no declared schema for text table {name!r}")
-        reader = reader.schema(T.StructType([T.StructField(c, t) for c, t in declared]))
-        if fmt == "csv":
-            reader = reader.option("header", "true")
-    df = reader.format(fmt).load(path)
+        df = _read_text_table(spark, path, name, fmt, dict(options or {}))
+    else:
+        df = spark.read.options(**(options or {})).format(fmt).load(path)
     return normalize_cdm_frame(df, name, keep_site=keep_site, required=required)
 
 

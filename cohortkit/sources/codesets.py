@@ -9,37 +9,49 @@ inferred, so leading zeros survive.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortkit.operators.codesets import CodeSet, crosswalk_frame
+from cohortkit.operators.codesets import CodeSet
 
 # File names (without .csv) that hold lookup maps or the crosswalk, not code sets.
 RESERVED_FILES = ["ses_map", "ruca_map", "state_map", "payer_type_primary_map", "cohort_names_map", "crosswalks"]
 
-CODESET_FILE_SCHEMA = T.StructType([T.StructField("codetype", T.StringType()),
-                                    T.StructField("code", T.StringType()),
-                                    T.StructField("descrip", T.StringType())])
+FILE_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def load_codeset_directory(spark: SparkSession, folder: str) -> DataFrame:
-    """All code sets of ``folder`` as (codeset, codetype, code), without descriptions or reserved files."""
-    raw = (spark.read.schema(CODESET_FILE_SCHEMA).option("header", "true")
-           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-           .csv(f"{folder.rstrip('/')}/*.csv"))
-    name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)\.csv(/[^/]*)?$", 1)
-    return (raw.select(name.alias("codeset"), "codetype", "code")
-            .where(~F.col("codeset").isin(RESERVED_FILES)))
+def _read_codes(spark: SparkSession, pattern: str) -> DataFrame:
+    """(codeset, codetype, code) of all files that match; columns go by each file's own header, in any case and order.
 
+    The header of every file is looked at first; files with equal headers are then read in one scan.
+    """
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in spark.read.text(pattern).inputFiles():
+        path = re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(file))
+        header = tuple(c.strip().lower() for c in spark.read.options(**FILE_OPTIONS).csv(path).columns)
+        if header:
+            by_header.setdefault(header, []).append(path)
+    codeset = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)\.csv(/[^/]*)?$", 1)
+    found = [spark.createDataFrame([], "codeset string, codetype string, code string")]
+    for header, paths in by_header.items():
+        if {"codetype", "code"} <= set(header):
+            text = T.StructType([T.StructField(c, T.StringType()) for c in header])
+            found.append(spark.read.schema(text).options(**FILE_OPTIONS).csv(paths).select(codeset.alias("codeset"), "codetype", "code"))
+        elif wrong := [p for p in paths if not re.search(rf"/({'|'.join(RESERVED_FILES)})\.csv(/[^/]*)?$", p)]:
+            raise ValueError(f"code-set files need columns codetype and code: {', '.join(wrong)}")
+    return reduce(DataFrame.unionByName, found)
 
-def load_codesets_with_crosswalk(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The folder's code sets and the crosswalk of code types, both as joinable tables."""
-    return load_codeset_directory(spark, folder), crosswalk_frame(spark)
+
+def load_codeset_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """All code sets of ``folder`` as (codeset, codetype, code), without descriptions or reserved files."""
+    return _read_codes(spark, f"{folder.rstrip('/')}/*.csv").where(~F.col("codeset").isin(RESERVED_FILES))
 
 
 def load_codeset(spark: SparkSession, path: str, name: str | None = None) -> CodeSet:
-    """One code-set file (or folder of part files) as a CodeSet; its size is counted when it is joined."""
-    raw = (spark.read.schema(CODESET_FILE_SCHEMA).option("header", "true")
-           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
-    return CodeSet(raw.select("codetype", "code"), None, name)
+    """One code-set file (or folder of part files) as a CodeSet."""
+    return CodeSet(_read_codes(spark, path).select("codetype", "code"), None, name)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
@@ -97,34 +97,23 @@ def write_results_csv(df: DataFrame, path: str, partition_by: list[str] | None =
     writer.csv(path)
 
 
-def read_site_results(spark: SparkSession, paths: list[str], schema: T.StructType,
-                      base_path: str | None = None) -> DataFrame:
-    """Read site result CSVs with a declared schema in one scan; a missing path counts as an empty result.
+def read_if_present(reader: DataFrameReader, fmt: str, path: str) -> DataFrame | None:
+    """What ``reader`` finds at ``path``; None if nothing is there. Any other failure is raised."""
+    try:
+        return reader.format(fmt).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
-    The paths of each folder are read as one glob of alternatives
-    (``<folder>/{a,b,c}``), which matches the paths that exist; when none
-    exists the result is empty. With ``base_path``,
-    partition folders under it (``site=<name>``) add their column to the
-    rows, as Spark's partition discovery does.
+
+def read_site_results(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The CSV results that sites left under ``folder``, one subfolder ``site=<name>`` each, in one scan.
+
+    Spark takes the site's name from the subfolder, as text and with escaped
+    characters restored. A site without a subfolder has no rows, and a folder
+    that does not exist is an empty result. Empty text comes back as null.
     """
-    if not paths:
-        return spark.createDataFrame([], schema)
-    folders: dict[str, list[str]] = {}
-    for p in paths:
-        parent, _, name = p.rstrip("/").rpartition("/")
-        folders.setdefault(parent, []).append(name)
-    reader = spark.read.schema(schema).options(**CSV_TEXT_OPTIONS)
-    if base_path:
-        reader = reader.option("basePath", base_path)
-    frames = []
-    for parent, names in folders.items():
-        try:
-            frames.append(reader.csv(f"{parent}/{{{','.join(names)}}}"))
-        except AnalysisException:
-            continue
-    if not frames:
-        return spark.createDataFrame([], schema)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    columns = T.StructType([*schema.fields, T.StructField("site", T.StringType())])
+    found = read_if_present(spark.read.schema(columns).options(**CSV_TEXT_OPTIONS), "csv", folder)
+    return spark.createDataFrame([], columns) if found is None else found

@@ -4,11 +4,11 @@ Deliveries land as files in a folder; each micro-batch picks up new files.
 Progress lives in a checkpoint folder, so a stopped load resumes where it left
 off without losing or doubling rows.
 
-- ``refresh_event_table`` keeps one row per event id: Spark's streaming
-  de-duplication remembers every id already loaded (its state is
-  checkpointed), so repeats change nothing and late rows are inserted like
-  any other. Rows go to a file sink, whose commit log makes each batch
-  appear exactly once.
+- ``refresh_event_table`` keeps one row per event id: each micro-batch inserts
+  the ids that the target does not hold yet, so repeats change nothing and late
+  rows are inserted like any other. The target alone decides, so a batch that
+  runs again, or a load that starts over with a new checkpoint folder, neither
+  doubles nor loses rows. One load may write to a target at a time.
 - ``refresh_first_events`` keeps each patient's earliest qualifying event: a
   streaming aggregate holds one ordering struct per patient and emits the
   patients whose event changed; each batch's changes are merged into the
@@ -26,15 +26,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortkit.sources.results import read_if_present
+
 STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def event_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None,
-                 fmt: str = "parquet") -> DataFrame:
-    """Rows of the files under ``path`` (a folder or a glob of files) as a stream, oldest files first."""
+                 fmt: str = "parquet", bytes_per_batch: str | None = None) -> DataFrame:
+    """Rows of the files under ``path`` (a folder or a glob of files) as a stream, oldest files first.
+
+    A batch takes all new files, unless it is bounded by their number or size (``"500g"``).
+    """
     reader = spark.readStream.schema(schema).format(fmt).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.load(path)
 
 
@@ -51,14 +58,21 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def refresh_event_table(stream: DataFrame, key: str, target: str, checkpoint: str, available_now: bool = True):
-    """Insert rows whose ``key`` has not been loaded before into the file table at ``target``.
+    """Insert rows whose ``key`` is not in the Parquet table at ``target`` yet; a null key counts as one more key.
 
     Returns the started query; with ``available_now`` it processes every file
     present and stops.
     """
-    deduped = stream.dropDuplicates([key])
-    writer = (deduped.writeStream.format("parquet").option("path", target)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+    schema = stream.schema
+
+    def insert(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates([key])
+        held = read_if_present(batch.sparkSession.read.schema(schema), "parquet", target)
+        if held is not None:
+            rows = rows.join(held.select(F.col(key).alias("_held")), F.col(key).eqNullSafe(F.col("_held")), "left_anti")
+        rows.write.mode("append").parquet(target)
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(insert)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

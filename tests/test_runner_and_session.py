@@ -28,17 +28,17 @@ def test_shuffle_sizing_and_recommended_settings(spark):
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
 
-def test_site_results_read_in_one_scan_and_missing_sites_are_empty(spark, tmp_path):
+def test_site_results_keep_every_site_and_a_missing_folder_is_empty(spark, tmp_path):
     from pyspark.sql import types as T
 
     from cohortkit.sources.results import read_site_results, write_results_csv
     schema = T.StructType([T.StructField("level", T.StringType()), T.StructField("n", T.LongType())])
-    rows = spark.createDataFrame([("a", " F", 3), ("b", "M ", 4)], "site string, level string, n long")
+    kept = [("a:1", " F", 3), ("b,c", "M ", 4), ("d", "M", 5), ("007", "M", 6)]
+    rows = spark.createDataFrame(kept, "site string, level string, n long")
     write_results_csv(rows, str(tmp_path / "counts"), partition_by=["site"])
-    paths = [str(tmp_path / "counts" / f"site={s}") for s in ("a", "b", "missing")]
-    back = read_site_results(spark, paths, schema, base_path=str(tmp_path / "counts"))
-    assert sorted(tuple(r) for r in back.select("site", "level", "n").collect()) == [("a", " F", 3), ("b", "M ", 4)]
-    assert read_site_results(spark, [str(tmp_path / "none")], schema).count() == 0
+    back = read_site_results(spark, str(tmp_path / "counts"), schema)
+    assert sorted(tuple(r) for r in back.select("site", "level", "n").collect()) == sorted(kept)
+    assert read_site_results(spark, str(tmp_path / "none"), schema).count() == 0
 
 
 def test_retained_tables_replace_their_own_name_and_refuse_managed_ones(spark):
