@@ -102,27 +102,35 @@ class LineField:
     @classmethod
     def fit(cls, features: np.ndarray, first: np.ndarray, label: np.ndarray, steps: int = 300, rate: float = 0.1,
             penalty: float = 1e-4) -> LineField:
-        """Maximum likelihood by gradient ascent (Adam); the expected counts come from the forward-backward recursion."""
-        field = cls(np.zeros(features.shape[1]), np.zeros((2, 2)))
-        columns, n = list(_columns(first)), len(features)
-        same_text = np.ones(n, bool)
-        same_text[first[:-1][np.diff(first) > 0]] = False
-        at = np.flatnonzero(same_text)
-        observed = np.zeros((2, 2))
-        np.add.at(observed, (label[at - 1], label[at]), 1)
+        """Maximum likelihood by gradient ascent (Adam); the expected counts come from the forward-backward recursion.
+
+        With two labels each message is one number, the odds of content. Lines are ordered by their place in the text,
+        long texts first, so the lines before those of a column are the first rows of the column before it.
+        """
+        field, n = cls(np.zeros(features.shape[1]), np.zeros((2, 2))), len(features)
+        columns = [at for _, at in _columns(first)]
+        order = np.concatenate([np.zeros(0, np.int64), *columns])
+        features, label = features[order], label[order]
+        size = np.array([len(at) for at in columns], np.int64)
+        start = np.cumsum(size) - size
+        steps_on = [(slice(a, a + m), slice(b, b + m)) for a, b, m in zip(start[:-1], start[1:], size[1:])]
+        after = np.arange(size[:1].sum(), n)
+        before = after - np.repeat(size[:-1], size[1:])
+        observed = np.bincount(2 * label[before] + label[after], minlength=4)
         mean, square = np.zeros(features.shape[1] + 4), np.zeros(features.shape[1] + 4)
         for step in range(1, steps + 1):
-            own = np.column_stack([np.zeros(n), features @ field.weights])
-            ahead, behind = own.copy(), np.zeros((n, 2))
-            for k, (_, line) in enumerate(columns[1:]):
-                ahead[line] += np.logaddexp.reduce(ahead[line - 1][:, :, None] + field.pair, axis=1)
-            for _, line in columns[:0:-1]:
-                behind[line - 1] = np.logaddexp.reduce(field.pair + (own[line] + behind[line])[:, None, :], axis=2)
-            total = np.logaddexp.reduce(ahead + behind, axis=1)
-            content = np.exp(ahead[:, 1] + behind[:, 1] - total)
-            pairs = np.exp(ahead[at - 1][:, :, None] + field.pair + (own[at] + behind[at])[:, None, :]
-                           - total[at][:, None, None]).sum(axis=0)
-            slope = np.append(features.T @ (label - content), (observed - pairs).ravel()) / n
+            own, ((t00, t01), (t10, t11)) = np.exp(features @ field.weights), np.exp(field.pair).tolist()
+            ahead, behind = own.copy(), np.ones(n)
+            for last, this in steps_on:
+                odds = ahead[last]
+                ahead[this] *= (t01 + t11 * odds) / (t00 + t10 * odds)
+            for last, this in reversed(steps_on):
+                odds = own[this] * behind[this]
+                behind[last] = (t10 + t11 * odds) / (t00 + t01 * odds)
+            odds = ahead * behind
+            come, go = ahead[before], own[after] * behind[after]
+            pairs = np.array([np.full(len(after), t00), t01 * go, t10 * come, t11 * come * go])
+            slope = np.append(features.T @ (label - odds / (1 + odds)), observed - (pairs / pairs.sum(axis=0)).sum(axis=1)) / n
             slope -= penalty * np.append(field.weights, field.pair.ravel())
             mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
             move = rate * mean / (1 - 0.9 ** step) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-9)
