@@ -99,11 +99,17 @@ def _extra_bin(max_rate: int) -> Column:
     return F.when(part > 0, F.least(F.floor(chance / part * (BINS / 2)), F.lit(BINS)).cast("int"))
 
 
-def mix(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rate: int = MAX_RATE) -> DataFrame:
-    """``sizes`` (``source``, ``size``, ``key`` and any other columns) with ``source_size``, ``target`` and ``copies``."""
+def _with_source(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    return rows.join(plan.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
+
+
+def plan_mix(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rate: int = MAX_RATE) -> DataFrame:
+    """A row for each source, with its tilt and ``cut``, the last bin whose documents get one copy more.
+
+    ``sizes`` has ``source``, ``size`` and ``key`` of each document. It is read several times, so it should be a table.
+    """
     plan = solve(sizes, saved(targets(sizes, weights, max_rate), "mix-targets"), max_rate)
-    joined = lambda rows, plan: rows.join(plan.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    rated = joined(sizes.select("source", "size", "key"), plan).withColumn("bin", _extra_bin(max_rate))
+    rated = _with_source(sizes, plan).withColumn("bin", _extra_bin(max_rate))
     bins = rated.groupBy("source", F.coalesce("bin", F.lit(-1)).alias("bin")).agg(
         F.sum(F.col("size") * F.floor(_rate(max_rate))).alias("whole"),
         F.sum(F.when(F.col("bin").isNotNull(), F.col("size")).otherwise(0)).alias("more"), F.first("target").alias("goal"))
@@ -112,15 +118,26 @@ def mix(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rate: int = MA
     cuts = bins.withColumn("left", left).withColumn("none", left + F.sum("more").over(own.orderBy("bin"))).groupBy("source").agg(
         F.min_by("bin", F.abs("left")).alias("cut"), F.min(F.abs("left")).alias("off"), F.first("none").alias("none"))
     cuts = cuts.select(F.col("source").alias("c"), F.when(F.abs("none") < F.col("off"), -1).otherwise(F.col("cut")).alias("cut"))
-    plan = saved(plan.join(cuts, F.col("source").eqNullSafe(F.col("c")), "left").drop("c"), "mix-plan")
+    return saved(plan.join(cuts, F.col("source").eqNullSafe(F.col("c")), "left").drop("c"), "mix-plan")
+
+
+def with_copies(rows: DataFrame, plan: DataFrame, max_rate: int = MAX_RATE) -> DataFrame:
+    """``rows`` (``source``, ``size``, ``key`` and any other columns) with ``source_size``, ``target`` and ``copies``."""
     copies = F.floor(_rate(max_rate)) + F.coalesce(F.col("bin") <= F.col("cut"), F.lit(False)).cast("int")
-    return (joined(sizes, plan).withColumn("bin", _extra_bin(max_rate)).withColumn("copies", copies.cast("bigint"))
+    return (_with_source(rows, plan).withColumn("bin", _extra_bin(max_rate)).withColumn("copies", copies.cast("bigint"))
             .drop("bin", "cut", "tilt", "unit", "full"))
 
 
-def mixed_documents(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text", **options) -> DataFrame:
+def mix(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rate: int = MAX_RATE) -> DataFrame:
+    """``sizes`` (``source``, ``size`` and ``key``) with ``source_size``, ``target`` and ``copies``."""
+    return with_copies(sizes, plan_mix(sizes, weights, max_rate), max_rate)
+
+
+def mixed_documents(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text",
+                    weights: tuple[int, ...] = WEIGHTS, max_rate: int = MAX_RATE) -> DataFrame:
     """The mix itself: each document as often as it is used, with its own columns and ``copy``, counted from 1."""
     rows = docs.select(F.struct("*").alias("row"), F.col(source).alias("source"), F.col(doc_id).alias("key"),
                        word_count(F.col(text)).alias("size"))
-    used = mix(rows, **options).where("copies > 0")
+    plan = plan_mix(saved(rows.drop("row"), "document-sizes"), weights, max_rate)
+    used = with_copies(rows, plan, max_rate).where("copies > 0")
     return used.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).select("row.*", "copy")
