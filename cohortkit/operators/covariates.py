@@ -215,6 +215,23 @@ def cohort_follow_up(cohort: DataFrame) -> DataFrame:
             .withColumn("fu", F.round(F.col("fu_diff") / F.lit(365.25), 3)))
 
 
+def add_age_group(cohort: DataFrame, demographic: DataFrame, age_groups: DataFrame, date: str) -> DataFrame:
+    """Add ``age_group``, that of the row of ``age_groups`` whose ages hold the patient's age in whole years at ``date``.
+
+    ``age_groups`` has min_age, max_age (both included) and age_group. It is
+    spread to one row per year of age, so it never adds cohort rows; where
+    groups overlap, the one with the lowest ages counts. Rows whose age is
+    unknown or in no group get null.
+    """
+    label = F.struct("min_age", "max_age", "age_group")
+    by_age = (age_groups.where("min_age <= max_age").select(F.explode(F.sequence("min_age", "max_age")).alias("_age"), label.alias("_row"))
+              .groupBy("_age").agg(F.min("_row")["age_group"].alias("age_group")))
+    births = demographic.select("patid", F.col("birth_date").alias("_birth"))
+    aged = cohort.join(births, "patid", "left").withColumn(
+        "_age", F.floor(F.datediff(date, "_birth") / F.lit(365.25)).cast("int"))
+    return aged.join(by_age, "_age", "left").select(*[F.col(c) for c in cohort.columns], "age_group")
+
+
 def demographic_indicators(df: DataFrame, mappings: Sequence[tuple[str, str, Sequence[str]]]) -> list[Column]:
     """One 1/0 column per mapping ``(name, field, values)``: 1 when the field's value is exactly in the list."""
     return [F.when(F.col(field).isin(list(values)), 1).otherwise(0).cast("int").alias(name)

@@ -41,13 +41,14 @@ def cohort_characterization(spark: SparkSession, root, cdc_reference: DataFrame,
                             who_reference: DataFrame) -> DataFrame:
     """Table 1 of the flagship step-1 cohort over its covariates.
 
-    The patient-level covariate table is retained (written once and read
-    back, so the summary does not recompute it) and the summary is written as
-    CSV beside it.
+    The patient-level covariate table and the summary are each written once
+    and read back, so neither is computed again; the summary is also exported
+    as CSV beside them.
     """
     run = new_run_folder(spark, "characterization")
     covariate_table(spark, root, cdc_reference, who_reference).write.parquet(f"{run}/covariates")
     retained = spark.read.parquet(f"{run}/covariates")
-    summary = sm.table_one(retained, CATEGORICAL, CONTINUOUS)
+    sm.table_one(retained, CATEGORICAL, CONTINUOUS).write.parquet(f"{run}/table_one")
+    summary = spark.read.parquet(f"{run}/table_one")
     write_results_csv(summary.coalesce(1), f"{run}/summary")
     return summary

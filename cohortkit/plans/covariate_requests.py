@@ -258,16 +258,17 @@ def visit_type_counts(spark: SparkSession, root) -> DataFrame:
 
     Encounters dated from index - 365 days up to the day before the index
     date count; one column per listed setting plus ``other``, 0 when none.
+    Encounters are counted per patient, day and setting before they meet the cohort.
     """
     src = extract_source(spark, root)
     index = criterion_diagnosis_setting(spark, src).select("patid", F.col("criterion_any_dx_date").alias("idx"))
     enc = src.table("encounter").select("patid", "encounterid", "admit_date", "enc_type")
     setting = F.when(F.col("enc_type").isin(VISIT_SETTINGS), F.col("enc_type")).otherwise(F.lit("other"))
-    prior = (enc.join(index, "patid").where((F.col("admit_date") < F.col("idx"))
+    days = enc.groupBy("patid", "admit_date", setting.alias("setting")).agg(F.count_distinct("encounterid").alias("n"))
+    prior = days.join(index, "patid").where((F.col("admit_date") < F.col("idx"))
                                             & (F.col("admit_date") >= F.date_sub("idx", VISIT_LOOKBACK_DAYS)))
-             .select("patid", "encounterid", setting.alias("setting")).distinct())
     names = VISIT_SETTINGS + ["other"]
-    wide = pivot_wider(prior, ["patid"], "setting", names, F.count(F.lit(1)), fill=0)
+    wide = pivot_wider(prior, ["patid"], "setting", names, F.sum("n"), fill=0)
     return (index.select("patid").join(wide, "patid", "left").fillna(0, subset=names)
             .select("patid", *[F.col(n).cast("long").alias(f"visits_{n.lower()}") for n in names]))
 

@@ -343,6 +343,25 @@ def flagship_step2(spark: SparkSession, root, step1: DataFrame) -> DataFrame:
                            end=GLP_WINDOW[1])
 
 
+# Clinical observations of head circumference (LOINC).
+HEAD_CIRCUMFERENCE_CODES = [("OCLC", "9843-4")]
+
+
+def criterion_observation(spark: SparkSession, root) -> DataFrame:
+    """Each patient's first head-circumference observation in 2015-2024, dated by observation or else by admission."""
+    codes = CodeSet.from_pairs(spark, HEAD_CIRCUMFERENCE_CODES, "head_circumference")
+    return define_criteria(extract_source(spark, root), codes, "obs", start="2015-01-01", end="2024-12-31")
+
+
+OBSERVATION_SQL = """
+WITH e AS (SELECT DISTINCT o.patid, o.encounterid, o.obsclin_code AS code, coalesce(o.obsclin_start_date, x.admit_date) AS d
+           FROM obs_clin o JOIN encounter x ON o.patid = x.patid AND o.encounterid = x.encounterid
+           WHERE o.obsclin_code = '9843-4' AND coalesce(o.obsclin_start_date, x.admit_date) BETWEEN DATE '2015-01-01' AND DATE '2024-12-31'),
+r AS (SELECT *, row_number() OVER (PARTITION BY patid ORDER BY d, encounterid, code) AS rn FROM e)
+SELECT patid, encounterid AS encounterid_obs, code AS obsclin_code_obs, d AS criterion_obs_date FROM r WHERE rn = 1
+"""
+
+
 def flagship_request(spark: SparkSession, root) -> DataFrame:
     """The flagship two-step request as one lazy plan: first ICD diagnosis in four settings, then first study drug."""
     src = extract_source(spark, root)

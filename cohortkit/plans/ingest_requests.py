@@ -84,6 +84,8 @@ def run_flagship_request(spark: SparkSession, root, tag: str = REQUEST_TAG, icd_
                          export_dir: str | None = None) -> dict[str, DataFrame]:
     """The flagship two-step request from its parameters, with retained tables, attrition log and exports.
 
+    ``medication_codes`` is a code set, such as one loaded from a file, or a
+    list of (code type, code) pairs.
     Arguments and code sets are validated before any table is scanned. Both
     steps are retained as result tables named with the request tag
     (replacing tables of the same name), the attrition log counts distinct
@@ -93,10 +95,10 @@ def run_flagship_request(spark: SparkSession, root, tag: str = REQUEST_TAG, icd_
     """
     src = cr.extract_source(spark, root)
     settings = list(icd_settings or cr.ICD_SETTINGS)
-    meds = medication_codes or ([("RX11", c) for c in cr.GLP_NDC] + [("PR00", c) for c in cr.GLP_RXNORM]
+    meds = medication_codes if medication_codes is not None else ([("RX11", c) for c in cr.GLP_NDC] + [("PR00", c) for c in cr.GLP_RXNORM]
                                 + [("MA11", c) for c in cr.GLP_ADMIN])
     icd = cr.icd_any_codeset(spark)
-    glp = CodeSet.from_pairs(spark, meds, "any_glp")
+    glp = meds if isinstance(meds, CodeSet) else CodeSet.from_pairs(spark, meds, "any_glp")
     icd.domain()
     glp.domain()
     validate_criterion_arguments("any_glp", start, end, 1, 0, "first", "interior", None)

@@ -371,7 +371,8 @@ def lab_value_trajectory(spark: SparkSession, root, loinc: str = STUDY_LAB) -> D
 
     Results are one per result id with a value and a date (result date, else
     order date). The first is the earliest (ties by lowest id), the last the
-    latest (ties by highest id); ``change`` is last minus first.
+    latest (ties by highest id); ``change`` is last minus first. Results are
+    reduced to one row per patient and day before they meet the cohort.
     """
     src = cr.extract_source(spark, root)
     index = cr.criterion_diagnosis_setting(spark, src).select(
@@ -380,10 +381,11 @@ def lab_value_trajectory(spark: SparkSession, root, loinc: str = STUDY_LAB) -> D
     labs = (src.table("lab_result_cm").where((F.col("lab_loinc") == loinc) & F.col("result_num").isNotNull()
                                              & d.isNotNull())
             .select("lab_result_cm_id", "patid", d.alias("d"), "result_num").dropDuplicates(["lab_result_cm_id"]))
-    rows = labs.join(index, "patid").where(F.col("d") >= F.col("index_date"))
     point = F.struct(F.col("d"), F.col("lab_result_cm_id"), F.col("result_num"))
+    days = labs.groupBy("patid", "d").agg(F.count(F.lit(1)).alias("n"), F.min(point).alias("_f"), F.max(point).alias("_l"))
+    rows = days.join(index, "patid").where(F.col("d") >= F.col("index_date"))
     return (rows.groupBy("patid", "index_date")
-            .agg(F.count(F.lit(1)).alias("n_results"), F.min(point).alias("_f"), F.max(point).alias("_l"))
+            .agg(F.sum("n").alias("n_results"), F.min("_f").alias("_f"), F.max("_l").alias("_l"))
             .select("patid", "index_date", "n_results", F.col("_f.d").alias("first_date"),
                     F.col("_f.result_num").alias("first_value"), F.col("_l.d").alias("last_date"),
                     F.col("_l.result_num").alias("last_value"),

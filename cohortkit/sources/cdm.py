@@ -50,8 +50,8 @@ CDM_SCHEMAS: dict[str, list[tuple[str, T.DataType]]] = {
                             ("address_period_end", D)],
     "death": [("patid", S), ("death_date", D), ("death_date_impute", S), ("death_source", S),
               ("death_match_confidence", S)],
-    "obs_clin": [("obsclinid", S), ("patid", S), ("encounterid", S), ("obsclin_code", S), ("obsclin_type", S),
-                 ("obsclin_start_date", D)],
+    "obs_clin": [("obsclinid", L), ("patid", S), ("encounterid", S), ("obsclin_start_date", D), ("obsclin_type", S),
+                 ("obsclin_code", S), ("obsclin_result_num", X), ("obsclin_result_unit", S), ("obsclin_source", S)],
 }
 
 # Columns each table must carry for the operators to work on it.

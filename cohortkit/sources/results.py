@@ -7,7 +7,6 @@ executor never forces the whole request to be recomputed.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -18,16 +17,12 @@ from pyspark.errors import AnalysisException
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Register the session's ``spark.checkpoint.dir`` with the Spark context and return it.
 
-    When the setting is missing on a local session (tests, a laptop) a fresh
-    temporary folder is used; on a cluster a missing setting is an error,
-    because a machine-local folder would not survive the loss of an executor.
+    When the setting is missing, a folder under the session's warehouse is
+    used, which all executors share like the tables in it.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; name a folder shared by the cluster")
-        path = tempfile.mkdtemp(prefix="cohortkit-checkpoint-")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
@@ -55,6 +50,10 @@ def tagged_name(name: str, tag: str | None) -> str:
     return f"{name}_{tag}" if tag else name
 
 
+def _full_name(name: str, tag: str | None, database: str | None) -> str:
+    return f"{database}.{tagged_name(name, tag)}" if database else tagged_name(name, tag)
+
+
 def retain_table(df: DataFrame, name: str, tag: str | None = None, database: str | None = None) -> DataFrame:
     """Save ``df`` as the result table ``name`` plus the request tag, replacing any table of that name.
 
@@ -67,9 +66,7 @@ def retain_table(df: DataFrame, name: str, tag: str | None = None, database: str
     saved rows instead of recomputing the plan.
     """
     spark = df.sparkSession
-    full = tagged_name(name, tag)
-    if database:
-        full = f"{database}.{full}"
+    full = _full_name(name, tag, database)
     if spark.catalog.tableExists(full) and spark.catalog.getTable(full).tableType == "MANAGED":
         raise ValueError(f"{full} is a managed table holding its own data; retained results replace only the "
                          "external tables they create, so it is left as it is")
@@ -81,8 +78,23 @@ def retain_table(df: DataFrame, name: str, tag: str | None = None, database: str
 
 
 def read_result_table(spark: SparkSession, name: str, tag: str | None = None, database: str | None = None) -> DataFrame:
-    full = tagged_name(name, tag)
-    return spark.table(f"{database}.{full}" if database else full)
+    return spark.table(_full_name(name, tag, database))
+
+
+def table_exists(spark: SparkSession, name: str, tag: str | None = None, database: str | None = None) -> bool:
+    return spark.catalog.tableExists(_full_name(name, tag, database))
+
+
+def release_table(spark: SparkSession, name: str, tag: str | None = None, database: str | None = None) -> None:
+    """Take a retained table out of the catalog by its tagged name; one that doesn't exist is no error.
+
+    Its files stay in the results folder, whose retention is the caller's. A
+    managed table of the same name is refused, as ``retain_table`` does.
+    """
+    full = _full_name(name, tag, database)
+    if spark.catalog.tableExists(full) and spark.catalog.getTable(full).tableType == "MANAGED":
+        raise ValueError(f"{full} is a managed table holding its own data, not a retained result")
+    spark.sql(f"DROP TABLE IF EXISTS {full}")
 
 
 # CSV options that keep text exactly as stored: surrounding spaces survive and every value is quoted.

@@ -17,7 +17,7 @@ if REPO not in sys.path:
     sys.path.insert(0, REPO)
 
 CLINICAL_TABLES = ["demographic", "encounter", "diagnosis", "procedure_events", "prescribing", "dispensing",
-                   "med_admin", "lab_result_cm", "vital", "immunization", "lds_address_history", "death"]
+                   "med_admin", "lab_result_cm", "vital", "immunization", "lds_address_history", "death", "obs_clin"]
 
 
 def data_root() -> str:
