@@ -7,9 +7,9 @@ class's tokens in the training documents, and what is discounted is the probabil
 the vocabulary is not limited, and probabilities add up to 1.
 
 The network (one gated layer, numpy) is trained by truncated backpropagation: windows of ``WINDOW`` words, between which
-the state is carried on but no gradient. ``TRAINERS`` tasks train on a share of 1 in ``THIN`` of the training documents
-each round, and their parameters are averaged. Word counts come from all training documents. Scoring carries the state
-over the windows of a document from its first word to its end, which is a token as well.
+the state is carried on but no gradient. Every training document is learnt from once, in one of ``ROUNDS`` rounds. The
+documents of a round are dealt to tasks of about ``SHARE`` tokens, whose parameters are averaged. Scoring carries the
+state over the windows of a document from its first word to its end, which is a token as well.
 
 Counts of the ``FREQUENT`` most frequent words are sent to every task; those of all others are joined.
 Null, empty and blank texts are an end token alone. Rows that share an id are scored one by one.
@@ -30,7 +30,7 @@ from cohortkit.llm.text import NOT_SPACE, annotate, buffer_of, mix, slices, word
 
 HEAD, TAIL, GROUP = 192, 64, 16
 STATE, WINDOW = 32, 32
-THIN, TRAINERS, ROUNDS = 20, 8, 2
+ROUNDS, SHARE = 4, 1 << 20
 FREQUENT = 1 << 17
 DISCOUNT = 0.5
 #: The end of a document among the word hashes.
@@ -200,16 +200,21 @@ class Network:
             p -= rate * (mean / (1 - 0.9 ** self.steps)) / (np.sqrt(square / (1 - 0.99 ** self.steps)) + 1e-6)
 
 
-def train(docs: DataFrame, vocabulary, text: str) -> Network:
-    """Average, round by round, the parameters that ``TRAINERS`` tasks reach on their documents."""
+def train(docs: DataFrame, vocabulary, keep: list[str], text: str) -> Network:
+    """Average, round by round, the parameters that tasks reach on their documents.
+
+    The columns ``keep`` help to deal out the documents, so that copies of a text are spread over rounds and tasks.
+    """
     network = Network()
+    trainers = max(1, round(vocabulary.value.tokens / ROUNDS / SHARE))
+    dealt = docs.select(F.col(text).alias("text"), F.xxhash64(*[F.col(f"`{c}`") for c in keep], F.col(text)).alias("deal"))
     for number in range(ROUNDS):
         begin = network.parameters
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, seen = Network([p.copy() for p in begin]), 0
             for batch in batches:
-                for part in slices(batch, "text"):
+                for part in slices(batch, "text", 4 << 20):
                     hashes, tail, first = tokens_of(part.column("text"))
                     for tokens, _ in own.windows(vocabulary.value.look_up(hashes, tail)[1], first, learn=True):
                         seen += len(tokens)
@@ -217,13 +222,14 @@ def train(docs: DataFrame, vocabulary, text: str) -> Network:
                 yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([np.concatenate([p.ravel() for p in own.parameters])])],
                                                  ["n", "parameters"])
 
-        chosen = docs.select(F.col(text).alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(THIN * ROUNDS)).between(
-            2 * number, 2 * number + 1))
-        reached = chosen.repartition(TRAINERS, F.xxhash64("text")).mapInArrow(run, "n bigint, parameters array<float>").collect()
-        if reached:
-            mean = np.average([r.parameters for r in reached], axis=0, weights=[r.n for r in reached]).astype(np.float32)
+        chosen = dealt.where(F.pmod("deal", F.lit(ROUNDS)) == number).repartition(trainers, "deal")
+        reached = chosen.select("text").mapInArrow(run, "n bigint, parameters array<float>").select("n", F.posexplode("parameters"))
+        mean = reached.groupBy("pos").agg((F.sum(F.col("n") * F.col("col").cast("double")) / F.sum("n")).alias("mean")).toArrow()
+        if len(mean):
+            flat = np.empty(len(mean), np.float32)
+            flat[np.asarray(mean.column("pos"))] = np.asarray(mean.column("mean"))
             cuts = np.cumsum([p.size for p in begin])[:-1]
-            network = Network([part.reshape(p.shape) for part, p in zip(np.split(mean, cuts), begin)])
+            network = Network([part.reshape(p.shape) for part, p in zip(np.split(flat, cuts), begin)])
     return network
 
 
@@ -235,7 +241,7 @@ def score_documents(docs: DataFrame, learn: Column, keep: list[str], text: str =
     counts = saved(word_counts(training, text), "word-counts")
     words = vocabulary_of(counts)
     vocabulary = docs.sparkSession.sparkContext.broadcast(words)
-    network = docs.sparkSession.sparkContext.broadcast(train(training, vocabulary, text).parameters)
+    network = docs.sparkSession.sparkContext.broadcast(train(training, vocabulary, keep, text).parameters)
     base = float(np.log10(words.tokens + 0.5 * (words.distinct + 1)))
     class_total = np.log10(np.maximum(words.tail_tokens, 1) + 1)
     unseen = np.log10(DISCOUNT * words.tail_words + 1)

@@ -109,6 +109,27 @@ def test_likelihood_base_and_model(docs, rows):
     assert sorted(r.n_tokens for r in found) == sorted(len(words(t)) + 1 for _, t, *_ in rows)
 
 
+def test_every_training_document_is_learnt_from_once(spark, scratch):
+    texts = [(i, f"word{i} " * (i + 1), "s", "x") for i in range(30)] + [(i, "copy", "s", "x") for i in range(30, 60)]
+    docs, log = spark.createDataFrame(texts, DOCS), f"{scratch}/tokens-learnt-from"
+    vocabulary = language_model.vocabulary_of(language_model.word_counts(docs, "text"))
+
+    class Logged:
+        tokens = vocabulary.tokens
+
+        def look_up(self, hashes, tail):
+            with open(log, "a") as file:
+                file.write(f"{len(hashes)}\n")
+            return vocabulary.look_up(hashes, tail)
+
+    class Shared:
+        value = Logged()
+
+    language_model.train(docs, Shared(), ["doc_id"], "text")
+    with open(log) as file:
+        assert sum(map(int, file)) == sum(len(words(t)) + 1 for _, t, *_ in texts)
+
+
 def test_toxic_words_with_gaps():
     rng = random.Random(2)
     clean = ["".join(rng.choice("aeioulmnrst") for _ in range(rng.randint(4, 9))) for _ in range(300)]
