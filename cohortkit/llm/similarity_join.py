@@ -308,7 +308,14 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
 
 def one_of_each_class(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
-    """Of documents that are connected by links, only the one with the smallest id; columns are unchanged."""
-    found = similar_documents(docs, doc_id, **options).where("NOT doc_id <=> component_id")
-    gone = saved(found.select(F.col("doc_id").alias("gone")).distinct(), "similar-ids")
-    return docs.join(gone, F.col(doc_id) == F.col("gone"), "left_anti").dropDuplicates([doc_id])
+    """Of documents that are connected by links, only the one with the smallest id; columns are unchanged.
+
+    Rows are told apart by a number of their own, so ids may be null or repeated. A null id counts as the greatest, and of
+    equal ids one row stays. Texts without words are linked with nothing and all stay.
+    """
+    number = "row number of similar documents"
+    rows = saved(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    key = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.col(number).alias("row"))
+    found = similar_documents(rows.withColumn("key", key), "key", **options)
+    gone = saved(found.where("doc_id.row <> component_id.row").select(F.col("doc_id.row").alias(number)), "similar-rows")
+    return rows.join(gone, number, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

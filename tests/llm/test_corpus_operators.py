@@ -83,6 +83,17 @@ def test_similar_documents(docs, rows):
     assert order(map(tuple, found)) == order((r[0], len(s), least[g]) for r, s, g in zip(rows, sets, group))
 
 
+def test_similar_documents_go_by_row_not_by_id(spark):
+    text = lambda name: " ".join(f"{name}{k}" for k in range(40))
+    rows = [(None, text("a"), "1", "x"), (None, text("b"), "2", "x"), (7, text("c"), "3", "x"), (7, text("d"), "4", "x"),
+            (3, text("d"), "5", "x"), (None, text("c"), "6", "x"), (9, text("e"), "7", "x"), (9, text("e"), "8", "x"),
+            (None, None, "9", "x"), (None, "", "10", "x")]
+    found = similarity_join.one_of_each_class(spark.createDataFrame(rows, DOCS))
+    assert found.columns == ["doc_id", "text", "source", "kept"]
+    stay = {r.source for r in found.collect()}
+    assert stay - {"7", "8"} == {"1", "2", "3", "5", "9", "10"} and len(stay & {"7", "8"}) == 1
+
+
 def test_mix_meets_targets(docs):
     sized = docs.select(F.col("doc_id").alias("key"), "source", source_mix.word_count(F.col("text")).alias("size"))
     found = source_mix.mix(sized).toPandas()
