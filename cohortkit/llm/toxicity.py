@@ -9,7 +9,8 @@ The machine is fitted on the words of at most ``SAMPLE`` labelled documents of e
 documents against words of clean ones. Nyström landmarks, a spread-out choice of those words, stand for the kernel's
 feature space. As the kernel is a scalar product over sequences, landmarks and weights fold into one table with a weight for
 each sequence, and a word is scored by adding up the weights of its sequences, whatever the number of landmarks. A text is as
-toxic as its most toxic word; a logistic curve fitted on the sample turns that margin into a score from 0 to 1.
+toxic as its most toxic word; a logistic curve fitted on the sample turns that margin into a score from 0 to 1. There each
+class weighs as much as it has labelled documents, so that the scores don't depend on how much of it the sample holds.
 
 Null, empty and wordless texts get the score of the smallest margin. Without labels of both classes all scores are 0.
 """
@@ -161,13 +162,13 @@ def fit_machine(toxic: dict[str, int], clean: list[str], landmarks: int = LANDMA
     return ToxicWords(table, float(solution[-1]))
 
 
-def _logistic(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+def _logistic(margins: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
     slope, shift = 1.0, 0.0
     design = np.column_stack([margins, np.ones(len(margins))])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ [slope, shift], -30, 30)))
-        curve = (design * (p * (1 - p))[:, None]).T @ design + 1e-2 * np.eye(2)
-        move = np.linalg.solve(curve, design.T @ (toxic - p) - 1e-2 * np.array([slope, shift]))
+        curve = (design * (weight * p * (1 - p))[:, None]).T @ design + 1e-2 * np.eye(2)
+        move = np.linalg.solve(curve, design.T @ (weight * (toxic - p)) - 1e-2 * np.array([slope, shift]))
         slope, shift = np.array([slope, shift]) + np.clip(move, -2, 2)
     return (float(slope), float(-shift / slope)) if slope > 0.1 else (1.0, 0.0)
 
@@ -177,6 +178,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None
     """Fit on the labelled documents for which ``learn``, a condition on ``doc_id``, holds; None without both classes."""
     known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").where(F.lit(True) if learn is None else learn)
     known = known.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
+    total = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     label = {r.doc_id: r.toxic for toxic in (True, False)
              for r in known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).collect()}
     if len(set(label.values())) < 2:
@@ -224,7 +226,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None
         machine = fit_machine(toxic, clean)
     found = annotate(rows, "text", ["toxic"], lambda: lambda texts: [pa.array(machine.margins(texts))], "margin double").select("kept.toxic", "margin").collect()
     rows.unpersist()
-    machine.slope, machine.middle = _logistic(np.array([r.margin for r in found]), np.array([float(r.toxic) for r in found]))
+    bad = np.array([r.toxic for r in found], bool)
+    drawn = sum(label.values())
+    weight = np.where(bad, total[True] / drawn, total[False] / (len(label) - drawn)) * len(label) / sum(total.values())
+    machine.slope, machine.middle = _logistic(np.array([r.margin for r in found]), bad.astype(float), weight)
     return machine
 
 

@@ -151,6 +151,19 @@ def test_toxic_words_with_gaps():
     assert margins[:4].min() > machine.margins(pa.array(clean)).max() and margins[:4].min() > margins[4:].max()
 
 
+def test_toxicity_does_not_depend_on_the_share_of_the_sample(spark):
+    rng = random.Random(4)
+    name = lambda: "".join(rng.choice("aeioulmnrst") for _ in range(rng.randint(4, 8)))
+    toxic = [i % 10 == 0 for i in range(3000)]
+    # invented insult; some clean documents quote it, so that its margin alone doesn't decide
+    texts = [(i, " ".join(name() for _ in range(8)) + " blorgwix" * (bad or i % 40 == 1), "s", "x") for i, bad in enumerate(toxic)]
+    docs, labels = spark.createDataFrame(texts, DOCS), spark.createDataFrame([(i, int(b)) for i, b in enumerate(toxic)], "doc_id long, toxic int")
+    import pyarrow as pa
+    whole, part = (toxicity.fit_toxicity(docs, labels, sample=n) for n in (3000, 300))
+    score = [m.scores(m.margins(pa.array(["a blorgwix"])))[0] for m in (whole, part)]
+    assert score[0] == pytest.approx(0.8, abs=0.05) and score[1] == pytest.approx(score[0], abs=0.1)
+
+
 def test_archive_round_trip_with_markers_in_payloads(spark, scratch):
     inner = warc.record_of("inner <p>", 99, "http://x", None)
     pages = [(i, f"http://h/{i}", ["", None, "é☃" * i, f"x {warc.MARKER} y" * (i % 7), inner + warc.END + inner][i % 5]) for i in range(60)]
