@@ -1,9 +1,10 @@
 """Main text of web pages: what is left when a site's template is taken away.
 
-Element subtrees are hashed on every page and counted for each host. Those that recur on at least ``MIN_PAGES``
-different pages of a host are template (menus, notices, footers) and are deleted from its pages. Subtrees inside an
-``article`` or ``main`` element, and those around one, are never template, because articles quote each other. Elements
-whose tag or class says that they are no text of the page (scripts, forms, adverts, comments) go on every page.
+Subtrees of block elements are hashed on every page and counted for each host. Those that recur on a share of ``SHARE``
+of a host's different pages, and on ``MIN_PAGES`` at least, are template (menus, notices, footers) and are deleted from its
+pages. Subtrees inside an ``article`` or ``main`` element, and those around one, are never template, because articles quote
+each other. Elements whose tag or class says that they are no text of the page (scripts, forms, adverts, comments) go on
+every page.
 
 The text keeps all else: references are decoded, white space within a block becomes one space, and blocks are joined by
 line feeds. Null, empty and text-free pages have an empty text. Copies of a page count as one page, so they can't make
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from cohortkit.llm.storage import saved
 from cohortkit.llm.text import annotate
 
-MIN_PAGES = 10
+SHARE, MIN_PAGES = 0.3, 3
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|</(?![a-zA-Z])[^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -50,7 +51,7 @@ ENDS = {"p": {"p", "div", "ul", "ol", "dl", "table", "h1", "h2", "h3", "h4", "h5
 
 
 class Element:
-    __slots__ = ("tag", "start", "end", "parent", "unwanted", "inside", "around")
+    __slots__ = ("tag", "start", "end", "parent", "unwanted", "named", "inside", "around")
 
     def __init__(self, tag: str, start: int, parent: Element | None, attributes: str):
         self.tag, self.start, self.end, self.parent = tag, start, -1, parent
@@ -58,8 +59,11 @@ class Element:
         self.around = False
         words = {w for m in NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())} \
             if "=" in attributes and tag not in ("html", "body") else set()
-        self.unwanted = bool(parent and parent.unwanted) or tag in NEVER_TEXT or not words.isdisjoint(NEVER_WORDS) or (
-            not self.inside and (tag in FRAME or not words.isdisjoint(FRAME_WORDS)))
+        self.unwanted = tag in NEVER_TEXT or not self.inside and tag in FRAME
+        self.named = not words.isdisjoint(NEVER_WORDS) or not self.inside and not words.isdisjoint(FRAME_WORDS)
+
+    def may_be_template(self) -> bool:
+        return not (self.inside or self.around or self.tag in ("html", "body", "head") or self.tag in RAW or self.tag in INLINE)
 
 
 def parts_of(page: str) -> tuple[list[Element], list[tuple[Element, int, int, bool]]]:
@@ -112,17 +116,16 @@ def _hash(text: str) -> int:
 def subtrees(page: str) -> Iterator[tuple[Element, int]]:
     """Elements that could be template, with the hash of their source."""
     for element in parts_of(page)[0]:
-        if not (element.inside or element.around or element.tag in ("html", "body", "head") or element.tag in RAW):
+        if element.may_be_template():
             yield element, _hash(page[element.start:element.end])
 
 
 def main_text(page: str, template: set[int]) -> str:
     """The text of a page without unwanted elements and those whose hash is in ``template``."""
     elements, texts = parts_of(page)
-    if template:
-        for element in elements:
-            if element.parent.unwanted or not (element.inside or element.around) and _hash(page[element.start:element.end]) in template:
-                element.unwanted = True
+    for element in elements:  # parents come first
+        element.unwanted |= element.parent.unwanted or element.named or (
+            bool(template) and element.may_be_template() and _hash(page[element.start:element.end]) in template)
     blocks = [[]]
     for element, start, end, new_block in texts:
         if new_block:
@@ -137,22 +140,25 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]*)", 1))
 
 
-def template_subtrees(pages: DataFrame, url: str = "url", page: str = "html", min_pages: int = MIN_PAGES) -> DataFrame:
+def template_subtrees(pages: DataFrame, url: str = "url", page: str = "html", min_pages: int = MIN_PAGES, share: float = SHARE) -> DataFrame:
     """``host`` and ``template``, the hashes of subtrees that recur on its pages."""
 
     def listed(texts: pa.Array) -> list[pa.Array]:
         pages = [t or "" for t in texts.to_pylist()]
-        return [pa.array([_hash(p) for p in pages]), pa.array([list({h for _, h in subtrees(p)}) for p in pages], pa.list_(pa.int64()))]
+        return [pa.array([_hash(p) for p in pages]), pa.array([[None, *{h for _, h in subtrees(p)}] for p in pages], pa.list_(pa.int64()))]
 
     found = annotate(pages, page, [url], lambda: listed, "page bigint, subtrees array<bigint>")
-    return (found.select(F.coalesce(host_of(F.col(f"kept.{url}")), F.lit("")).alias("host"), "page", F.explode("subtrees").alias("subtree"))
-            .groupBy("host", "subtree").agg(F.count_distinct("page").alias("n")).where(F.col("n") >= min_pages)
+    counts = saved(found.select(F.coalesce(host_of(F.col(f"kept.{url}")), F.lit("")).alias("host"), "page", F.explode("subtrees").alias("subtree"))
+                   .groupBy("host", "subtree").agg(F.count_distinct("page").alias("n")).where(F.col("n") >= min_pages), "subtree-counts")
+    hosts = counts.where("subtree IS NULL").select("host", F.col("n").alias("pages"))  # every page has the null subtree
+    return (counts.where("subtree IS NOT NULL").join(hosts, "host").where(F.col("n") >= share * F.col("pages"))
             .groupBy("host").agg(F.collect_list("subtree").alias("template")))
 
 
-def extract_text(pages: DataFrame, keep: list[str], url: str = "url", page: str = "html", min_pages: int = MIN_PAGES) -> DataFrame:
+def extract_text(pages: DataFrame, keep: list[str], url: str = "url", page: str = "html", min_pages: int = MIN_PAGES,
+                 share: float = SHARE) -> DataFrame:
     """``kept`` (the columns ``keep``) and ``text``, the main text of each page."""
-    template = saved(template_subtrees(pages, url, page, min_pages), "site-templates")
+    template = saved(template_subtrees(pages, url, page, min_pages, share), "site-templates")
     rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.col(page).alias("page"),
                         F.coalesce(host_of(F.col(url)), F.lit("")).alias("host")).join(template, "host", "left")
 

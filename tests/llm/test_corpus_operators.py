@@ -185,6 +185,14 @@ def test_page_text_without_template(spark):
     assert found[3] == "T & U\nText 3 goes on x" and found[20] == "" and found[21] == "plain < text"
 
 
+def test_template_is_a_share_of_the_pages_of_a_host(spark):
+    page = "<body><div>Our menu</div><p>Text {} is <b>not</b> long</p>{}</body>"
+    pages = [(i, "http://large/x", page.format(i, "<p>Said twelve times</p>" * (i < 12))) for i in range(100)]
+    pages += [(i, "http://small/x", page.format(i, "")) for i in range(100, 104)]
+    found = {r.kept.i: r.text for r in page_text.extract_text(spark.createDataFrame(pages, "i int, url string, html string"), ["i"]).collect()}
+    assert found[3] == "Text 3 is not long\nSaid twelve times" and found[50] == "Text 50 is not long" and found[101] == "Text 101 is not long"
+
+
 def test_token_counts_equal_a_unigram_tokenizer():
     from tokenizers import Tokenizer, models
     pieces = {"▁": -1.0, "a": -1.0, "aa": -2.0, "aaa": -3.0, "b": -2.0, "ab": -3.0, "ba": -3.0, "▁a": -2.0}
