@@ -4,7 +4,7 @@ Subtrees of block elements are hashed on every page and counted for each host. T
 of a host's different pages, and on ``MIN_PAGES`` at least, are template (menus, notices, footers) and are deleted from its
 pages. Subtrees inside an ``article`` or ``main`` element, and those around one, are never template, because articles quote
 each other. Elements whose tag or class says that they are no text of the page (scripts, forms, adverts, comments) go on
-every page.
+every page; the class doesn't count for elements around an ``article`` or ``main``, which it describes as a layout.
 
 The text keeps all else: references are decoded, white space within a block becomes one space, and blocks are joined by
 line feeds. Null, empty and text-free pages have an empty text. Copies of a page count as one page, so they can't make
@@ -124,7 +124,7 @@ def main_text(page: str, template: set[int]) -> str:
     """The text of a page without unwanted elements and those whose hash is in ``template``."""
     elements, texts = parts_of(page)
     for element in elements:  # parents come first
-        element.unwanted |= element.parent.unwanted or element.named or (
+        element.unwanted |= element.parent.unwanted or element.named and not element.around or (
             bool(template) and element.may_be_template() and _hash(page[element.start:element.end]) in template)
     blocks = [[]]
     for element, start, end, new_block in texts:

@@ -193,6 +193,11 @@ def test_template_is_a_share_of_the_pages_of_a_host(spark):
     assert found[3] == "Text 3 is not long\nSaid twelve times" and found[50] == "Text 50 is not long" and found[101] == "Text 101 is not long"
 
 
+def test_layout_classes_around_an_article():
+    page = '<div class="content-sidebar-wrap"><article><p>Story</p><p class="ad">Buy</p></article><div class="sidebar">Links</div></div>'
+    assert page_text.main_text(page, set()) == "Story"
+
+
 def test_token_counts_equal_a_unigram_tokenizer():
     from tokenizers import Tokenizer, models
     pieces = {"▁": -1.0, "a": -1.0, "aa": -2.0, "aaa": -3.0, "b": -2.0, "ab": -3.0, "ba": -3.0, "▁a": -2.0}
