@@ -3,7 +3,7 @@
 The kernel of two words sums over the sequences of four letters that both have in this order, each damped by the stretch it
 covers (``DECAY`` for each character). So an insult is recognised with other characters put between its letters, with
 letters missing and with other endings. Look-alike digits are read as letters, and a row of single characters
-("i d i o t") as one word.
+("i d i o t") as one word. An edge sign before and after each word counts as a letter, so short words have sequences too.
 
 The machine is fitted on the words of at most ``SAMPLE`` labelled documents of each class: words that mark toxic
 documents against words of clean ones. Nyström landmarks, a spread-out choice of those words, stand for the kernel's
@@ -37,8 +37,9 @@ REACH = 8
 LETTERS = 32
 LOWEST = -4.0
 
-#: Letters a to z are 0 to 25, bytes of other alphabets share 26 to 31, and all other characters are passed over (-1).
-_LETTER = np.array([b - 97 if 97 <= b <= 122 else 26 + b % 6 if b >= 128 else {48: 14, 49: 8, 51: 4, 52: 0, 53: 18, 64: 0, 36: 18}.get(b, -1)
+#: Letters a to z are 0 to 25, bytes of other alphabets share 26 to 30, 31 is a word's edge; other characters are passed over (-1).
+EDGE = 31
+_LETTER = np.array([b - 97 if 97 <= b <= 122 else 26 + b % 5 if b >= 128 else {48: 14, 49: 8, 51: 4, 52: 0, 53: 18, 64: 0, 36: 18}.get(b, -1)
                     for b in LOWER.tolist()], np.int64)
 
 
@@ -53,12 +54,19 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return data, words.start[first], words.end[np.append(first[1:], len(joined)) - 1] if len(first) else first, words.row[first]
 
 
+def _edged(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The letters of each word between two edge signs, one word after the other, and the words' offsets."""
+    size = end - start + 2
+    offsets = np.concatenate([[0], np.cumsum(size)])
+    letters = _LETTER[data[np.repeat(start - 1 - offsets[:-1], size) + np.arange(offsets[-1])]]
+    letters[offsets[:-1]] = letters[offsets[1:] - 1] = EDGE
+    return letters, offsets
+
+
 def _distinct(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The letters of each different word, one word after the other, the words' offsets, and which word each span is."""
     _, first, which = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
-    size = end[first] - start[first]
-    offsets = np.concatenate([[0], np.cumsum(size)])
-    return _LETTER[data[np.repeat(start[first] - offsets[:-1], size) + np.arange(offsets[-1])]], offsets, which
+    return *_edged(data, start[first], end[first]), which
 
 
 def _sequences(letters: np.ndarray, offsets: np.ndarray):
@@ -78,7 +86,7 @@ def _sequences(letters: np.ndarray, offsets: np.ndarray):
 def _entries(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word, code and damping of all sequences, scaled so that each word has length 1: products over codes are the kernel."""
     data, bounds = buffer_of(pa.array(words, pa.large_string()))
-    found = list(_sequences(_LETTER[data], bounds))
+    found = list(_sequences(*_edged(data, bounds[:-1], bounds[1:] - 1)))
     key = np.concatenate([word * LETTERS ** 4 + code for word, code, _ in found])
     key, where = np.unique(key, return_inverse=True)
     value = np.bincount(where, np.concatenate([np.full(len(word), damping) for word, _, damping in found]))

@@ -151,6 +151,15 @@ def test_toxic_words_with_gaps():
     assert margins[:4].min() > machine.margins(pa.array(clean)).max() and margins[:4].min() > margins[4:].max()
 
 
+def test_short_insults_have_sequences():
+    import pyarrow as pa
+    rng = random.Random(3)
+    clean = ["".join(rng.choice("aeioulmnrst") for _ in range(rng.randint(2, 9))) for _ in range(300)]
+    machine = toxicity.fit_machine({"zug": 9, "wipk": 9}, clean)  # invented insults
+    margins = machine.margins(pa.array(["you zug", "z.u.g", "wpk", *clean]))
+    assert margins[:3].min() > margins[3:].max()
+
+
 def test_toxicity_does_not_depend_on_the_share_of_the_sample(spark):
     rng = random.Random(4)
     name = lambda: "".join(rng.choice("aeioulmnrst") for _ in range(rng.randint(4, 8)))
