@@ -4,7 +4,8 @@ Text is read as a unigram tokenizer reads it: every word that white space separa
 that cover it are those with the greatest sum of scores. An Aho-Corasick automaton lists the pieces that end at each
 character; dynamic programming keeps only the best score and its number of pieces for each end. Of equal sums the one
 whose last piece is longer wins. A character that no piece covers alone may be an unknown piece, scored
-``UNKNOWN_PENALTY`` below the worst piece; neighbouring unknown characters count as one.
+``UNKNOWN_PENALTY`` below the worst piece; neighbouring unknown characters count as one. If the vocabulary has a piece for
+each byte, an unknown character counts as its UTF-8 bytes instead.
 
 Pieces never reach over white space, so a word is counted once in each task and looked up when it comes again.
 Null, empty and blank texts have no tokens.
@@ -23,20 +24,28 @@ from cohortkit.llm.text import NOT_SPACE, annotate, buffer_of, words_of
 
 UNKNOWN_PENALTY = 10.0
 REMEMBERED = 500_000
+BYTES = {f"<0x{b:02X}>" for b in range(256)}
 
 
 def vocabulary_of(path: str) -> dict[str, float]:
-    """Ordinary pieces of a SentencePiece file. Merge ranks, which aren't scores, become log-probabilities by Zipf's law."""
+    """Ordinary and byte pieces of a SentencePiece file.
+
+    Merge ranks, which aren't scores, become log-probabilities by Zipf's law. Byte pieces have the score 0, which isn't used.
+    """
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     ordinary = [i for i in range(model.get_piece_size())
                 if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
-    return {model.id_to_piece(i): -math.log(2 + rank) for rank, i in enumerate(ordinary)}
+    pieces = {model.id_to_piece(i): 0.0 for i in range(model.get_piece_size()) if model.is_byte(i)}
+    return pieces | {model.id_to_piece(i): -math.log(2 + rank) for rank, i in enumerate(ordinary)}
 
 
 class Counter:
     def __init__(self, pieces: dict[str, float]):
+        self.has_bytes = BYTES <= pieces.keys()
+        if self.has_bytes:
+            pieces = {piece: score for piece, score in pieces.items() if piece not in BYTES}
         self.automaton = ahocorasick.Automaton()
         for piece, score in pieces.items():
             self.automaton.add_word(piece, (len(piece), score))
@@ -55,7 +64,7 @@ class Counter:
             for end in range(done + 1, to + 1):
                 if text[end - 1] not in self.single and score[end - 1] + self.unknown > score[end]:
                     score[end] = score[end - 1] + self.unknown
-                    count[end] = count[end - 1] + (not open_end[end - 1])
+                    count[end] = count[end - 1] + (len(text[end - 1].encode()) if self.has_bytes else not open_end[end - 1])
                     open_end[end] = True
 
         for last, (size, own) in self.automaton.iter(text):

@@ -216,6 +216,17 @@ def test_token_counts_equal_a_unigram_tokenizer():
         assert counter.pieces(word) == len(model.encode("▁" + word).ids)
 
 
+def test_uncovered_characters_count_as_bytes():
+    from tokenizers import Tokenizer, models
+    pieces = {f"<0x{b:02X}>": -9.0 for b in range(256)} | {"▁": -1.0, "a": -1.0, "ab": -3.0, "▁a": -2.0}
+    model, rng = Tokenizer(models.Unigram([("<unk>", -3.0), *pieces.items()], 0, True)), random.Random(1)
+    counter = token_counts.Counter(pieces)
+    assert counter.pieces("语") == 4
+    for _ in range(300):
+        word = "".join(rng.choice("aabzé语😀") for _ in range(rng.randint(1, 10)))
+        assert counter.pieces(word) == len(model.encode("▁" + word).ids)
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert similarity_join.similar_documents(none).count() == 0
