@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import benchmark_overlap, language_model, line_dedup, line_quality, page_text, similarity_join, source_mix, storage, token_counts, toxicity, warc
+from cohortkit.llm import benchmark_overlap, language_model, line_dedup, line_quality, page_text, periodic_runs, similarity_join, source_mix, storage, token_counts, token_store, toxicity, warc, whitening
 from cohortkit.sources.results import new_run_folder
 
 
@@ -90,3 +90,39 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     number = lambda name: F.when(F.col(name) != "", F.col(name)).cast("bigint")
     return found.select(number("id").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
                         F.col("type").alias("record_type"), number("refers_to").alias("refers_to"))
+
+
+def stored_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None, end: int = 2) -> DataFrame:
+    """Write the token ids of all documents and list the documents read back; by default with a tokenizer of TOKENIZER_DIR."""
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        model = file.read()
+    store = new_run_folder(spark, "token-store")
+    token_store.write_tokens(spark.read.parquet(f"{folder}/documents.parquet"), store, model, end)
+    return token_store.read_tokens(spark, store).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's place along the eight leading components, in units of the spread there."""
+    vectors = whitening.usable_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), ["vec_id"], "embedding")
+    fit = whitening.fit_whitening(vectors, 8)
+    if fit is None:
+        return vectors.where("false").selectExpr("kept.vec_id", "0 AS component", "0L AS n", "0L AS deviation", "0D AS whitened",
+                                                 "0D AS explained", "0D AS identity_error")
+    shares = F.array(*[F.lit(float(v)) for v in fit.variances / fit.total_variance])
+    return whitening.whiten(vectors, fit).select("kept.vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fit.n).cast("bigint").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("place")).alias("explained"), F.lit(fit.identity_error).alias("identity_error"))
+
+
+def repetition_digest(docs: DataFrame) -> DataFrame:
+    """Periodic runs of each text: their number, the longest one, and digests of all runs and of the text without repetitions."""
+    found = periodic_runs.periodic_runs(docs, ["doc_id"])
+    longest = F.element_at(F.array_sort("runs", lambda a, b: F.when(a["length"] != b["length"], b["length"] - a["length"])
+                                        .when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["period"] - b["period"]).cast("int")), 1)
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")))
+    return found.select("kept.doc_id", F.size("runs").cast("bigint").alias("n_runs"), F.when(F.size("runs") > 0, longest).alias("longest"),
+                        F.sha2(F.concat_ws("", F.transform(lines, lambda line: F.concat(line, F.lit("\n")))), 256).alias("runs_sha256"),
+                        F.sha2("collapsed", 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", "longest.start", "longest.length", "longest.period",
+        F.floor(F.lit(1000) * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
