@@ -77,6 +77,25 @@ def route_codesets(codeset: DataFrame) -> DataFrame:
     return codeset.sparkSession.createDataFrame(routes, routed.schema)
 
 
+def route_by_crosswalk(codeset: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Like ``route_codesets``, but a crosswalk (codetype, table, pcornet_vocab_type) alone decides domain and tag.
+
+    Raises ``UnknownCodeTypeError`` naming every code type that the crosswalk lacks, or routes to a table that holds no
+    coded events, and ``ValueError`` for types that it routes in two ways.
+    """
+    counted = (codeset.where(F.col("codetype").isNotNull() & F.col("code").isNotNull())
+               .groupBy("codetype").agg(F.count_distinct("code").cast("long").alias("n_codes")))
+    ways = crosswalk.groupBy("codetype").agg(F.collect_set(F.struct(
+        F.col("table").alias("domain"), F.coalesce("pcornet_vocab_type", F.lit("")).alias("vocab_tag"))).alias("ways"))
+    routed = counted.join(ways, "codetype", "left").select("codetype", "ways", "n_codes").collect()  # a row for each code type
+    if lacking := sorted(r.codetype for r in routed if not r.ways or r.ways[0].domain not in DOMAIN_BY_PREFIX.values()):
+        raise UnknownCodeTypeError(f"code types without a table in the crosswalk: {', '.join(lacking)}")
+    if unclear := sorted(r.codetype for r in routed if len(r.ways) > 1):
+        raise ValueError(f"code types with several routes in the crosswalk: {', '.join(unclear)}")
+    return codeset.sparkSession.createDataFrame([(r.codetype, *r.ways[0], r.n_codes) for r in routed],
+                                                "codetype string, domain string, vocab_tag string, n_codes long")
+
+
 class CodeSet:
     """A code set, held as a DataFrame ``(codetype, code)``.
 

@@ -47,21 +47,31 @@ def unified_events(source, domains: list[EventDomain] = UNIFIED_DOMAINS, collaps
             .select("domain", "source_id", "patid", "encounterid", "code", "vocabulary", "event_date", "enc_type"))
 
 
+def _event_table(codetype: str, domain: str) -> str:
+    """The table that a code type is matched in; medication types name theirs by prefix."""
+    if domain != "medication":
+        return domain
+    if codetype[:2] not in MEDICATION_SOURCES:
+        raise ValueError(f"medication code types start with {', '.join(MEDICATION_SOURCES)}: {codetype}")
+    return MEDICATION_SOURCES[codetype[:2]].name
+
+
 def match_codeset_table(source, codesets: DataFrame, routes: DataFrame) -> DataFrame:
     """Events of ``source`` matched to every code set (codeset, codetype, code) that lists their code, each once.
 
     ``routes`` (codetype, domain, vocab_tag) says where a code type is looked
     up; medication types match in their own drug table. The code ``*`` stands
-    for every code of the type's vocabulary, and a death type for every
-    death. Codes are matched before repeated rows are removed, so only
-    matched events are shuffled.
+    for every row of the type's vocabulary, and a death type for every
+    death. Each event table is read once. Codes are matched before repeated
+    rows are removed, so only matched events are shuffled.
     """
-    types = {r.codetype: r.domain for r in routes.select("codetype", "domain").collect()}
     by_table: dict[str, list[str]] = {}
-    for codetype, domain in types.items():
-        table = MEDICATION_SOURCES[codetype[:2]].name if domain == "medication" else domain
-        by_table.setdefault(table, []).append(codetype)
+    for r in routes.select("codetype", "domain").collect():
+        by_table.setdefault(_event_table(r.codetype, r.domain), []).append(r.codetype)
+    if not by_table:
+        raise ValueError("no code sets to match")
     wanted = codesets.join(routes.select("codetype", "vocab_tag"), "codetype").select("codeset", "codetype", "code", "vocab_tag")
+    whole_types = {r.codetype for r in wanted.where(F.col("code") == "*").select("codetype").distinct().collect()}
     columns = ["codeset", "domain", "source_id", "patid", "code", "event_date"]
     matched = []
     for table, codetypes in sorted(by_table.items()):
@@ -73,14 +83,16 @@ def match_codeset_table(source, codesets: DataFrame, routes: DataFrame) -> DataF
             matched.append(deaths.join(own.select("codeset", F.lit(table).alias("domain")).distinct(), "domain").select(columns))
             continue
         events = unified_events(source, [PCORNET_DOMAINS[table]], collapse_repeats=False)
-        listed = own.where(F.col("code") != "*").select("codeset", "code").distinct()
-        matched.append(events.join(listed, "code").select(columns))
-        part = "vocabulary" if table in TAGGED_TABLES else "domain"
-        whole = own.where(F.col("code") == "*").select(
-            "codeset", (F.col("vocab_tag") if part == "vocabulary" else F.lit(table)).alias(part)).distinct()
-        matched.append(events.where(F.col("code").isNotNull()).join(whole, part).select(columns))
-    if not matched:
-        raise ValueError("no code sets to match")
+        listed = own.where(F.col("code") != "*").groupBy("code").agg(F.collect_set("codeset").alias("_sets"))
+        if whole_types.isdisjoint(codetypes):
+            found = events.join(listed, "code")
+        else:
+            part = "vocabulary" if table in TAGGED_TABLES else "domain"
+            whole = own.where(F.col("code") == "*").groupBy((F.col("vocab_tag") if part == "vocabulary" else F.lit(table)).alias(part)).agg(
+                F.collect_set("codeset").alias("_whole"))
+            sets = F.array_union(*[F.coalesce(c, F.array().cast("array<string>")) for c in ("_sets", "_whole")])
+            found = events.join(listed, "code", "left").join(whole, part, "left").withColumn("_sets", sets)
+        matched.append(found.withColumn("codeset", F.explode("_sets")).select(columns))
     return reduce(DataFrame.unionByName, matched).dropDuplicates(columns)
 
 

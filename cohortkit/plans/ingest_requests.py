@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators import summary as sm
-from cohortkit.operators.codesets import CodeSet, route_codesets
+from cohortkit.operators.codesets import CodeSet, route_by_crosswalk, route_codesets
 from cohortkit.operators.criteria import validate_criterion_arguments
 from cohortkit.operators.events import match_codeset_table
 from cohortkit.operators.validation import VALIDATED_TABLES, validate_extract
 from cohortkit.plans import criteria_requests as cr
 from cohortkit.plans.covariate_requests import site_extract_source
 from cohortkit.sources.cdm import read_cdm_table
-from cohortkit.sources.codesets import load_codeset_directory
+from cohortkit.sources.codesets import load_codeset_directory, load_crosswalk
 from cohortkit.sources.results import new_run_folder, read_result_table, retain_table, write_results_csv
 
 DEMOGRAPHIC_OUTPUT = ["patid", "birth_date", "sex", "hispanic", "race", "pat_pref_language_spoken", "raw_sex"]
@@ -67,11 +67,13 @@ RETAINED_COHORT_SQL = "SELECT DISTINCT patid FROM diagnosis WHERE dx = 'I10'"
 def codeset_matches(spark: SparkSession, root, folder: str) -> DataFrame:
     """Events and patients per code set of a folder, each code set matched in its routed domain.
 
-    Every code type is routed first, so an unknown type fails before any event
-    table is scanned, and only tables that some code type needs are read.
+    The folder's crosswalk routes the code types, or their prefixes if it has
+    none. Every code type is routed first, so an unknown type fails before any
+    event table is scanned, and only tables that some code type needs are read.
     """
-    codesets = load_codeset_directory(spark, folder)
-    matched = match_codeset_table(cr.extract_source(spark, root), codesets, route_codesets(codesets))
+    codesets, crosswalk = load_codeset_directory(spark, folder), load_crosswalk(spark, folder)
+    routes = route_codesets(codesets) if crosswalk is None else route_by_crosswalk(codesets, crosswalk)
+    matched = match_codeset_table(cr.extract_source(spark, root), codesets, routes)
     return matched.groupBy("codeset", "domain").agg(F.count(F.lit(1)).alias("n_events"),
                                                     F.count_distinct("patid").alias("n_patients"))
 

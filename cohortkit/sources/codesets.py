@@ -3,7 +3,8 @@
 The whole folder is read in one scan; each row is tagged with its file name
 as the code-set name (``htn.csv``, or a folder ``htn.csv`` of part files as
 Spark writes it). Lookup maps kept in the same folder under reserved
-names are not code sets and are skipped. Codes are read as text, never
+names are not code sets and are skipped; the crosswalk among them says where
+each code type is matched. Codes are read as text, never
 inferred, so leading zeros survive.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortkit.operators.codesets import CodeSet
+from cohortkit.sources.results import read_if_present
 
 # File names (without .csv) that hold lookup maps or the crosswalk, not code sets.
 RESERVED_FILES = ["ses_map", "ruca_map", "state_map", "payer_type_primary_map", "cohort_names_map", "crosswalks"]
@@ -52,6 +54,18 @@ def load_codeset_directory(spark: SparkSession, folder: str) -> DataFrame:
     return _read_codes(spark, f"{folder.rstrip('/')}/*.csv").where(~F.col("codeset").isin(RESERVED_FILES))
 
 
+def load_crosswalk(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The folder's ``crosswalks.csv`` as (codetype, table, pcornet_vocab_type), all text; None if it has none."""
+    found = read_if_present(spark.read.options(**FILE_OPTIONS), "csv", f"{folder.rstrip('/')}/crosswalks.csv")
+    if found is None:
+        return None
+    named = found.toDF(*[c.strip().lower() for c in found.columns])
+    columns = ["codetype", "table", "pcornet_vocab_type"]
+    if missing := [c for c in columns if c not in named.columns]:
+        raise ValueError(f"the crosswalk of {folder} lacks columns: {', '.join(missing)}")
+    return named.select(columns).where(F.col("codetype").isNotNull())
+
+
 def load_codeset(spark: SparkSession, path: str, name: str | None = None) -> CodeSet:
     """One code-set file (or folder of part files) as a CodeSet."""
     return CodeSet(_read_codes(spark, path).select("codetype", "code"), None, name)
