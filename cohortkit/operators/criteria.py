@@ -124,22 +124,51 @@ def _separation_filter(min_separation: int) -> Column:
     return (a1 >= min_separation) & (b1 >= min_separation)
 
 
+#: Days in a block of the calendar; a block's covered days are the bits of one number.
+BLOCK_DAYS = 60
+
+
 def join_relative_window(df: DataFrame, cohort: DataFrame, lo, hi) -> DataFrame:
     """Keep rows inside any of the patient's cohort windows; each row at most once.
 
-    The cohort is first reduced to distinct (patient, bounds) rows, then
-    semi-joined on the patient with the range as a join condition.
+    With one relative bound, only the patient's widest window matters. With
+    two, the windows are laid over the calendar: for each patient and block of
+    days, one number says which days some window covers. A row looks up its
+    day there, so it meets one number however many windows the patient has.
+    """
+    day = F.unix_date("event_date")
+    if isinstance(lo, RelativeBound) and isinstance(hi, RelativeBound):
+        bounds = cohort.select("patid", F.unix_date(lo.expr()).alias("_lo"), F.unix_date(hi.expr()).alias("_hi")).where("_lo <= _hi")
+        block = lambda c: F.floor(c / BLOCK_DAYS).cast("int")
+        start = F.col("_block") * BLOCK_DAYS
+        first, last = F.greatest(F.col("_lo") - start, F.lit(0)), F.least(F.col("_hi") - start, F.lit(BLOCK_DAYS - 1))
+        one = F.lit(1).cast("long")
+        days = F.call_function("shiftleft", one, last + 1) - F.call_function("shiftleft", one, first)
+        covered = (bounds.distinct().withColumn("_block", F.explode(F.sequence(block(F.col("_lo")), block(F.col("_hi")))))
+                   .groupBy("patid", "_block").agg(F.bit_or(days).alias("_days")).alias("_b"))
+        return df.alias("_e").join(covered, (F.col("_e.patid") == F.col("_b.patid")) & (block(day) == F.col("_b._block"))
+                                   & (F.getbit("_b._days", F.pmod(day, F.lit(BLOCK_DAYS))) == 1), "left_semi")
+    widest = F.min(lo.expr()) if isinstance(lo, RelativeBound) else F.max(hi.expr())
+    inside = (F.col("_e.event_date") >= F.col("_b._bound")) if isinstance(lo, RelativeBound) else (F.col("_e.event_date") <= F.col("_b._bound"))
+    bounds = cohort.groupBy("patid").agg(widest.alias("_bound")).alias("_b")
+    return df.alias("_e").join(bounds, (F.col("_e.patid") == F.col("_b.patid")) & inside, "left_semi")
+
+
+def criterion_after_index(events: DataFrame, index: Column, wanted: Column, days: int, *, suffix: str, code_name: str) -> DataFrame:
+    """Each patient's first ``wanted`` event from the day of the first ``index`` event on, up to ``days`` later.
+
+    Both criteria are conditions on the same events, in the event shape, so
+    their table is read once; events are reduced to patient and day before a
+    patient's days meet. Gives the same rows as two criteria in a row, the
+    second with bounds relative to the first.
     """
-    cols = [F.col("patid")]
-    cond = F.col("_e.patid") == F.col("_b.patid")
-    if isinstance(lo, RelativeBound):
-        cols.append(lo.expr().alias("_lo"))
-        cond = cond & (F.col("_e.event_date") >= F.col("_b._lo"))
-    if isinstance(hi, RelativeBound):
-        cols.append(hi.expr().alias("_hi"))
-        cond = cond & (F.col("_e.event_date") <= F.col("_b._hi"))
-    bounds = cohort.select(*cols).distinct().alias("_b")
-    return df.alias("_e").join(bounds, cond, "left_semi")
+    day = (events.where((index | wanted) & F.col("event_date").isNotNull()).groupBy("patid", "event_date")
+           .agg(F.max(F.coalesce(index, F.lit(False))).alias("_is_index"), F.min(F.when(wanted, _ordering_key("first", 0))).alias("_key")))
+    first = F.min(F.when(F.col("_is_index"), F.col("event_date"))).over(Window.partitionBy("patid"))
+    picked = (day.withColumn("_first", first).where(F.col("_key").isNotNull() & F.datediff("event_date", "_first").between(0, days))
+              .groupBy("patid").agg(F.min("_key").alias("_key")))
+    return picked.select("patid", F.col("_key.p_enc").alias(f"encounterid_{suffix}"), F.col("_key.p_code").alias(f"{code_name}_{suffix}"),
+                         F.col("_key.k_date").alias(f"criterion_{suffix}_date"))
 
 
 def criterion_from_events(events: DataFrame, *, suffix: str, code_name: str, cohort: DataFrame | None = None,

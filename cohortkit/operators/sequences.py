@@ -12,8 +12,14 @@ of a table: range partitioning splits even that patient over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortkit.sources.results import materialize
 
@@ -93,3 +99,55 @@ def equal_count_bands(df: DataFrame, order: list[Column], bands: int, name: str
     band = F.when(pos <= big, F.floor((pos - 1) / (q + 1)) + 1).otherwise(
         rem + F.floor((pos - big - 1) / q) + 1)
     return positioned.withColumn(name, band.cast("int")).drop("_pos", "_total")
+
+
+def latest_before(events: DataFrame, anchors: DataFrame, key: str, event_order: list[str], anchor_date: str) -> DataFrame:
+    """The distinct (``key``, ``anchor_date``) of ``anchors`` that have an event on or before that date, with the last one.
+
+    ``event_order`` names the event's date and then the columns that decide between events of one date; the last in this
+    order wins. The event comes as the struct ``event`` of all its columns.
+
+    Events and anchors are sorted together, and each task goes through its range once, carrying the last event along, so
+    events are never joined to anchors and a key with very many events is spread over tasks. Where a range ends, its last
+    event is handed on: one row for each task, which the anchors at the start of later ranges look up.
+    """
+    date, *ties = event_order
+    order = [F.col(c) for c in ("k", "d", "is_anchor", *[f"t{i}" for i in range(len(ties))])]
+    known = events.where(F.col(key).isNotNull() & F.col(date).isNotNull()).select(
+        F.col(key).alias("k"), F.col(date).alias("d"), F.lit(False).alias("is_anchor"),
+        *[F.col(c).alias(f"t{i}") for i, c in enumerate(ties)], F.struct("*").alias("event"))
+    asked = anchors.where(F.col(key).isNotNull() & F.col(anchor_date).isNotNull()).select(
+        F.col(key).alias("k"), F.col(anchor_date).alias("d"), F.lit(True).alias("is_anchor")).distinct()
+    ranged = known.unionByName(asked, allowMissingColumns=True).repartitionByRange(*order).sortWithinPartitions(*order)
+
+    def carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, held = TaskContext.get().partitionId(), None
+        for batch in batches:
+            table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+            if not table.num_rows:
+                continue
+            is_anchor = table["is_anchor"].to_numpy()
+            keys = table["k"].combine_chunks().dictionary_encode().indices.to_numpy()
+            last = np.maximum.accumulate(np.where(is_anchor, -1, np.arange(len(is_anchor))))
+            found = (last >= 0) & (keys[last] == keys)
+            rows = np.flatnonzero(is_anchor)
+            batch = table.to_batches()[0]
+            yield answer(batch.take(pa.array(rows)), batch["event"].take(pa.array(last[rows], mask=~found[rows])), part)
+            if last[-1] >= 0:
+                held = batch.slice(last[-1], 1)
+        if held is not None:
+            yield answer(held, held["event"], part)
+
+    def answer(rows: pa.RecordBatch, event: pa.Array, part: int) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([rows["k"], rows["d"], rows["is_anchor"], event, pa.array(np.full(len(event), part))],
+                                          ["k", "d", "is_anchor", "event", "part"])
+
+    fields = {f.name: f for f in ranged.schema}
+    schema = T.StructType([*[fields[c] for c in ("k", "d", "is_anchor", "event")], T.StructField("part", T.LongType())])
+    passed = materialize(ranged.select("k", "d", "is_anchor", "event").mapInArrow(carry, schema))
+    handed = passed.where("NOT is_anchor").select("k", F.col("part").alias("from"), F.col("event").alias("handed"))
+    answers = passed.where("is_anchor")
+    open_ends = (answers.where("event IS NULL").join(F.broadcast(handed), "k").where(F.col("from") < F.col("part"))
+                 .groupBy("k", "d").agg(F.max_by("handed", "from").alias("event")))
+    settled = answers.where("event IS NOT NULL").select("k", "d", "event")
+    return settled.unionByName(open_ends).select(F.col("k").alias(key), F.col("d").alias(anchor_date), "event")

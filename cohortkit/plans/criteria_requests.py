@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators.codesets import CodeSet
-from cohortkit.operators.criteria import (RelativeBound, criterion_death, criterion_from_events, define_criteria,
-                                          domain_events, patient_event_summary)
+from cohortkit.operators.criteria import (RelativeBound, criterion_after_index, criterion_death, criterion_from_events,
+                                          define_criteria, domain_events, patient_event_summary)
 from cohortkit.operators.domains import DIAGNOSIS
 from cohortkit.sources.cdm import CdmSource
 
@@ -259,12 +259,10 @@ def criterion_random_event(spark: SparkSession, root, seed: int = 42) -> DataFra
 
 
 def criterion_relative_window(spark: SparkSession, root) -> DataFrame:
-    """Hypertension diagnoses within a year after each patient's own index date from the setting cohort."""
-    src = extract_source(spark, root)
-    index = criterion_diagnosis_setting(spark, src)
-    codes = CodeSet.from_pairs(spark, [("DX10", "I10")])
-    return define_criteria(src, codes, "post", cohort=index, start=RelativeBound("criterion_any_dx_date"),
-                           end=RelativeBound("criterion_any_dx_date", 365))
+    """First hypertension diagnosis within a year after each patient's own index date, that of the setting cohort."""
+    icd = F.col("vocabulary").isin("09", "10") & F.col("enc_type").isin(ICD_SETTINGS)
+    return criterion_after_index(domain_events(extract_source(spark, root), DIAGNOSIS), icd, F.col("code") == "I10", 365,
+                                 suffix="post", code_name="dx")
 
 
 HTN_WITHIN_YEAR_OF_INDEX_SQL = f"""

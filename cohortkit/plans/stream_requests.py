@@ -39,7 +39,6 @@ DISTINCT_DIAGNOSIS_SQL = "SELECT DISTINCT * FROM diagnosis"
 
 def refresh_setting_cohort(spark: SparkSession, root: str, target: str, checkpoint: str) -> DataFrame:
     """Keep each patient's first ICD-9/10 diagnosis in the four settings current as diagnosis files arrive."""
-    rf.use_rocksdb_state(spark)
     rows = diagnosis_stream(spark, root).where(F.col("dx_type").isin("09", "10") & F.col("enc_type").isin(ICD_SETTINGS))
     date = F.coalesce("dx_date", "admit_date")
     key = rf.first_event_key(date, [F.col("encounterid"), F.col("dx"), F.col("enc_type")],

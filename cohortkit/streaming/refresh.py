@@ -9,12 +9,10 @@ off without losing or doubling rows.
   rows are inserted like any other. The target alone decides, so a batch that
   runs again, or a load that starts over with a new checkpoint folder, neither
   doubles nor loses rows. One load may write to a target at a time.
-- ``refresh_first_events`` keeps each patient's earliest qualifying event: a
-  streaming aggregate holds one ordering struct per patient and emits the
-  patients whose event changed; each batch's changes are merged into the
-  retained cohort by patient. A change only ever moves a patient's event
-  earlier, so the cohort is the minimum over all changes and a replayed
-  batch cannot alter it.
+- ``refresh_first_events`` keeps each patient's earliest qualifying event: each
+  micro-batch is merged with the current version of the cohort into the next
+  one, so readers open one version, however many batches came before. The
+  target alone holds what is known, and no streaming state grows beside it.
 
 Both take the stream's source and target folders from the caller; a
 cluster should name folders on shared storage.
@@ -22,15 +20,14 @@ cluster should name folders on shared storage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortkit.sources.results import read_if_present
 
-STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 def event_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None,
                  fmt: str = "parquet", bytes_per_batch: str | None = None) -> DataFrame:
     """Rows of the files under ``path`` (a folder or a glob of files) as a stream, oldest files first.
@@ -45,18 +42,6 @@ def event_stream(spark: SparkSession, path: str, schema: T.StructType, files_per
     return reader.load(path)
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB, which spills to disk, so per-key state can exceed executor memory.
-
-    A provider the session already chose is left as it is; only the
-    in-memory default is replaced.
-    """
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, STATE_STORE_PROVIDER)
-
-
 def refresh_event_table(stream: DataFrame, key: str, target: str, checkpoint: str, available_now: bool = True):
     """Insert rows whose ``key`` is not in the Parquet table at ``target`` yet; a null key counts as one more key.
 
@@ -89,23 +74,44 @@ def first_event_key(date: Column, ties: list[Column], payload: list[tuple[str, C
 
 def refresh_first_events(events: DataFrame, key: Column, target: str, checkpoint: str,
                          available_now: bool = True):
-    """Maintain each patient's earliest event (``key`` an ordering struct) in the cohort at ``target``.
+    """Maintain each patient's earliest event (``key`` an ordering struct) in the versioned cohort at ``target``.
 
-    Each batch's changed patients are appended under ``target`` as one folder
-    per batch id; ``read_first_events`` merges them by patient.
+    Each batch is merged with the current version by patient and written as the
+    next one; a row of ``versions`` then points to it. A batch that runs again
+    changes nothing, as an earliest event stays the earliest. Superseded
+    versions are left to the retention rules of the folder's owner.
     """
-    per_patient = events.groupBy("patid").agg(F.min(key).alias("_event"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{target}/batch_id={batch_id}")
-
-    writer = (per_patient.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(merge))
+        changes, held = batch.select("patid", key.alias("_event")), _current_version(batch.sparkSession, target)
+        rows = changes if held is None else changes.unionByName(held)
+        name = uuid.uuid4().hex
+        rows.groupBy("patid").agg(F.min("_event").alias("_event")).write.parquet(f"{target}/cohort-{name}")
+        number = 1 + max((r.number for r in _versions(batch.sparkSession, target)), default=0)
+        batch.sparkSession.createDataFrame([(number, name)], VERSIONS).coalesce(1).write.mode("append").parquet(f"{target}/versions")
+
+    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+VERSIONS = "number long, name string"
+
+
+def _versions(spark: SparkSession, target: str) -> list[Row]:
+    """The newest entry of the versions' list; none before the first batch."""
+    found = read_if_present(spark.read.schema(VERSIONS), "parquet", f"{target}/versions")
+    return [] if found is None else found.orderBy(F.desc("number")).limit(1).collect()
+
+
+def _current_version(spark: SparkSession, target: str) -> DataFrame | None:
+    newest = _versions(spark, target)
+    return spark.read.parquet(f"{target}/cohort-{newest[0].name}") if newest else None
+
+
 def read_first_events(spark: SparkSession, target: str) -> DataFrame:
-    """The retained cohort: per patient, the earliest event over every merged change."""
-    changes = spark.read.parquet(target)
-    return changes.groupBy("patid").agg(F.min("_event").alias("_event"))
+    """The cohort's current version: each patient's earliest event. Other versions aren't read."""
+    current = _current_version(spark, target)
+    if current is None:
+        raise ValueError(f"no version of the cohort has been written to {target}")
+    return current

@@ -46,7 +46,7 @@ def test_patient_overlap(spark):
     held = {"a": range(0, 60_000), "b": range(40_000, 90_000), "c": range(200_000, 200_050), "d": range(200_040, 200_060)}
     rows = spark.createDataFrame([(k, v.start, v.stop) for k, v in held.items()], "place string, low int, high int").select(
         "place", F.explode(F.sequence("low", F.col("high") - 1)).alias("patid")).withColumn("patid", F.col("patid").cast("string"))
-    rows = rows.union(rows.where("place < 'c'")).union(spark.createDataFrame([(None, "1"), ("a", None)], rows.schema))
+    rows = rows.union(rows.where("place < 'c'")).union(spark.createDataFrame([(None, "1"), ("a", None)], "place string, patid string"))
     results = []
     for partitions in (3, 11):
         found = nw.patient_overlap(nw.patient_summaries(rows.repartition(partitions), "place", secret="s"), "place").collect()

@@ -69,3 +69,8 @@ def test_first_event_cohort_takes_late_earlier_rows(spark):
     deliver(late, 1)
     assert run() == {"p1": ("e1", dt.date(2019, 1, 1)), "p2": ("e5", dt.date(2021, 1, 2))}
     assert run() == {"p1": ("e1", dt.date(2019, 1, 1)), "p2": ("e5", dt.date(2021, 1, 2))}
+    files = rf.read_first_events(spark, f"{work}/cohort").inputFiles()
+    assert len({f.rsplit("/", 2)[-2] for f in files}) == 1
+    restarted = rf.refresh_first_events(rf.event_stream(spark, landing, schema, 1), key, f"{work}/cohort", f"{work}/other-checkpoint")
+    restarted.awaitTermination()
+    assert run() == {"p1": ("e1", dt.date(2019, 1, 1)), "p2": ("e5", dt.date(2021, 1, 2))}

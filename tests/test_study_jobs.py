@@ -21,8 +21,8 @@ from cohortkit.sources.results import release_table, retain_table, table_exists
 DRUG = "69338090029"
 
 
-@pytest.mark.parametrize("job,day", [(br.bmi_adult, "measure_date"), (br.asof_measurement, "measure_date"),
-                                     (sr.lab_value_trajectory, "d"), (cq.visit_type_counts, "admit_date")])
+@pytest.mark.parametrize("job,day", [(br.bmi_adult, "measure_date"), (sr.lab_value_trajectory, "d"),
+                                     (cq.visit_type_counts, "admit_date")])
 def test_rows_are_reduced_to_patient_and_day_before_the_join(spark, sf_small, job, day):
     plan = job(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(rf"Aggregate \[patid#\d+, {day}#\d+", plan.split("Join Inner", 1)[1])
