@@ -24,6 +24,8 @@ from cohortkit.llm.storage import saved
 from cohortkit.llm.text import annotate, buffer_of, lines_of, mix, span_hashes, within, words_of
 
 MIN_CHARS = 10
+#: Least share of a document's text that must be left of it.
+LEAST_LEFT = 0.5
 BATCHES = 4
 FAN = 3
 KEY = ["key", "key2"]
@@ -113,7 +115,7 @@ def _without(texts: pa.Array, drop: pa.Array, min_chars: int) -> list[pa.Array]:
     size = np.concatenate([[0], np.cumsum(stay)])[bounds].astype(np.int32)
     valid = None if not texts.null_count else pa.array(np.asarray(texts.is_valid())).buffers()[1]
     text = pa.StringArray.from_buffers(len(texts), pa.py_buffer(size), pa.py_buffer(data[stay]), valid)
-    return [text, pa.array(np.diff(lines.first)), pa.array(n)]
+    return [text, pa.array(np.diff(lines.first)), pa.array(n), pa.array(np.diff(bounds) - 1)]
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS,
@@ -124,16 +126,18 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     keys = saved(found.select(F.col(f"kept.{doc_id}").alias("doc_id"), F.inline("keys")), "line-keys")
     cuts = docs.agg(F.percentile_approx(doc_id, [i / batches for i in range(1, batches)])).first()[0] or []
     runs, dropped = KeyRuns(spark), []
-    for low, high in zip([None, *cuts], [*cuts, None]):
-        inside = F.lit(True) if low is None else F.col("doc_id").isNull() | (F.col("doc_id") > low)
-        batch = keys.where(inside if high is None else inside & (F.col("doc_id") <= high))
-        held = batch.groupBy(*KEY).agg(F.min("doc_id").alias("holder"), F.count("*").alias("n"))
-        held = saved(runs.known(held), "line-holders")
-        gone = held.where("known OR n > 1").drop("n")
-        dropped.append(saved(batch.join(gone, KEY).where("known OR NOT doc_id <=> holder").select("doc_id", *KEY), "lines-dropped"))
-        if high is not None:
-            runs.add(held.where("NOT known").select(*KEY))
-    runs.release()
+    try:
+        for low, high in zip([None, *cuts], [*cuts, None]):
+            inside = F.lit(True) if low is None else F.col("doc_id").isNull() | (F.col("doc_id") > low)
+            batch = keys.where(inside if high is None else inside & (F.col("doc_id") <= high))
+            held = batch.groupBy(*KEY).agg(F.min("doc_id").alias("holder"), F.count("*").alias("n"))
+            held = saved(runs.known(held), "line-holders")
+            gone = held.where("known OR n > 1").drop("n")
+            dropped.append(saved(batch.join(gone, KEY).where("known OR NOT doc_id <=> holder").select("doc_id", *KEY), "lines-dropped"))
+            if high is not None:
+                runs.add(held.where("NOT known").select(*KEY))
+    finally:
+        runs.release()
     rows = dropped[0]
     for more in dropped[1:]:
         rows = rows.union(more)
@@ -142,17 +146,21 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def drop_repeated_lines(docs: DataFrame, keep: list[str], doc_id: str = "doc_id", text: str = "text",
                         min_chars: int = MIN_CHARS, batches: int = BATCHES) -> DataFrame:
-    """``kept`` (the columns ``keep``), the remaining ``text``, ``n_lines`` before and ``n_dropped``."""
+    """``kept`` (the columns ``keep``), the remaining ``text``, ``n_lines`` and ``bytes_before`` that, and ``n_dropped``."""
     drop = repeated_lines(docs, doc_id, text, min_chars, batches).withColumnRenamed("doc_id", "drop_id")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.col(doc_id).alias("id"),
                        F.col(text).alias("text")).join(drop, F.col("id").eqNullSafe(F.col("drop_id")), "left")
     found = annotate(rows, "text", ["row"], lambda: lambda texts, drop: _without(texts, drop, min_chars),
-                     "text string, n_lines bigint, n_dropped bigint", ("drop",))
-    return found.select(F.col("kept.row").alias("kept"), "text", "n_lines", "n_dropped")
+                     "text string, n_lines bigint, n_dropped bigint, bytes_before bigint", ("drop",))
+    return found.select(F.col("kept.row").alias("kept"), "text", "n_lines", "n_dropped", "bytes_before")
 
 
 def with_unique_lines(docs: DataFrame, text: str = "text", **options) -> DataFrame:
-    """Documents with their own columns and without repeated lines; those left without any word go."""
+    """Documents with their own columns and without repeated lines.
+
+    A document that loses more than half of its text is a copy of earlier ones with some changes. It goes as a whole, as
+    what is left of it are scraps.
+    """
     found = drop_repeated_lines(docs, [c for c in docs.columns if c != text], text=text, **options)
-    found = found.where(r"n_dropped = 0 OR text RLIKE '[^\\x20\\x09-\\x0D]'")
+    found = found.where(f"n_dropped = 0 OR octet_length(text) >= {LEAST_LEFT} * bytes_before AND text RLIKE '[^\\\\x20\\\\x09-\\\\x0D]'")
     return found.select(*[F.col("text").alias(c) if c == text else F.col(f"kept.`{c}`") for c in docs.columns])

@@ -4,7 +4,8 @@ Subtrees of block elements are hashed on every page and counted for each host. T
 of a host's different pages, and on ``MIN_PAGES`` at least, are template (menus, notices, footers) and are deleted from its
 pages. Subtrees inside an ``article`` or ``main`` element, and those around one, are never template, because articles quote
 each other. Elements whose tag or class says that they are no text of the page (scripts, forms, adverts, comments) go on
-every page; the class doesn't count for elements around an ``article`` or ``main``, which it describes as a layout.
+every page; the class doesn't count for elements around an ``article`` or ``main``, which it describes as a layout. If
+``article`` and ``main`` elements hold most of a page's text, what stands beside them goes as well.
 
 The text keeps all else: references are decoded, white space within a block becomes one space, and blocks are joined by
 line feeds. Null, empty and text-free pages have an empty text. Copies of a page count as one page, so they can't make
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -27,8 +29,8 @@ from cohortkit.llm.text import annotate
 
 SHARE, MIN_PAGES = 0.3, 3
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|</(?![a-zA-Z])[^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|</(?![a-zA-Z])[^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""", re.S)
+NAMES = re.compile(r"""(?<![\w-])(?:class|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Elements whose content is no markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "xmp"}
@@ -36,7 +38,8 @@ EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
           "var", "wbr"}
-#: Elements and words in class, id or role that mark what isn't the page's text; the second pair only outside articles.
+#: Elements and words in class or role that mark what isn't the page's text; the second pair only outside articles. Inside
+#: them, a class counts only if it is such a word as a whole.
 NEVER_TEXT = {"head", "nav", "aside", "form", "button", "select", "dialog", "menu", "footer"} | RAW
 NEVER_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "sponsored", "promo", "comment", "comments", "disqus", "menu",
                "nav", "navbar", "navigation", "sidebar", "cookie", "cookies", "consent", "notice", "popup", "newsletter",
@@ -57,7 +60,8 @@ class Element:
         self.tag, self.start, self.end, self.parent = tag, start, -1, parent
         self.inside = tag in CONTENT or bool(parent and parent.inside)
         self.around = False
-        words = {w for m in NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())} \
+        apart = r"\s+" if self.inside else r"[^a-z]+"
+        words = {w for m in NAMES.finditer(attributes) for w in re.split(apart, (m[1] or m[2] or m[3] or "").lower())} \
             if "=" in attributes and tag not in ("html", "body") else set()
         self.unwanted = tag in NEVER_TEXT or not self.inside and tag in FRAME
         self.named = not words.isdisjoint(NEVER_WORDS) or not self.inside and not words.isdisjoint(FRAME_WORDS)
@@ -70,22 +74,28 @@ def parts_of(page: str) -> tuple[list[Element], list[tuple[Element, int, int, bo
     """The elements of a page, and its stretches of text: element, start, end, and whether a new block begins."""
     root = Element("", 0, None, "")
     at, here, elements, texts, new_block = 0, root, [], [], True
-    while found := MARKUP.search(page, at):
+    last, is_open = page.rfind(">") + 1, Counter()  # no tag ends after the last bracket
+    while found := MARKUP.search(page, at, last):
         if found.start() > at:
             texts.append((here, at, found.start(), new_block))
             new_block = False
         at, tag = found.end(), (found[2] or "").lower()
         if not tag:
+            if page.startswith("<!--", found.start()) and not found[0].endswith("-->"):
+                at = len(page)
+                break
             continue
         new_block |= tag not in INLINE
         if found[1]:
-            element = here
+            element = here if is_open[tag] else root
             while element is not root and element.tag != tag:
                 element = element.parent
             while element is not root and here is not element.parent:
+                is_open[here.tag] -= 1
                 here.end, here = at if here is element else found.start(), here.parent
             continue
         while here.tag in ENDS and tag in ENDS[here.tag]:
+            is_open[here.tag] -= 1
             here.end, here = found.start(), here.parent
         if tag == "br":
             texts.append((here, at, at, False))
@@ -101,6 +111,7 @@ def parts_of(page: str) -> tuple[list[Element], list[tuple[Element, int, int, bo
             up = here
             while up is not None and not up.around:
                 up.around, up = True, up.parent
+        is_open[tag] += 1
         here = element
     if at < len(page):
         texts.append((here, at, len(page), new_block))
@@ -126,11 +137,13 @@ def main_text(page: str, template: set[int]) -> str:
     for element in elements:  # parents come first
         element.unwanted |= element.parent.unwanted or element.named and not element.around or (
             bool(template) and element.may_be_template() and _hash(page[element.start:element.end]) in template)
+    wanted = [(element.inside, end - start) for element, start, end, _ in texts if not element.unwanted]
+    only_inside = 2 * sum(size for inside, size in wanted if inside) > sum(size for _, size in wanted)
     blocks = [[]]
     for element, start, end, new_block in texts:
         if new_block:
             blocks.append([])
-        if not element.unwanted:
+        if not element.unwanted and (element.inside or not only_inside):
             blocks[-1].append(html.unescape(page[start:end]) if end > start else " ")
     lines = (" ".join("".join(block).split()) for block in blocks)
     return "\n".join(line for line in lines if line)

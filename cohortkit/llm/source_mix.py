@@ -75,7 +75,7 @@ def solve(sizes: DataFrame, goals: DataFrame, max_rate: int = MAX_RATE) -> DataF
             F.sum(words * rate).alias("words"),
             F.sum(F.when(rate < max_rate, words * rate * F.col("size") / F.col("unit")).otherwise(0.0)).alias("slope"))
         over = F.col("words") > F.col("target")
-        newton = F.col("tilt") - F.log(F.col("words") / F.col("target")) * F.col("words") / F.col("slope")
+        newton = F.col("tilt") - F.try_divide(F.log(F.try_divide("words", "target")) * F.col("words"), F.col("slope"))
         low, high = F.when(over, F.col("low")).otherwise(F.col("tilt")), F.when(over, F.col("tilt")).otherwise(F.col("high"))
         safe = (F.coalesce(newton > F.col("next_low"), F.col("next_low").isNull() & newton.isNotNull())
                 & F.coalesce(newton < F.col("next_high"), F.col("next_high").isNull() & newton.isNotNull())
@@ -85,11 +85,12 @@ def solve(sizes: DataFrame, goals: DataFrame, max_rate: int = MAX_RATE) -> DataF
                  .withColumns({"next_low": low, "next_high": high})
                  .withColumn("next", F.when(safe, newton).otherwise(F.coalesce((F.col("next_low") + F.col("next_high")) / 2, wide)))
                  .withColumn("off", F.when(F.col("full") | F.col("words").isNull(), 0.0)
-                             .otherwise(F.abs(F.col("words") / F.col("target") - 1)))
+                             .otherwise(F.coalesce(F.abs(F.try_divide("words", "target") - 1), F.lit(0.0))))
                  .withColumn("tilt", F.when(F.col("off") <= TOLERANCE, F.col("tilt")).otherwise(F.col("next")))
                  .select("source", "source_size", "target", "unit", "full", "tilt", F.col("next_low").alias("low"),
                          F.col("next_high").alias("high"), "off"))
-    return state.select("source", "source_size", "target", "unit", "full", "tilt")
+    # Sums differ in their last digits from run to run; rounding keeps the copies the same.
+    return state.select("source", "source_size", "target", "unit", "full", F.round("tilt", 8).alias("tilt"))
 
 
 def _extra_bin(max_rate: int) -> Column:
@@ -135,9 +136,16 @@ def mix(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rate: int = MA
 
 def mixed_documents(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text",
                     weights: tuple[int, ...] = WEIGHTS, max_rate: int = MAX_RATE) -> DataFrame:
-    """The mix itself: each document as often as it is used, with its own columns and ``copy``, counted from 1."""
+    """The mix itself: each document as often as it is used, with its own columns and ``copy``, counted from 1.
+
+    If the documents have a column of that name, the new one is called ``copy_``.
+    """
     rows = docs.select(F.struct("*").alias("row"), F.col(source).alias("source"), F.col(doc_id).alias("key"),
                        word_count(F.col(text)).alias("size"))
     plan = plan_mix(saved(rows.drop("row"), "document-sizes"), weights, max_rate)
     used = with_copies(rows, plan, max_rate).where("copies > 0")
-    return used.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).select("row.*", "copy")
+    name = "copy"
+    while name in [c.lower() for c in docs.columns]:
+        name += "_"
+    return used.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("number")).select(
+        "row.*", F.col("number").alias(name))
