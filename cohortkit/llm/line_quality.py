@@ -6,7 +6,8 @@ finds the best labelling of the whole document. A document is kept when the coun
 at least ``MIN_CONTENT`` of its words.
 
 The field is fitted on the lines of at most ``SAMPLE`` documents with a quality label (those with the smallest hash of
-their id), where each line takes the label of its document. Everything else reads every whole text.
+their id), where each line takes the label of its document. Documents are joined in pairs for the fit, so the field also
+sees where content ends and boilerplate begins. Everything else reads every whole text.
 Null and empty texts have no words and fail the counting rules. Documents without a label, ids that several rows share
 and labels without a document do no harm; if no label can be used, the counting rules decide alone.
 """
@@ -14,6 +15,7 @@ and labels without a document do no harm; if no label can be used, the counting
 from __future__ import annotations
 
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -155,13 +157,13 @@ def fit_line_field(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, id_
         return [pa.ListArray.from_arrays(pa.array(text.lines.first * width, pa.int32()), pa.array(text.features().ravel()))]
 
     found = annotate(rows, text, [id_column], lambda: features, "features array<double>")
-    found = found.select(F.col(f"kept.{id_column}").alias("id"), "features").collect()
+    found = sorted(found.select(F.col(f"kept.{id_column}").alias("id"), "features").collect(), key=lambda r: (crc32(str(r.id).encode()), r.features))
     if not found:
         return None
     sizes = np.array([len(r.features) // width for r in found])
     label = np.repeat([int(quality[r.id] > 0) for r in found], sizes)
     return LineField.fit(np.concatenate([r.features for r in found]).reshape(-1, width),
-                         np.concatenate([[0], np.cumsum(sizes)]), label)
+                         np.concatenate([[0], np.cumsum(sizes)[1::2], [len(label)] * (len(sizes) % 2)]).astype(np.int64), label)
 
 
 def measure(texts: pa.Array, field: LineField | None) -> list[pa.Array]:

@@ -5,8 +5,8 @@ covers (``DECAY`` for each character). So an insult is recognised with other cha
 letters missing and with other endings. Look-alike digits are read as letters, and a row of single characters
 ("i d i o t") as one word. An edge sign before and after each word counts as a letter, so short words have sequences too.
 
-The machine is fitted on the words of at most ``SAMPLE`` labelled documents of each class: words that mark toxic
-documents against words of clean ones. Nyström landmarks, a spread-out choice of those words, stand for the kernel's
+The machine is fitted on the words of at most ``SAMPLE`` labelled documents of each class: the ``WORDS`` words that mark
+most toxic documents, against the ``WORDS`` most frequent words of clean ones and those that clean ones have most like insults. Nyström landmarks, a spread-out choice of those words, stand for the kernel's
 feature space. As the kernel is a scalar product over sequences, landmarks and weights fold into one table with a weight for
 each sequence, and a word is scored by adding up the weights of its sequences, whatever the number of landmarks. A text is as
 toxic as its most toxic word; a logistic curve fitted on the sample turns that margin into a score from 0 to 1. There each
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from cohortkit.llm.text import LOWER, NOT_SPACE, annotate, buffer_of, span_hashes, words_of
 
 SAMPLE = 4000
-WORDS = 4000
+WORDS = 1000
 LANDMARKS = 384
 DECAY = 0.5
 STEM = 5
@@ -83,15 +83,27 @@ def _sequences(letters: np.ndarray, offsets: np.ndarray):
             yield word[at], code[at], DECAY ** (distances[-1] - 3)
 
 
+def _merged(letters: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Word, code and summed damping of the different sequences of each word, and the words' lengths in the kernel's space."""
+    found = list(_sequences(letters, offsets))
+    key = np.concatenate([np.zeros(0, np.int64), *[word * LETTERS ** 4 + code for word, code, _ in found]])
+    key, where = np.unique(key, return_inverse=True)
+    value = np.bincount(where, np.concatenate([np.zeros(0), *[np.full(len(word), damping) for word, _, damping in found]]))
+    word, code = np.divmod(key, LETTERS ** 4)
+    return word, code, value, np.sqrt(np.bincount(word, value ** 2, len(offsets) - 1))
+
+
+def _lengths(letters: np.ndarray, offsets: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The lengths of some of the words."""
+    size = np.diff(offsets)[words]
+    own = np.concatenate([[0], np.cumsum(size)])
+    return _merged(letters[np.repeat(offsets[words] - own[:-1], size) + np.arange(own[-1])], own)[3]
+
+
 def _entries(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word, code and damping of all sequences, scaled so that each word has length 1: products over codes are the kernel."""
     data, bounds = buffer_of(pa.array(words, pa.large_string()))
-    found = list(_sequences(*_edged(data, bounds[:-1], bounds[1:] - 1)))
-    key = np.concatenate([word * LETTERS ** 4 + code for word, code, _ in found])
-    key, where = np.unique(key, return_inverse=True)
-    value = np.bincount(where, np.concatenate([np.full(len(word), damping) for word, _, damping in found]))
-    word, code = np.divmod(key, LETTERS ** 4)
-    length = np.sqrt(np.bincount(word, value ** 2, len(words)))
+    word, code, value, length = _merged(*_edged(data, bounds[:-1], bounds[1:] - 1))
     return word, code, value / length[word]
 
 
@@ -119,9 +131,17 @@ class ToxicWords:
                 total += np.bincount(word, self.table[code], len(total)) * damping
                 square += np.bincount(word, minlength=len(total)) * damping ** 2
             margin = np.where(square > 0, total / np.sqrt(np.maximum(square, 1e-6)) + self.bias, LOWEST)
-            own = np.maximum(margin[which], LOWEST)
-            last = np.lexsort((own, row))
-            last = last[np.append(row[last[1:]] != row[last[:-1]], True)]
+            exact = total <= 0
+            while True:
+                own = np.maximum(margin[which], LOWEST)
+                last = np.lexsort((own, row))
+                last = last[np.append(row[last[1:]] != row[last[:-1]], True)]
+                open_words = np.unique(which[last][~exact[which[last]]])
+                if not len(open_words):
+                    break
+                # A word's length is greater if sequences repeat in it; this only lowers its margin, so the worst words suffice.
+                margin[open_words] = total[open_words] / _lengths(letters, offsets, open_words) + self.bias
+                exact[open_words] = True
             best[row[last]] = own[last]
             for i in last:
                 names[row[i]] = LOWER[data[start[i]:end[i]]].tobytes().decode()
@@ -218,8 +238,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None
         surprise(F.col("all_bad"), F.col("all_good")) > least).where("all_bad > 4 * all_good")
     marks = words.join(stems, stem == F.col("stem"), "left").where("bad > 2 * good").where(
         F.col("stem").isNotNull() | (surprise(F.col("bad"), F.col("good")) > least))
-    toxic = {r.word: r.bad for r in marks.orderBy(F.desc("bad"), "word").limit(WORDS // 4).collect()}
-    clean = [r.word for r in words.where("good > 0 AND bad <= good").orderBy(F.desc("good"), F.xxhash64("word"), "word").limit(WORDS // 4).collect()]
+    toxic = {r.word: r.bad for r in marks.orderBy(F.desc("bad"), "word").limit(WORDS).collect()}
+    clean = [r.word for r in words.where("good > 0 AND bad <= good").orderBy(F.desc("good"), F.xxhash64("word"), "word").limit(WORDS).collect()]
     words.unpersist()
     if not toxic or not clean:
         rows.unpersist()
@@ -229,7 +249,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None
         worst = annotate(rows.where("NOT toxic"), "text", [], lambda machine=machine: lambda texts: [
             pa.array(x) for x in machine.worst_words(texts)], "margin double, word string")
         wrong = {r.word for r in worst.groupBy("word").agg(F.max("margin").alias("margin")).orderBy(
-            F.desc("margin"), "word").limit(WORDS // 4).collect()} - set(toxic) - {""}
+            F.desc("margin"), "word").limit(WORDS).collect()} - set(toxic) - {""}
         clean = sorted(wrong.union(clean))
         machine = fit_machine(toxic, clean)
     found = annotate(rows, "text", ["toxic"], lambda: lambda texts: [pa.array(machine.margins(texts))], "margin double").select("kept.toxic", "margin").collect()
