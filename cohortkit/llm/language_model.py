@@ -31,6 +31,8 @@ from cohortkit.llm.text import NOT_SPACE, annotate, buffer_of, mix, slices, word
 HEAD, TAIL, GROUP = 192, 64, 16
 STATE, WINDOW = 32, 32
 ROUNDS, SHARE = 4, 1 << 20
+#: Tokens after which training starts a new state, and bytes of text that are learnt from side by side.
+PIECE, LESSON = 512, 1 << 20
 FREQUENT = 1 << 17
 DISCOUNT = 0.5
 #: The end of a document among the word hashes.
@@ -137,8 +139,8 @@ class Network:
                 np.tanh(both, out=both)  # the logistic function is a tanh of half the input
                 gate, new = 0.5 * both[:, :STATE] + 0.5, both[:, STATE:]
                 old, state = state[:n], state[:n] + gate * (new - state[:n])
-                trace.append((begin[:n] + k, last, old, gate, new, state))
-            tokens, states = np.concatenate([t[0] for t in trace]), np.concatenate([t[5] for t in trace])
+                trace.append((begin[:n] + k, last, old, gate, new, state) if learn else (begin[:n] + k, state))
+            tokens, states = np.concatenate([t[0] for t in trace]), np.concatenate([t[-1] for t in trace])
             states = np.concatenate([states, np.ones((len(states), 1), np.float32)], axis=1)
             logs, slopes, to_state = self._next_classes(states, classes[tokens], learn)
             yield tokens, logs
@@ -183,15 +185,19 @@ class Network:
         """Backpropagation through the steps of one window, and an Adam step."""
         embed, recur = self.parameters[:2]
         grads = [np.zeros_like(embed), np.zeros_like(recur), *slopes]
-        stop, later = len(to_state), np.zeros((0, STATE), np.float32)
+        stop, later, inputs = len(to_state), np.zeros((0, STATE), np.float32), []
         for _, last, old, gate, new, _ in reversed(trace):
             own = to_state[stop - len(last):stop, :STATE].copy()
             own[: len(later)] += later
             stop -= len(last)
             both = np.concatenate([own * (new - old) * gate * (1 - gate), own * gate * (1 - new ** 2)], axis=1)
-            np.add.at(grads[0], last, both)
+            inputs.append((last, both))
             grads[1] += old.T @ both
             later = own * (1 - gate) + both @ recur.T
+        last, both = map(np.concatenate, zip(*inputs))
+        order = np.argsort(last.astype(np.int16), kind="stable")
+        starts = np.flatnonzero(np.diff(last[order], prepend=-1))
+        grads[0][last[order[starts]]] = np.add.reduceat(both[order], starts, axis=0)
         self.steps += 1
         rate = 0.01 / (1 + self.steps / 500)
         for p, g, (mean, square) in zip(self.parameters, grads, self.moments):
@@ -200,6 +206,11 @@ class Network:
             p -= rate * (mean / (1 - 0.9 ** self.steps)) / (np.sqrt(square / (1 - 0.99 ** self.steps)) + 1e-6)
 
 
+def pieces(first: np.ndarray) -> np.ndarray:
+    """The first tokens of all texts and, within long ones, of every ``PIECE`` tokens."""
+    return np.union1d(np.concatenate([np.arange(a, b, PIECE) for a, b in zip(first[:-1], first[1:])] or [first]), first)
+
+
 def train(docs: DataFrame, vocabulary, keep: list[str], text: str) -> Network:
     """Average, round by round, the parameters that tasks reach on their documents.
 
@@ -214,9 +225,9 @@ def train(docs: DataFrame, vocabulary, keep: list[str], text: str) -> Network:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, seen = Network([p.copy() for p in begin]), 0
             for batch in batches:
-                for part in slices(batch, "text", 4 << 20):
+                for part in slices(batch, "text", LESSON):
                     hashes, tail, first = tokens_of(part.column("text"))
-                    for tokens, _ in own.windows(vocabulary.value.look_up(hashes, tail)[1], first, learn=True):
+                    for tokens, _ in own.windows(vocabulary.value.look_up(hashes, tail)[1], pieces(first), learn=True):
                         seen += len(tokens)
             if seen:
                 yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([np.concatenate([p.ravel() for p in own.parameters])])],
