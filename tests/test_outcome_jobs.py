@@ -65,7 +65,8 @@ def test_cutting_a_stay_in_two_changes_nothing(spark, tmp_path):
     columns = "patid string, enc_type string, admit_date date, discharge_date date"
     whole = [("a", "IP", day(0), day(9)), ("a", "IP", day(39), day(40)), ("a", "IP", day(71), None), ("a", "AV", day(41), day(41)), ("b", "EI", day(3), day(1))]
     cut = [("a", "IP", day(0), day(4)), ("a", "EI", day(4), day(9)), *whole[1:]]
-    spark.createDataFrame([("a", "s"), ("b", "s")], "patid string, site string").write.parquet(f"{tmp_path}/demographic.parquet")
+    spark.createDataFrame([("a", "s"), ("b", "s")], "patid string, site string").selectExpr(
+        "*", "date'1980-01-01' AS birth_date", "'F' AS sex", "'N' AS hispanic", "'05' AS race").write.parquet(f"{tmp_path}/demographic.parquet")
     reports = []
     for name, rows in (("whole", whole), ("cut", cut)):
         spark.createDataFrame(rows, columns).withColumn("encounterid", F.lit("e")).write.parquet(f"{tmp_path}/{name}.parquet")
