@@ -13,8 +13,11 @@ order that their texts decide. An empty table gives a store without chunks.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +35,17 @@ BLOCK = 1 << 16
 #: Least token ids in a chunk, but for the last one of a task.
 CHUNK = 4 * BLOCK
 #: Words whose ids a Python process remembers.
-MOST_WORDS = 1 << 18
+MOST_WORDS = 1 << 19
+#: Words that are encoded in one piece.
+TOGETHER = 500
+
+
+class Numbers(dict):
+    """Numbers its keys in the order in which they are first asked for."""
+
+    def __missing__(self, key: bytes) -> int:
+        number = self[key] = len(self)
+        return number
 
 
 class WordEncoder:
@@ -43,31 +56,40 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.numbers: dict[bytes, int] = {}
-        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.numbers = Numbers()
+        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def learn(self, words: list[str]) -> None:
+        """Encode new words, many in one call; a token belongs to the word in which it starts."""
+        parts = [words[k:k + TOGETHER] for k in range(0, len(words), TOGETHER)]
+        ids, sizes = [self.ids], []
+        for part, found in zip(parts, self.tokenizer.encode_batch([" ".join(part) for part in parts], add_special_tokens=False)):
+            ends = np.cumsum(np.fromiter(map(len, part), np.int64, len(part)) + 1)
+            at = np.fromiter(map(itemgetter(0), found.offsets), np.int64, len(found))
+            ids.append(np.array(found.ids, np.uint32))
+            sizes.append(np.bincount(np.searchsorted(ends, at, side="right"), minlength=len(part)))
+        self.ids = np.concatenate(ids)
+        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))) if sizes else self.starts
 
     def encode(self, texts: list[bytes], end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each followed by ``end``, and how many each text has."""
         if len(self.numbers) > MOST_WORDS:
             self.forget()
-        numbers, known, each = self.numbers, len(self.numbers), []
-        for text in texts:
-            each.append(np.array([numbers.setdefault(word, len(numbers)) for word in text.split()] + [-1], np.int64))
-        new = [word.decode() for word in list(numbers)[known:]] if len(numbers) > known else []
-        found = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-        ends = self.ends[-1] + np.cumsum([len(ids) for ids in found], dtype=np.int64)
-        self.ids = np.concatenate([self.ids, *[np.array(ids, np.uint32) for ids in found]])
-        self.ends = np.concatenate([self.ends, ends])
-        words = np.concatenate(each)
-        ids, ends = np.append(self.ids, np.uint32(end)), np.append(self.ends, len(self.ids) + 1)
-        starts, sizes = ends[words - (words < 0)], np.diff(ends)[words]
+        known, split = len(self.numbers), [text.split() for text in texts]
+        counts = np.array([len(words) for words in split], np.int64)
+        words = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(split)), np.int64, counts.sum())
+        self.learn([word.decode() for word in islice(self.numbers, known, None)])
+        words = np.insert(words, np.cumsum(counts), len(self.numbers))  # the word after the last known one stands for ``end``
+        starts = np.append(self.starts, len(self.ids) + 1)
+        sizes = np.diff(starts)[words]
         total = np.concatenate([[0], np.cumsum(sizes)])
-        last = np.cumsum([len(e) for e in each])
-        return ids[np.repeat(starts - total[:-1], sizes) + np.arange(total[-1])], np.diff(total[last], prepend=0)
+        ids = np.append(self.ids, np.uint32(end))[np.repeat(starts[words] - total[:-1], sizes) + np.arange(total[-1])]
+        return ids, np.diff(total[np.cumsum(counts + 1)], prepend=0)
 
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer: str) -> WordEncoder:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the other cores have tasks of their own
     return WordEncoder(tokenizer)
 
 
