@@ -56,13 +56,13 @@ def _event_table(codetype: str, domain: str) -> str:
     return MEDICATION_SOURCES[codetype[:2]].name
 
 
-def match_codeset_table(source, codesets: DataFrame, routes: DataFrame) -> DataFrame:
+def match_codeset_table(source, codesets: DataFrame, routes: DataFrame, uncoded: bool = False) -> DataFrame:
     """Events of ``source`` matched to every code set (codeset, codetype, code) that lists their code, each once.
 
     ``routes`` (codetype, domain, vocab_tag) says where a code type is looked
     up; medication types match in their own drug table. The code ``*`` stands
-    for every row of the type's vocabulary, and a death type for every
-    death. Each event table is read once. Codes are matched before repeated
+    for every code of the type's vocabulary (with ``uncoded``, also for rows
+    that lack one), and a death type for every death. Each event table is read once. Codes are matched before repeated
     rows are removed, so only matched events are shuffled.
     """
     by_table: dict[str, list[str]] = {}
@@ -83,6 +83,7 @@ def match_codeset_table(source, codesets: DataFrame, routes: DataFrame) -> DataF
             matched.append(deaths.join(own.select("codeset", F.lit(table).alias("domain")).distinct(), "domain").select(columns))
             continue
         events = unified_events(source, [PCORNET_DOMAINS[table]], collapse_repeats=False)
+        events = events if uncoded else events.where(F.col("code").isNotNull())
         listed = own.where(F.col("code") != "*").groupBy("code").agg(F.collect_set("codeset").alias("_sets"))
         if whole_types.isdisjoint(codetypes):
             found = events.join(listed, "code")

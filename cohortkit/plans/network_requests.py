@@ -62,7 +62,7 @@ def feasibility_counts(spark: SparkSession, root, folder: str) -> DataFrame:
     routes = route_by_crosswalk(codesets, crosswalk)
     sets = codesets.join(routes, "codetype").select("codeset", "domain").distinct().collect()  # a row for each code set
     drug_tables = [d.name for d in MEDICATION_SOURCES.values()]
-    matched = match_codeset_table(src, codesets, routes).withColumn(
+    matched = match_codeset_table(src, codesets, routes, uncoded=True).withColumn(
         "domain", F.when(F.col("domain").isin(drug_tables), "medication").otherwise(F.col("domain")))
     return nw.patients_and_events_by_site(matched, src.table("demographic"), [(r.codeset, r.domain) for r in sets]).select(
         "codeset", "domain", "site", "n_patients", "n_events")
