@@ -9,7 +9,6 @@ pytest.importorskip("cohortkit.llm")
 corpus_pipeline = pytest.importorskip("corpus_pipeline")
 
 from cohortkit.llm import page_text, source_mix
-from pyspark.sql import functions as F
 
 
 @pytest.mark.parametrize("page, text", [

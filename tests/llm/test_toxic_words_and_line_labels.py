@@ -5,7 +5,6 @@ import re
 from collections import Counter
 from itertools import combinations
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
