@@ -20,11 +20,6 @@ def as_date(value) -> Column:
     return F.lit(value)
 
 
-def days_between(first: Column, second: Column) -> Column:
-    """``second - first`` in whole days (note the order: later date second)."""
-    return F.datediff(second, first)
-
-
 def years_rounded(days: Column, digits: int, half_even: bool = False) -> Column:
     """Days as years of 365.25 days, rounded to ``digits`` places."""
     years = days.cast("double") / F.lit(DAYS_PER_YEAR)
@@ -36,11 +31,6 @@ def year_month_text(d: Column) -> Column:
     return F.concat_ws("-", F.year(d).cast("string"), F.month(d).cast("string"))
 
 
-def shift_dates(d: Column, days) -> Column:
-    """``d`` moved by a signed number of days (a constant or a column)."""
-    return F.date_add(d, days)
-
-
 def index_calendar_parts(d: Column) -> list[Column]:
     """Year, month and unpadded 'YYYY-M' of an index date, as the demographic covariates name them."""
     return [F.year(d).alias("year_of_hei"), F.month(d).alias("month_of_hei"),

@@ -22,11 +22,6 @@ def exclude_patients(cohort: DataFrame, other: DataFrame, key: str = "patid") ->
     return cohort.join(other.select(key), key, "left_anti")
 
 
-def restrict_to_cohort(events: DataFrame, cohort: DataFrame, key: str = "patid") -> DataFrame:
-    """Rows of ``events`` whose patient is in ``cohort``; no cohort columns are added."""
-    return events.join(cohort.select(key), key, "left_semi")
-
-
 def upload_patient_list(spark: SparkSession, ids, key: str = "patid") -> DataFrame:
     """Turn a small list of ids supplied by an investigator into a one-column DataFrame, duplicates removed.
 

@@ -26,7 +26,6 @@ membership is a semi-join, which the optimizer pushes below the reduction.
 from __future__ import annotations
 
 import datetime as _dt
-import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -393,14 +392,6 @@ def omop_criteria(events_table: DataFrame, domain: EventDomain, concept_ids, suf
                                  seed=seed, patient_name=domain.patient, encounter_name=domain.encounter)
 
 
-def count_patients(cohort: DataFrame, name: str = "cohort", patient: str = "patid") -> int:
-    """Exact distinct-patient count of a cohort; an empty cohort warns and does not fail."""
-    n = cohort.select(patient).distinct().count()
-    if n == 0:
-        warnings.warn(f"{name} has no patients", RuntimeWarning, stacklevel=2)
-    return n
-
-
 def patient_event_summary(events: DataFrame, min_dates: int = 1) -> DataFrame:
     """Per patient: distinct event dates, first and last date; kept at ``min_dates`` or more."""
     return (events.where(F.col("event_date").isNotNull()).groupBy("patid")

@@ -18,9 +18,6 @@ DEMOGRAPHIC_BLOCKS = ["Total", "age_at_end", "age_cat", "sex_label", "race_label
                       "year_month_of_hei", "month_of_hei", "year_of_hei", "payer_cat"]
 # Blocks of area-level measures.
 AREA_BLOCKS = ["adi_quartile", "ruca_code", "state_name"]
-# Treatment covariates shown as cancer treatments.
-TREATMENT_BLOCKS = ["chemotherapy", "bisphosphonate", "immunotherapy", "car_t", "stem_cell_tx", "hormone_therapy",
-                    "radiation"]
 
 
 def label_cohorts(df: DataFrame, names: DataFrame, cohort: str = "cohort_id") -> DataFrame:
@@ -29,8 +26,11 @@ def label_cohorts(df: DataFrame, names: DataFrame, cohort: str = "cohort_id") ->
     return df.join(lookup, cohort, "left")
 
 
-def classify_report_domains(block: Column, treatments: Sequence[str] = TREATMENT_BLOCKS) -> Column:
-    """Report section of a summary block: exact names first, then name prefixes; the rest are visit-based."""
+def classify_report_domains(block: Column, treatments: Sequence[str] = ()) -> Column:
+    """Report section of a summary block: exact names first, then name prefixes; the rest are visit-based.
+
+    ``treatments`` names the study's own blocks of cancer treatments.
+    """
     return (F.when(block.isin(DEMOGRAPHIC_BLOCKS) | block.contains("payer"), "Demographics")
             .when(block == "bmi_category", "Vitals")
             .when(block.isin(AREA_BLOCKS), "Area-level Measure")

@@ -8,12 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def pivot_longer(df: DataFrame, keys: Sequence[str], columns: Sequence[str], names_to: str = "name",
-                 values_to: str = "value") -> DataFrame:
-    """Wide to long: one row per key and listed column, values cast to text so columns of any type stack."""
-    return df.unpivot(list(keys), [F.col(c).cast("string").alias(c) for c in columns], names_to, values_to)
-
-
 def pivot_wider(df: DataFrame, keys: Sequence[str], names_from: str, values: Sequence[str], agg: Column,
                 fill=None) -> DataFrame:
     """Long to wide: one column per listed value of ``names_from``, holding ``agg`` over that value's rows.

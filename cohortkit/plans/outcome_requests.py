@@ -21,7 +21,6 @@ from cohortkit.operators.domains import DISPENSING, MED_ADMIN, PRESCRIBING
 from cohortkit.operators.events import unified_events
 from cohortkit.plans import criteria_requests as cr
 from cohortkit.plans.covariate_requests import site_extract_source
-from cohortkit.plans.event_requests import UNIFIED_EVENTS_SQL
 from cohortkit.plans.study_requests import BASELINE_COVARIATES, MATCHED_COHORT_SQL, baseline_covariates, matched_comparison_cohort
 from cohortkit.sources.results import materialize, retain_table
 
