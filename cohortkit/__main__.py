@@ -4,6 +4,7 @@
 
 The job is named as ``<module>.<function>`` of ``cohortkit.plans``; it takes
 the Spark session and the extract folder. The output folder must not exist.
+Shuffles get more partitions than the session's setting if the extract's size asks for them.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pkgutil
 
 from pyspark.sql import SparkSession
 
-from cohortkit.session import apply_recommended_conf
+from cohortkit.session import TARGET_PARTITION_BYTES, apply_recommended_conf, folder_bytes, size_shuffles
 
 
 def list_jobs() -> list[str]:
@@ -51,6 +52,8 @@ def main(argv: list[str] | None = None) -> None:
     job = getattr(importlib.import_module(f"cohortkit.plans.{module_name}"), function_name)
     spark = SparkSession.builder.appName(f"cohortkit {args.job}").getOrCreate()
     apply_recommended_conf(spark)
+    least = int(spark.conf.get("spark.sql.shuffle.partitions")) * TARGET_PARTITION_BYTES
+    size_shuffles(spark, max(least, folder_bytes(spark, args.extract)))
     writer = job(spark, args.extract).write
     if args.format == "csv":
         writer = writer.option("header", "true")

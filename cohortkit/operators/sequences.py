@@ -44,17 +44,21 @@ def sequence_within_patient(df: DataFrame, patient: str, date: str, tie: str, na
 def days_since_prior(df: DataFrame, patient: str, date: str, tie: str, name: str = "days_since_prior") -> DataFrame:
     """Add ``name`` = days from the patient's previous row (ordered by date, tie) to this one; null for the first.
 
-    The previous row is the row at the previous global position in
-    (patient, date, tie) order, found by an equi-join on position, whose keys
-    are spread evenly whatever the patients' sizes.
+    The table is cut into ranges in (patient, date, tie) order, and each row
+    looks at the one before it in its range. The first row of a range takes the
+    last row of the range before: one row for each range is handed on. So a
+    patient of any size is spread over tasks, and rows are never joined to rows.
     """
-    order = [F.col(patient).asc(), F.col(date).asc(), F.col(tie).asc()]
-    positioned = global_positions(df, order, "_pos")
-    previous = positioned.select((F.col("_pos") + 1).alias("_pos"), F.col(patient).alias("_prev_patient"),
-                                 F.col(date).alias("_prev_date"))
-    gap = F.when(F.col("_prev_patient") == F.col(patient), F.datediff(F.col(date), F.col("_prev_date")))
-    return (positioned.join(previous, "_pos", "left").withColumn(name, gap.cast("int"))
-            .drop("_pos", "_prev_patient", "_prev_date"))
+    order = [F.col(patient), F.col(date), F.col(tie)]
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
+    last = ranged.groupBy("_part").agg(F.max(F.struct(*order)).alias("_last"))
+    handed = last.select("_part", F.lag("_last").over(Window.orderBy("_part")).alias("_last"))
+    before = F.lag(F.struct(*order)).over(Window.partitionBy("_part").orderBy(*order))
+    known = (ranged.withColumn("_before", before).join(F.broadcast(handed), "_part")
+             .withColumn("_before", F.coalesce("_before", "_last")))
+    gap = F.when(F.col("_before")[patient] == F.col(patient), F.datediff(F.col(date), F.col("_before")[date]))
+    return known.withColumn(name, gap.cast("int")).drop("_part", "_before", "_last")
 
 
 def global_positions(df: DataFrame, order: list[Column], name: str = "position", partitions: int | None = None,

@@ -82,12 +82,12 @@ FLAGSHIP_STEPS = ["Start: patients in the extract", "ICD diagnosis in AV/TH/ED/I
 
 
 def run_flagship_request(spark: SparkSession, root, tag: str = REQUEST_TAG, icd_settings=None,
-                         medication_codes=None, start="2013-01-01", end="2024-12-31",
+                         medication_codes=None, diagnosis_codes: CodeSet | None = None, start="2013-01-01", end="2024-12-31",
                          export_dir: str | None = None) -> dict[str, DataFrame]:
     """The flagship two-step request from its parameters, with retained tables, attrition log and exports.
 
     ``medication_codes`` is a code set, such as one loaded from a file, or a
-    list of (code type, code) pairs.
+    list of (code type, code) pairs; ``diagnosis_codes`` is the code set of step 1.
     Arguments and code sets are validated before any table is scanned. Both
     steps are retained as result tables named with the request tag
     (replacing tables of the same name), the attrition log counts distinct
@@ -99,7 +99,7 @@ def run_flagship_request(spark: SparkSession, root, tag: str = REQUEST_TAG, icd_
     settings = list(icd_settings or cr.ICD_SETTINGS)
     meds = medication_codes if medication_codes is not None else ([("RX11", c) for c in cr.GLP_NDC] + [("PR00", c) for c in cr.GLP_RXNORM]
                                 + [("MA11", c) for c in cr.GLP_ADMIN])
-    icd = cr.icd_any_codeset(spark)
+    icd = diagnosis_codes or cr.icd_any_codeset(spark)
     glp = meds if isinstance(meds, CodeSet) else CodeSet.from_pairs(spark, meds, "any_glp")
     icd.domain()
     glp.domain()
@@ -126,3 +126,11 @@ def run_flagship_request(spark: SparkSession, root, tag: str = REQUEST_TAG, icd_
 def flagship_job(spark: SparkSession, root) -> DataFrame:
     """The flagship request run end to end; returns the retained final cohort."""
     return run_flagship_request(spark, root)["step2"]
+
+
+def flagship_from_folder(spark: SparkSession, root, folder: str, diagnoses: str = "icd_any",
+                         drugs: str = "any_glp") -> DataFrame:
+    """The flagship request with both code sets taken from a folder, as tables that events are joined with."""
+    held = load_codeset_directory(spark, folder)
+    icd, glp = [CodeSet(held.where(F.col("codeset") == name), None, name) for name in (diagnoses, drugs)]
+    return run_flagship_request(spark, root, diagnosis_codes=icd, medication_codes=glp)["step2"]

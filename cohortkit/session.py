@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Adaptive execution re-plans joins from measured sizes (broadcasting small sides, splitting
 # skewed patient partitions) and coalesces small shuffle partitions; UTC keeps dates stable.
@@ -26,6 +27,12 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """Size of all files under ``folder``, from their listing; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.agg(F.sum("length")).first()[0] or 0
+
+
 def size_shuffles(spark: SparkSession, input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
     """Set the initial shuffle partitions from the size of the data a job shuffles; returns the number.
 

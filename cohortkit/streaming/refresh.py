@@ -8,7 +8,9 @@ off without losing or doubling rows.
   the ids that the target does not hold yet, so repeats change nothing and late
   rows are inserted like any other. The target alone decides, so a batch that
   runs again, or a load that starts over with a new checkpoint folder, neither
-  doubles nor loses rows. One load may write to a target at a time.
+  doubles nor loses rows. The target is partitioned by a hash of the id, and a
+  batch looks only into the partitions that its own ids fall into. One load may
+  write to a target at a time.
 - ``refresh_first_events`` keeps each patient's earliest qualifying event: each
   micro-batch is merged with the current version of the cohort into the next
   one, so readers open one version, however many batches came before. The
@@ -42,20 +44,29 @@ def event_stream(spark: SparkSession, path: str, schema: T.StructType, files_per
     return reader.load(path)
 
 
-def refresh_event_table(stream: DataFrame, key: str, target: str, checkpoint: str, available_now: bool = True):
+#: Partition column of an event table: the hash of the row's key, modulo the number of buckets.
+KEY_BUCKET = "key_bucket"
+
+
+def refresh_event_table(stream: DataFrame, key: str, target: str, checkpoint: str, available_now: bool = True,
+                        buckets: int = 64):
     """Insert rows whose ``key`` is not in the Parquet table at ``target`` yet; a null key counts as one more key.
 
+    All loads into a target must give the same number of ``buckets``, by which the table is partitioned.
     Returns the started query; with ``available_now`` it processes every file
     present and stops.
     """
-    schema = stream.schema
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    schema = T.StructType([*stream.schema.fields, T.StructField(KEY_BUCKET, T.IntegerType())])
 
     def insert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates([key])
+        rows = batch.dropDuplicates([key]).withColumn(KEY_BUCKET, bucket)
         held = read_if_present(batch.sparkSession.read.schema(schema), "parquet", target)
         if held is not None:
-            rows = rows.join(held.select(F.col(key).alias("_held")), F.col(key).eqNullSafe(F.col("_held")), "left_anti")
-        rows.write.mode("append").parquet(target)
+            touched = [r[0] for r in batch.select(bucket).distinct().collect()]
+            held = held.where(F.col(KEY_BUCKET).isin(touched)).select(F.col(key).alias("_held"))
+            rows = rows.join(held, F.col(key).eqNullSafe(F.col("_held")), "left_anti")
+        rows.hint("rebalance", KEY_BUCKET).write.mode("append").partitionBy(KEY_BUCKET).parquet(target)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(insert)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -78,3 +78,24 @@ def test_event_load_merges_into_an_existing_table_with_a_new_checkpoint(spark, t
     assert load([1, 2, 2, None], "first") == [-1, 1, 2]
     assert load([2, 3], "first") == [-1, 1, 2, 3]
     assert load([4, None], "second") == [-1, 1, 2, 3, 4]
+
+
+def test_event_load_reads_only_the_partitions_of_its_own_ids(spark, tmp_path):
+    landing, target = str(tmp_path / "landing"), str(tmp_path / "table")
+    spark.range(500).write.parquet(landing)
+
+    def load():
+        stream = rf.event_stream(spark, landing, spark.read.parquet(landing).schema)
+        rf.refresh_event_table(stream, "id", target, str(tmp_path / "checkpoint"), buckets=8).awaitTermination()
+
+    load()
+    held = spark.read.parquet(target)
+    of_one = held.where("id = 7").first().key_bucket
+    # A made-up fault: partitions that the next batch has no reason to read are no longer readable.
+    others = [f for f in (tmp_path / "table").glob("key_bucket=*/*.parquet") if f.parent.name != f"key_bucket={of_one}"]
+    for file in others:
+        file.write_bytes(b"damaged")
+    assert others
+    spark.createDataFrame([(7,)], "id long").write.mode("append").parquet(landing)
+    load()
+    assert spark.read.parquet(f"{target}/key_bucket={of_one}").where("id = 7").count() == 1

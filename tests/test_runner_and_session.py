@@ -5,12 +5,18 @@ from __future__ import annotations
 import os
 
 from cohortkit.__main__ import main
-from cohortkit.session import RECOMMENDED_CONF, apply_recommended_conf, size_shuffles
+from cohortkit.session import RECOMMENDED_CONF, apply_recommended_conf, folder_bytes, size_shuffles
 
 
 def test_runner_writes_a_job_result(spark, sf_small, tmp_path):
     out = str(tmp_path / "table_one")
-    main(["summary_requests.table_one", sf_small, out, "--format", "csv"])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        main(["summary_requests.table_one", sf_small, out, "--format", "csv"])
+        assert spark.conf.get("spark.sql.shuffle.partitions") == before, "a small extract keeps the session's setting"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     assert any(name.endswith(".csv") for name in os.listdir(out))
     back = spark.read.option("header", "true").csv(out)
     assert back.where("block = 'Total'").count() == 1
@@ -28,6 +34,13 @@ def test_shuffle_sizing_and_recommended_settings(spark):
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
 
+def test_folder_size_counts_files_at_every_depth(spark, tmp_path):
+    (tmp_path / "a").mkdir()
+    (tmp_path / "one.parquet").write_bytes(b"x" * 10)
+    (tmp_path / "a" / "two.parquet").write_bytes(b"x" * 32)
+    assert folder_bytes(spark, str(tmp_path)) == 42
+
+
 def test_site_results_keep_every_site_and_a_missing_folder_is_empty(spark, tmp_path):
     from pyspark.sql import types as T
 

@@ -47,3 +47,20 @@ def test_hot_patient_join_is_split_and_correct(spark):
                 spark.conf.set(k, v)
     assert got == expected and len(got) == 30000
     assert "isFinalPlan=true" in out.getvalue() and "skew=true" in out.getvalue()
+
+
+def test_gaps_of_a_patient_spread_over_many_ranges(spark):
+    """One patient holds nearly all visits, so gaps cross the borders of ranges; null dates and patients come first."""
+    import datetime as dt
+
+    from cohortkit.operators.sequences import days_since_prior
+    day = dt.date(2020, 1, 1)
+    rows = [("hot", day + dt.timedelta(days=i * i % 997), i) for i in range(600)]
+    rows += [("a", day, 1), ("a", None, 2), ("z", day, 1), ("z", day, 2), (None, day, 1), (None, day, 2)]
+    got = days_since_prior(spark.createDataFrame(rows, "patid string, d date, visit int"), "patid", "d", "visit")
+    order = sorted(rows, key=lambda r: (r[0] or "", r[1] or dt.date.min, r[2]))
+    want = {}
+    for before, row in zip([(None, None, 0), *order], order):
+        same = row[0] is not None and before[0] == row[0] and row[1] and before[1]
+        want[row] = (row[1] - before[1]).days if same else None
+    assert {(r.patid, r.d, r.visit): r.days_since_prior for r in got.collect()} == want

@@ -66,6 +66,14 @@ def test_release_removes_only_the_named_table(spark):
     assert not table_exists(spark, "released_here", "t1") and table_exists(spark, "released_here", "t2")
 
 
+def test_flagship_request_joins_the_code_sets_of_a_folder(spark, sf_small, tmp_path):
+    (tmp_path / "icd_any.csv").write_text("codetype,code\nDX09,*\nDX10,*\n")
+    (tmp_path / "any_glp.csv").write_text("codetype,code\nRX11,69338090029\n")
+    one_drug = ij.flagship_from_folder(spark, sf_small, str(tmp_path))
+    want = ij.run_flagship_request(spark, sf_small, "literal", medication_codes=[("RX11", "69338090029")])["step2"]
+    assert one_drug.count() > 0 and one_drug.exceptAll(want).count() == 0 and want.exceptAll(one_drug).count() == 0
+
+
 def test_flagship_request_takes_its_drugs_from_a_code_set_file(spark, sf_small, tmp_path):
     (tmp_path / "drugs.csv").write_text("code,codetype\n69338090029,RX11\n38462644308,RX11\n594004,PR00\n1002450,PR00\n594004,MA11\n")
     from_file = ij.run_flagship_request(spark, sf_small, "file", medication_codes=load_codeset(spark, str(tmp_path / "drugs.csv")))["step2"]
