@@ -1,15 +1,16 @@
 """Benchmark decontamination with suffix arrays over the documents.
 
 Each slice of documents gets a suffix array over its words. Every suffix of every test item is looked up in it by
-binary search; matches are then followed to their full length, which gives the longest verbatim passages that a
-document shares with a test item, and where they lie. A document word is hit when it lies in an occurrence of a window
+binary search; matches are then followed to their full length, which gives the longest passages that a document shares
+with a test item, and where they lie. A window that an item repeats is looked up once, so repetitive texts give no more
+matches than they have words; a passage is verbatim unless its item repeats all but one of a window's words. A document word is hit when it lies in an occurrence of a window
 of ``window`` consecutive item words (a shorter item is one window).
 
 The suffix array leaves out positions at which no window can start: those whose word starts no window, and those with
 fewer following words of the test vocabulary than a window has. No match is lost by that.
 
 Test items are read in blocks of bounded size, one pass over the documents for each, so a large benchmark never has to
-fit into one message. Null and wordless texts have no words and no hits; wordless items never occur. Items that share
+fit into one message; results are written after every ``BLOCKS`` blocks, so no task holds more of them. Null and wordless texts have no words and no hits; wordless items never occur. Items that share
 an id count once. Repeated document rows each get their own, equal result.
 """
 
@@ -22,9 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.llm.storage import saved
 from cohortkit.llm.text import ALPHANUMERIC, annotate, buffer_of, words_of
 
 BLOCK_BYTES = 8 << 20
+BLOCKS = 8
 PASSAGES = "array<struct<item_id: string, first_word: bigint, n_words: bigint>>"
 
 
@@ -51,6 +54,8 @@ class TestItems:
         ranks = np.searchsorted(vocabulary, words.hash).astype(np.int32) + 1
         size = np.minimum(words.counts(), window)[words.row]
         suffix = np.flatnonzero(np.arange(len(ranks)) + size <= words.first[words.row + 1])
+        different, text = np.unique(_keys(ranks, suffix, size[suffix], window, 0), return_inverse=True)
+        suffix = suffix[np.unique(words.row[suffix] * len(different) + text, return_index=True)[1]]
         starts = {}
         for n in np.unique(size[suffix]):
             starts[int(n)] = np.zeros(len(vocabulary) + 1, bool)
@@ -97,12 +102,11 @@ def _occurrences(ranks: np.ndarray, row: np.ndarray, stop: np.ndarray, items: Te
 
 
 def _passages(ranks, row, stop, items: TestItems, doc_at, item_at, length) -> tuple[np.ndarray, ...]:
-    """Start, item position and length of the longest verbatim matches: windows that follow each other are one."""
-    shift = doc_at - item_at
-    order = np.lexsort((doc_at, shift))
-    doc_at, item_at, length, shift = doc_at[order], item_at[order], length[order], shift[order]
+    """Start, item position and length of the longest matches: windows of an item that follow each other are one."""
+    order = np.lexsort((doc_at, items.item[item_at]))
+    doc_at, item_at, length = doc_at[order], item_at[order], length[order]
     new = np.ones(len(doc_at), bool)
-    new[1:] = ((shift[1:] != shift[:-1]) | (doc_at[1:] != doc_at[:-1] + 1) | (row[doc_at[1:]] != row[doc_at[:-1]])
+    new[1:] = ((doc_at[1:] != doc_at[:-1] + 1) | (row[doc_at[1:]] != row[doc_at[:-1]])
                | (items.item[item_at[1:]] != items.item[item_at[:-1]]))
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(doc_at))[: len(first)] - 1
@@ -145,6 +149,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str], text:
         found = annotate(found, "text", again, lambda shared=shared: lambda texts: search(texts, shared.value),
                          f"n_words bigint, more {PASSAGES}")
         found = found.select("kept.*", "n_words", "more").withColumn("passages", F.concat("passages", "more")).drop("more")
+        if block % BLOCKS == BLOCKS - 1:
+            found = saved(found, "passages")
     return found.select("kept", "n_words", "passages")
 
 
