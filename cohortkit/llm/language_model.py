@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ ROUNDS, SHARE = 4, 1 << 20
 #: Tokens after which training starts a new state, and bytes of text that are learnt from side by side.
 PIECE, LESSON = 512, 1 << 20
 FREQUENT = 1 << 17
+INDEX_BITS = 18
 DISCOUNT = 0.5
 #: The end of a document among the word hashes.
 END = np.uint64(0)
@@ -86,12 +88,25 @@ class Vocabulary:
     tokens: int
     distinct: int
 
+    @cached_property
+    def begin(self) -> np.ndarray:
+        """The first word for each value of a hash's first bits; from there it is a few steps to the word itself."""
+        return np.searchsorted(self.words, np.arange(1 << INDEX_BITS, dtype=np.uint64) << np.uint64(64 - INDEX_BITS))
+
     def look_up(self, hashes: np.ndarray, tail: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count (-1: not among the frequent words) and class of each token."""
         if not len(self.words):
             return np.full(len(hashes), -1), HEAD + tail
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        at = np.minimum(self.begin[hashes >> np.uint64(64 - INDEX_BITS)], len(self.words) - 1)
         known = self.words[at] == hashes
+        behind = np.flatnonzero(self.words[at] < hashes)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[at[behind] < len(self.words)]
+            word = self.words[at[behind]]
+            known[behind[word == hashes[behind]]] = True
+            behind = behind[word < hashes[behind]]
+        at[at == len(self.words)] -= 1
         return np.where(known, self.counts[at], -1), np.where(known & (self.places[at] < HEAD), self.places[at], HEAD + tail)
 
 
@@ -127,18 +142,24 @@ class Network:
         size = np.diff(first)
         order = np.argsort(-size, kind="stable")
         begin, size = first[order], size[order]
-        state = np.zeros((len(order), STATE), np.float32)
+        state, shorter = np.zeros((len(order), STATE), np.float32), -size
+        half = np.repeat(np.float32([0.5, 1]), STATE)  # the logistic function is a tanh of half the input
         for low in range(0, int(size.max(initial=0)), WINDOW):
-            embed, recur = self.parameters[:2]
+            embed, recur = (p * half for p in self.parameters[:2])
             trace = []
             for k in range(low, min(low + WINDOW, int(size[0]))):
-                n = int(np.searchsorted(-size, -k))
+                n = int(np.searchsorted(shorter, -k))
                 last = classes[begin[:n] + k - 1] if k else np.full(n, HEAD + TAIL)
-                both = embed[last] + state[:n] @ recur
-                both[:, :STATE] *= 0.5
-                np.tanh(both, out=both)  # the logistic function is a tanh of half the input
-                gate, new = 0.5 * both[:, :STATE] + 0.5, both[:, STATE:]
-                old, state = state[:n], state[:n] + gate * (new - state[:n])
+                old = state[:n]
+                both = old @ recur
+                both += embed.take(last, axis=0)
+                np.tanh(both, out=both)
+                gate, new = both[:, :STATE], both[:, STATE:]
+                gate += 1
+                gate *= 0.5
+                state = new - old
+                state *= gate
+                state += old
                 trace.append((begin[:n] + k, last, old, gate, new, state) if learn else (begin[:n] + k, state))
             tokens, states = np.concatenate([t[0] for t in trace]), np.concatenate([t[-1] for t in trace])
             states = np.concatenate([states, np.ones((len(states), 1), np.float32)], axis=1)
@@ -154,14 +175,16 @@ class Network:
 
         def choose(states: np.ndarray, weights: np.ndarray, choice: np.ndarray):
             scores = states @ weights
-            scores -= scores.max(axis=1, keepdims=True)
-            own = scores[np.arange(len(scores)), choice]
+            if np.abs(weights).sum(axis=0).max() > 80:  # states lie between -1 and 1: smaller weights can't overflow
+                scores -= scores.max(axis=1, keepdims=True)
+            at = np.arange(len(scores)) * scores.shape[1] + choice
+            own = scores.ravel()[at]
             np.exp(scores, out=scores)
-            total = scores.sum(axis=1)
+            total = scores @ np.ones(scores.shape[1], np.float32)
             if not learn:
                 return own - np.log(total), None, None
             scores /= total[:, None]
-            scores[np.arange(len(scores)), choice] -= 1
+            scores.ravel()[at] -= 1
             scores /= len(chosen)
             return own - np.log(total), states.T @ scores, scores @ weights.T
 
@@ -190,10 +213,15 @@ class Network:
             own = to_state[stop - len(last):stop, :STATE].copy()
             own[: len(later)] += later
             stop -= len(last)
-            both = np.concatenate([own * (new - old) * gate * (1 - gate), own * gate * (1 - new ** 2)], axis=1)
+            both, let, kept = np.empty((len(last), 2 * STATE), np.float32), own * gate, 1 - gate
+            np.multiply(new - old, let, out=both[:, :STATE])
+            both[:, :STATE] *= kept
+            np.multiply(1 - new * new, let, out=both[:, STATE:])
             inputs.append((last, both))
             grads[1] += old.T @ both
-            later = own * (1 - gate) + both @ recur.T
+            later = both @ recur.T
+            kept *= own
+            later += kept
         last, both = map(np.concatenate, zip(*inputs))
         order = np.argsort(last.astype(np.int16), kind="stable")
         starts = np.flatnonzero(np.diff(last[order], prepend=-1))
