@@ -306,7 +306,7 @@ def score_documents(docs: DataFrame, learn: Column, keep: list[str], text: str =
         return run
 
     found = annotate(docs, text, keep, measure, "n_tokens bigint, n_known bigint, base_score double, score double, "
-                     "rare array<struct<word: bigint, tail: tinyint>>", max_bytes=4 << 20)
+                     "rare array<struct<word: bigint, tail: tinyint>>", max_bytes=8 << 20)
     found = saved(found.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
     rare = found.select("row", F.inline("rare")).withColumnRenamed("tail", "own").join(counts.select("word", "n"), "word", "left")
     new = F.element_at(F.lit([float(x) for x in unseen]), F.col("own").cast("int") + 1)
