@@ -131,6 +131,6 @@ def flagship_job(spark: SparkSession, root) -> DataFrame:
 def flagship_from_folder(spark: SparkSession, root, folder: str, diagnoses: str = "icd_any",
                          drugs: str = "any_glp") -> DataFrame:
     """The flagship request with both code sets taken from a folder, as tables that events are joined with."""
-    held = load_codeset_directory(spark, folder)
+    held = load_codeset_directory(spark, folder).cache()  # small, and looked into several times
     icd, glp = [CodeSet(held.where(F.col("codeset") == name), None, name) for name in (diagnoses, drugs)]
     return run_flagship_request(spark, root, diagnosis_codes=icd, medication_codes=glp)["step2"]
