@@ -16,11 +16,12 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,8 +35,8 @@ from cohortkit.llm.text import slices
 BLOCK = 1 << 16
 #: Least token ids in a chunk, but for the last one of a task.
 CHUNK = 4 * BLOCK
-#: Words whose ids a Python process remembers.
-MOST_WORDS = 1 << 19
+#: Words whose ids a Python process remembers, and ids of theirs for each.
+MOST_WORDS, IDS_PER_WORD = 1 << 20, 8
 #: Words that are encoded in one piece.
 TOGETHER = 500
 
@@ -48,16 +49,30 @@ class Numbers(dict):
         return number
 
 
+def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places from each start on, as many as its size, one span after the other."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
 class WordEncoder:
-    """Encodes each different word once, for tokenizers that never join text across ASCII white space."""
+    """Remembers the ids of words, for tokenizers that never join text across ASCII white space.
+
+    Encoding a word costs far more than finding it again. So when there are too many, the half that was used least goes.
+    """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.forget()
+        self.numbers = Numbers()
+        self.ids, self.starts, self.used = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(0, np.int64)
 
     def forget(self) -> None:
-        self.numbers = Numbers()
-        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        half, words = (len(self.used) + 1) // 2, list(self.numbers)
+        kept = np.sort(np.argpartition(self.used, half - 1)[half:])
+        sizes = np.diff(self.starts)[kept]
+        self.numbers = Numbers(zip(map(words.__getitem__, kept), range(len(kept))))
+        self.ids, self.starts = self.ids[spans(self.starts[kept], sizes)], np.concatenate([[0], np.cumsum(sizes)])
+        self.used = self.used[kept] // 2  # so that words of earlier texts make way in time
 
     def learn(self, words: list[str]) -> None:
         """Encode new words, many in one call; a token belongs to the word in which it starts."""
@@ -71,20 +86,21 @@ class WordEncoder:
         self.ids = np.concatenate(ids)
         self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))) if sizes else self.starts
 
-    def encode(self, texts: list[bytes], end: int) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each followed by ``end``, and how many each text has."""
-        if len(self.numbers) > MOST_WORDS:
+        if len(self.numbers) > MOST_WORDS or len(self.ids) > MOST_WORDS * IDS_PER_WORD:
             self.forget()
-        known, split = len(self.numbers), [text.split() for text in texts]
-        counts = np.array([len(words) for words in split], np.int64)
-        words = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(split)), np.int64, counts.sum())
+        known, split = len(self.numbers), pc.ascii_split_whitespace(texts.cast(pa.string()))
+        counts, found = np.diff(split.offsets), split.values.dictionary_encode()  # an empty word has no ids
+        different = found.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        words = np.fromiter(map(self.numbers.__getitem__, different), np.int64, len(different))[found.indices]
         self.learn([word.decode() for word in islice(self.numbers, known, None)])
+        self.used = np.bincount(words, minlength=len(self.numbers)) + np.pad(self.used, (0, len(self.numbers) - known))
         words = np.insert(words, np.cumsum(counts), len(self.numbers))  # the word after the last known one stands for ``end``
         starts = np.append(self.starts, len(self.ids) + 1)
         sizes = np.diff(starts)[words]
-        total = np.concatenate([[0], np.cumsum(sizes)])
-        ids = np.append(self.ids, np.uint32(end))[np.repeat(starts[words] - total[:-1], sizes) + np.arange(total[-1])]
-        return ids, np.diff(total[np.cumsum(counts + 1)], prepend=0)
+        ids = np.append(self.ids, np.uint32(end))[spans(starts[words], sizes)]
+        return ids, np.diff(np.cumsum(sizes)[np.cumsum(counts + 1) - 1], prepend=0)
 
 
 @lru_cache(maxsize=1)
@@ -143,7 +159,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end: int, doc_id:
 
         for batch in batches:
             for piece in slices(batch, "text"):
-                waiting.append((piece.column(0), *encoder.encode(piece.column(1).to_pylist(), end)))
+                waiting.append((piece.column(0), *encoder.encode(piece.column(1), end)))
                 size = sum(len(ids) for _, ids, _ in waiting)
                 if size >= CHUNK:
                     yield chunk()

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 pytest.importorskip("cohortkit.llm")
@@ -48,6 +49,21 @@ def test_token_store_equals_the_tokenizer(spark, model, monkeypatch):
     assert sorted(r.start for r in part) == [r.start for r, i in zip(found, ids) if r.start <= 900 and r.start + len(i) > 700]
 
 
+def test_frequent_words_stay_known(model, monkeypatch):
+    """Words of every text are encoded once, however many other words come and go."""
+    monkeypatch.setattr(token_store, "MOST_WORDS", 40)
+    encoder, tokenizer, learnt = token_store.WordEncoder(model), Tokenizer.from_str(model), []
+    learn = encoder.learn
+    monkeypatch.setattr(encoder, "learn", lambda words: (learnt.extend(words), learn(words)))
+    for k in range(30):
+        texts = [" it's  été\n" + " ".join(f"rare{k}x{i}" for i in range(10)), "", "it's été it's"]
+        ids, lengths = encoder.encode(pa.array(texts).cast(pa.binary()), 2)
+        want = [tokenizer.encode(text, add_special_tokens=False).ids + [2] for text in texts]
+        assert ids.tolist() == sum(want, []) and lengths.tolist() == list(map(len, want))
+        assert len(encoder.numbers) <= 40 + 13
+    assert learnt.count("it's") == learnt.count("été") == 1
+
+
 def test_empty_token_store(spark, model):
     folder = new_run_folder(spark, "tokens")
     token_store.write_tokens(spark.createDataFrame([], DOCS), folder, model, end=2)
