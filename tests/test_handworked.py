@@ -13,6 +13,7 @@ from cohortkit.operators import growth as gr
 from cohortkit.operators import summary as sm
 from cohortkit.operators.codesets import CodeSet
 from cohortkit.operators.criteria import criterion_from_events, define_criteria
+from cohortkit.operators.validation import likely_repeats, repeated_rows, validate_extract
 from cohortkit.sources.cdm import source_from_frames
 
 D0 = dt.date(2020, 1, 1)
@@ -152,3 +153,22 @@ def test_child_age_boundaries(spark):
     picks = _child_picks(spark, [729, 730, 731])
     got = {r.patid: r.bmi_age for r in bm.score_picks(picks, cdc_like(spark), who_like(spark)).collect()}
     assert got == {"p729": bm.INFANT, "p731": bm.PEDIATRIC}
+
+
+def test_extract_validation_shuffles_only_repeats_whole(spark):
+    """Tables too large to broadcast: unique rows stay in place, and rows alike but for the place of a null are no repeats."""
+    demographic = spark.createDataFrame([("a", "x"), ("b", "x"), ("b", "x"), (None, "x")], "patid string, sex string")
+    rows = [("a", "1", None), ("a", None, "1"), ("a", "1", None), ("c", "1", "1"), ("c", "1", "1"), ("c", "1", "1"),
+            (None, None, None), (None, None, None), (None, "2", None)]
+    death = spark.createDataFrame(rows + [("b", str(i), "z") for i in range(500)], "patid string, p string, q string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        repeated = repeated_rows(death)
+        assert repeated.collect()[0].n_repeated == 4
+        assert "SortMergeJoin" not in repeated._jdf.queryExecution().executedPlan().toString()
+        assert likely_repeats(death).count() < 20
+        found = validate_extract({"demographic": demographic, "death": death, "empty": death.where("false")}).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(map(tuple, found)) == [("death", 509, 4, 6, 3), ("demographic", 4, 1, 0, 1), ("empty", 0, 0, 0, 0)]
