Event tables: shuffle only repeated rows whole

Symptom: deidentified_release and unified_event_table shuffled every event with all columns just to drop rows that a site delivered twice.
Evidence: on 0.09 GB (4.5 million events) the release wrote 324 MB of shuffle data: 176 MB to find repeats, 143 MB to meet the cohort.
Fix: count the row ids alone, mark those that repeat in a broadcast bitmap of at most 2^19 rows, and shuffle only marked rows whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 913 -> 880 s, shuffle 3.34 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.50 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 607 -> 640 MB; at 6 GB of input CPU 3728 -> 3600 s, shuffle 20.69 -> 9.96 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 9.02 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 842 -> 842 MB; with hot keys, at 1 GB of input CPU 885 -> 1016 s, shuffle 3.25 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.48 GB, longest task 18 -> 25 s, peak JVM execution memory of a task 607 -> 674 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortkit.operators.reshape import pivot_wider
 from cohortkit.operators.domains import (DIAGNOSIS, DISPENSING, IMMUNIZATION, LAB, MED_ADMIN, MEDICATION_SOURCES,
                                          PCORNET_DOMAINS, PRESCRIBING, PROCEDURES, EventDomain)
+from cohortkit.operators.repeats import drop_repeats
 
 UNIFIED_DOMAINS = [DIAGNOSIS, PROCEDURES, PRESCRIBING, DISPENSING, MED_ADMIN, LAB, IMMUNIZATION]
 
@@ -42,7 +43,7 @@ def unified_events(source, domains: list[EventDomain] = UNIFIED_DOMAINS, collaps
             (F.col(d.setting) if d.setting else F.lit(None).cast("string")).alias("enc_type")))
     stacked = reduce(DataFrame.unionByName, frames)
     if collapse_repeats:
-        stacked = stacked.dropDuplicates(["domain", "source_id"])
+        stacked = drop_repeats(stacked, ["domain", "source_id"])
     return (stacked
             .select("domain", "source_id", "patid", "encounterid", "code", "vocabulary", "event_date", "enc_type"))
 

@@ -13,6 +13,9 @@ from cohortkit.operators import growth as gr
 from cohortkit.operators import summary as sm
 from cohortkit.operators.codesets import CodeSet
 from cohortkit.operators.criteria import criterion_from_events, define_criteria
+from cohortkit.operators.domains import PROCEDURES
+from cohortkit.operators.events import unified_events
+from cohortkit.operators.repeats import drop_repeats
 from cohortkit.operators.validation import likely_repeats, repeated_rows, validate_extract
 from cohortkit.sources.cdm import source_from_frames
 
@@ -172,3 +175,23 @@ def test_extract_validation_shuffles_only_repeats_whole(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert sorted(map(tuple, found)) == [("death", 509, 4, 6, 3), ("demographic", 4, 1, 0, 1), ("empty", 0, 0, 0, 0)]
+
+
+def test_repeats_go_and_other_rows_are_not_shuffled(spark):
+    """Events of a table too large to broadcast; one row of each id stays, null being one more id."""
+    rows = [(1, "a"), (1, "a"), (1, "a"), (2, None), (2, None), (None, "x"), (None, "x"), (3, "a"), *[(i, "b") for i in range(10, 500)]]
+    table = spark.createDataFrame(rows, "proceduresid long, patid string").selectExpr(
+        "*", "'e' AS encounterid", "'IP' AS enc_type", "'c' AS px", "'CH' AS px_type", "DATE '2020-01-01' AS px_date", "DATE '2020-01-02' AS admit_date")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        events = unified_events(source_from_frames(spark, {"procedures": table}), [PROCEDURES])
+        found = sorted(((r.source_id, r.patid) for r in events.collect()), key=repr)
+        plan = events._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert found == sorted(set(rows), key=repr)
+    single = plan[:plan.index("BroadcastQueryStage")]  # the union's first part, down to the lookup of repeated ids
+    assert "LeftOuter" in single and "Exchange" not in single and "Aggregate" not in single
+    assert drop_repeats(table.where("false"), ["proceduresid"]).count() == 0
+    assert drop_repeats(table, ["proceduresid", "patid"]).count() == len(set(rows))
