Diagnosis load: shuffle new rows whole once, not twice

Symptom: incremental_event_refresh shuffled every row with all its columns to drop repeated ids, and again to write the table by bucket.
Evidence: a first load of 0.05 GB (2.2 million rows) wrote 389 MB of shuffle data, 197 MB for the repeats and 192 MB for the buckets.
Fix: repeated ids are found by counting ids alone, so only their rows are shuffled for it; the count keeps its number of partitions, as merged ones would hold too many ids for a task. Later loads save the same step; their comparison with the table stays as it was.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 680 -> 621 s, shuffle 3.93 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 2.23 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 2999 -> 2878 s, shuffle 23.70 -> 12.48 GB, spill 10.18 -> 0.00 GB, read 7.93 -> 13.39 GB, longest task 35 -> 23 s, peak JVM execution memory of a task 906 -> 235 MB; with hot keys, at 1 GB of input CPU 594 -> 700 s, shuffle 3.87 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 2.21 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 503 -> 235 MB.

@@ -23,7 +23,10 @@ def drop_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Meant for tables in which few keys repeat. ``rows`` is read up to three
     times: for its keys, for rows that stay as they are, and for repeats.
     """
-    repeated = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(F.xxhash64(*keys).alias("_hash"))
+    # A fixed number of partitions: adaptive execution would merge such narrow ones until a task counts too many keys.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    repeated = rows.select(*keys).repartition(parts, *keys).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n")).where("_n > 1").select(F.xxhash64(*keys).alias("_hash"))
     marks = repeated.groupBy(F.expr(HASH_GROUP).alias("_group")).agg(F.expr(f"bit_or(shiftleft(1L, {HASH_BIT}))").alias("_marks"))
     hashed = rows.withColumn("_hash", F.xxhash64(*keys)).withColumn("_group", F.expr(HASH_GROUP))
     looked_up = hashed.join(F.broadcast(marks), "_group", "left")

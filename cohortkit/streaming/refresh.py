@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortkit.operators.repeats import drop_repeats
 from cohortkit.sources.results import read_if_present
 
 def event_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None,
@@ -60,7 +61,7 @@ def refresh_event_table(stream: DataFrame, key: str, target: str, checkpoint: st
     schema = T.StructType([*stream.schema.fields, T.StructField(KEY_BUCKET, T.IntegerType())])
 
     def insert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates([key]).withColumn(KEY_BUCKET, bucket)
+        rows = drop_repeats(batch, [key]).withColumn(KEY_BUCKET, bucket)
         held = read_if_present(batch.sparkSession.read.schema(schema), "parquet", target)
         if held is not None:
             touched = [r[0] for r in batch.select(bucket).distinct().collect()]

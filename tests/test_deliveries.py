@@ -99,3 +99,22 @@ def test_event_load_reads_only_the_partitions_of_its_own_ids(spark, tmp_path):
     spark.createDataFrame([(7,)], "id long").write.mode("append").parquet(landing)
     load()
     assert spark.read.parquet(f"{target}/key_bucket={of_one}").where("id = 7").count() == 1
+
+
+def test_first_load_moves_whole_rows_only_to_their_files(spark, tmp_path, monkeypatch):
+    """Rows are shuffled whole once, by bucket; repeats, null ids among them, are found by id before. Rows are made up."""
+    rows = [(i, f"row {i}") for i in range(300)] + [(7, "row 7"), (7, "row 7"), (None, "no id"), (None, "no id")]
+    spark.createDataFrame(rows, "id long, text string").write.parquet(str(tmp_path / "landing"))
+    plans, frame = [], type(spark.range(0))
+    hint = frame.hint
+
+    def seen(self, name, *of):
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return hint(self, name, *of)
+
+    monkeypatch.setattr(frame, "hint", seen)
+    stream, target = rf.event_stream(spark, str(tmp_path / "landing"), spark.read.parquet(str(tmp_path / "landing")).schema), str(tmp_path / "table")
+    rf.refresh_event_table(stream, "id", target, str(tmp_path / "checkpoint")).awaitTermination()
+    assert sorted(map(tuple, spark.read.parquet(target).select("id", "text").collect()), key=repr) == sorted(set(rows), key=repr)
+    before_lookup = plans[0].split("BroadcastExchange")[0]
+    assert "LeftOuter" in before_lookup and "Exchange" not in before_lookup and "Aggregate" not in before_lookup
